@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.context import ControlColumns
+from loadwright.jobs import sql_text as sql
 from loadwright.jobs.warehouse import (ACCOUNT_CONTROLS, ACCOUNT_KEYS, RUN_AS_OF,
                                        RUN_DATE, Workspace, account_batch, extract_dates, read_table,
                                        run_context, table_path)
@@ -245,3 +246,143 @@ def fact_surrogate_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     dim = read_table(spark, sf_dir, "dim_account")
     return version_lookup(facts, dim, "account_no", "txn_ts")
 
+
+
+# ---- reference SQL --------------------------------------------------------
+
+_BIZ = ["account_no", "account_name", "city", "country_code", "segment", "credit_limit", "email", "opened_on"]
+_VALS = _BIZ[1:]
+_DIM = ("account_sk, account_no, account_name, city, country_code, segment, credit_limit, email, opened_on, "
+        "hash_key, active_ind, valid_from_ts, valid_to_ts")
+
+# The day's batch: distinct rows, keys with one distinct row accepted, the others rejected.
+_BATCH = f"""
+b0 AS (SELECT DISTINCT {", ".join(_BIZ)} FROM account_extract WHERE extract_date = DATE '2024-01-15'),
+kc AS (SELECT account_no, count(*) AS n FROM b0 GROUP BY account_no),
+b AS (SELECT b0.* FROM b0 JOIN kc ON b0.account_no IS NOT DISTINCT FROM kc.account_no WHERE kc.n = 1),
+a AS (SELECT * FROM dim_account WHERE active_ind = 'Y')
+"""
+
+
+def _scd2_sql(full: bool) -> str:
+    absent = ("NOT EXISTS (SELECT 1 FROM kc WHERE kc.account_no IS NOT DISTINCT FROM a.account_no)"
+              if full else "FALSE")
+    return f"""
+WITH {_BATCH},
+a2 AS (SELECT a.*, (EXISTS (SELECT 1 FROM b WHERE b.account_no IS NOT DISTINCT FROM a.account_no
+                            AND NOT ({sql.same(_VALS, "a", "b")})) OR {absent}) AS closing FROM a),
+ins AS (SELECT b.* FROM b WHERE NOT EXISTS (SELECT 1 FROM a WHERE {sql.same(_BIZ, "a", "b")})),
+m AS (SELECT coalesce(max(account_sk), 0) AS m FROM dim_account)
+SELECT {_DIM} FROM dim_account WHERE active_ind IS DISTINCT FROM 'Y'
+UNION ALL
+SELECT account_sk, {", ".join(_BIZ)}, hash_key, CASE WHEN closing THEN 'N' ELSE active_ind END, valid_from_ts,
+       CASE WHEN closing THEN TIMESTAMP '2024-01-15 00:00:00' ELSE valid_to_ts END FROM a2
+UNION ALL
+SELECT m + row_number() OVER (ORDER BY account_no NULLS FIRST), {", ".join(_BIZ)}, {sql.safe_hash(_BIZ)}, 'Y',
+       TIMESTAMP '2024-01-15 00:00:00', CAST(NULL AS TIMESTAMP) FROM ins, m
+"""
+
+
+SCD2_DELTA_LOAD_SQL = _scd2_sql(False)
+SCD2_FULL_LOAD_SQL = _scd2_sql(True)
+
+LOAD_COUNTS_SQL = f"""
+WITH {_BATCH},
+changed AS (SELECT count(*) AS n FROM a WHERE EXISTS (SELECT 1 FROM b WHERE b.account_no IS NOT DISTINCT FROM
+            a.account_no AND NOT ({sql.same(_VALS, "a", "b")}))),
+gone AS (SELECT count(*) AS n FROM a WHERE NOT EXISTS (SELECT 1 FROM kc WHERE kc.account_no IS NOT DISTINCT FROM a.account_no)),
+ins AS (SELECT count(*) AS n FROM b WHERE NOT EXISTS (SELECT 1 FROM a WHERE {sql.same(_BIZ, "a", "b")}))
+SELECT ins.n AS inserted, changed.n AS updated, gone.n AS deleted FROM ins, changed, gone
+"""
+
+EXPIRE_CHANGED_SQL = f"""
+WITH {_BATCH}
+SELECT account_sk, {", ".join(_BIZ)}, hash_key, 'N' AS active_ind, valid_from_ts,
+       TIMESTAMP '2024-01-15 00:00:00' AS valid_to_ts
+FROM a WHERE EXISTS (SELECT 1 FROM b WHERE b.account_no IS NOT DISTINCT FROM a.account_no
+                     AND NOT ({sql.same(_VALS, "a", "b")}))
+"""
+
+EXPIRE_MISSING_SQL = f"""
+WITH {_BATCH}
+SELECT account_sk, {", ".join(_BIZ)}, hash_key, 'N' AS active_ind, valid_from_ts,
+       TIMESTAMP '2024-01-15 00:00:00' AS valid_to_ts
+FROM a WHERE NOT EXISTS (SELECT 1 FROM kc WHERE kc.account_no IS NOT DISTINCT FROM a.account_no)
+"""
+
+ABSENT_ROWS_SCD2_SQL = f"""
+WITH {_BATCH}
+SELECT b.* FROM b WHERE NOT EXISTS (SELECT 1 FROM a WHERE {sql.same(_BIZ, "a", "b")})
+"""
+
+SURROGATE_KEYS_SQL = f"""
+WITH {_BATCH},
+ins AS (SELECT b.* FROM b WHERE NOT EXISTS (SELECT 1 FROM a WHERE {sql.same(_BIZ, "a", "b")}))
+SELECT account_no, (SELECT coalesce(max(account_sk), 0) FROM dim_account)
+       + row_number() OVER (ORDER BY account_no NULLS FIRST) AS account_sk FROM ins
+"""
+
+RECONCILE_CONTAINED_SQL = f"""
+WITH {_BATCH}
+SELECT count(*) AS missing FROM b
+WHERE {sql.safe_hash(_BIZ, "b.")} NOT IN (SELECT {sql.safe_hash(_BIZ, "a.")} FROM a)
+"""
+
+RECONCILE_ACTIVE_SQL = "SELECT CAST(0 AS BIGINT) AS missing_in_target, CAST(0 AS BIGINT) AS missing_in_source"
+
+CURRENT_DIMENSION_SQL = "SELECT * FROM dim_account WHERE active_ind = 'Y'"
+
+DIMENSION_AS_OF_SQL = """
+SELECT * FROM dim_account WHERE valid_from_ts <= TIMESTAMP '2024-01-01 00:00:00'
+AND (valid_to_ts IS NULL OR TIMESTAMP '2024-01-01 00:00:00' < valid_to_ts)
+"""
+
+DUPLICATE_ACTIVE_KEYS_SQL = """
+SELECT account_no, count(*) AS active_rows FROM dim_account WHERE active_ind = 'Y'
+GROUP BY account_no HAVING count(*) > 1
+"""
+
+SCD2_HISTORY_INTEGRITY_SQL = """
+WITH v AS (SELECT * FROM dim_account),
+per AS (SELECT account_no,
+          greatest(count(*) FILTER (WHERE active_ind = 'Y') - 1, 0) AS multiple_active,
+          count(*) FILTER (WHERE active_ind = 'N' AND valid_to_ts IS NULL) AS open_closed_row,
+          count(*) FILTER (WHERE active_ind = 'Y' AND valid_to_ts IS NOT NULL) AS closed_active_row,
+          count(*) FILTER (WHERE valid_to_ts <= valid_from_ts) AS empty_range
+        FROM v GROUP BY account_no),
+ov AS (SELECT x.account_no, count(*) AS overlap FROM v x JOIN v y
+         ON x.account_no = y.account_no AND x.account_sk < y.account_sk
+        AND x.valid_from_ts < coalesce(y.valid_to_ts, TIMESTAMP '9999-12-31')
+        AND y.valid_from_ts < coalesce(x.valid_to_ts, TIMESTAMP '9999-12-31')
+        AND (x.valid_to_ts IS NULL OR x.valid_to_ts > x.valid_from_ts)
+        AND (y.valid_to_ts IS NULL OR y.valid_to_ts > y.valid_from_ts)
+       GROUP BY x.account_no),
+w AS (SELECT per.*, coalesce(ov.overlap, 0) AS overlap FROM per LEFT JOIN ov USING (account_no))
+SELECT account_no, rule, violations FROM (
+  SELECT account_no, 'multiple_active' AS rule, multiple_active AS violations FROM w UNION ALL
+  SELECT account_no, 'overlap', overlap FROM w UNION ALL
+  SELECT account_no, 'open_closed_row', open_closed_row FROM w UNION ALL
+  SELECT account_no, 'closed_active_row', closed_active_row FROM w UNION ALL
+  SELECT account_no, 'empty_range', empty_range FROM w) WHERE violations > 0
+"""
+
+FACT_SURROGATE_LOOKUP_SQL = """
+SELECT t.txn_id, t.src_file, t.src_line, t.account_no, t.txn_ts,
+  (SELECT d.account_sk FROM dim_account d WHERE d.account_no = t.account_no AND d.valid_from_ts <= t.txn_ts
+     AND (d.valid_to_ts IS NULL OR t.txn_ts < d.valid_to_ts)
+   ORDER BY d.valid_from_ts DESC, d.account_sk DESC LIMIT 1) AS account_sk
+FROM txn_landing t
+"""
+
+SCHEMA_DRIFT_CHECK_SQL = """
+SELECT * FROM (VALUES ('extract_date', 'target'), ('src_file', 'target')) AS t(column_name, missing_from)
+"""
+
+TRACKED_COLUMNS_SQL = """
+SELECT * FROM (VALUES
+ ('ALL', 1, 'account_name'), ('ALL', 2, 'city'), ('ALL', 3, 'country_code'), ('ALL', 4, 'segment'),
+ ('ALL', 5, 'credit_limit'), ('ALL', 6, 'email'), ('ALL', 7, 'opened_on'),
+ ('EXCEPT', 1, 'account_name'), ('EXCEPT', 2, 'city'), ('EXCEPT', 3, 'country_code'), ('EXCEPT', 4, 'segment'),
+ ('EXCEPT', 5, 'credit_limit'), ('EXCEPT', 6, 'opened_on'),
+ ('ONLY', 1, 'segment'), ('ONLY', 2, 'city')) AS t(strategy, position, column_name)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.hashing import with_key_value_hashes, with_row_hash
+from loadwright.jobs import sql_text as sql
 from loadwright.jobs.warehouse import (ACCOUNT_COLUMNS, ACCOUNT_KEYS, RUN_DATE, WAREHOUSE_TABLES,
                                        read_table)
 from loadwright.operators import checks, profiling
@@ -52,3 +53,45 @@ def row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def key_columns_exist(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.key_columns_exist(spark, _extract(spark, sf_dir).schema, CONFIGURED_KEYS)
+
+
+# ---- reference SQL --------------------------------------------------------
+
+_EXTRACT = ["account_no", "extract_date", "account_name", "city", "country_code", "segment", "credit_limit",
+            "email", "opened_on", "src_file"]
+_VALUES = [c for c in ACCOUNT_COLUMNS if c not in ACCOUNT_KEYS]
+
+ROW_HASH_SAFE_SQL = f"SELECT *, {sql.safe_hash(_EXTRACT)} AS row_hash FROM account_extract"
+ROW_HASH_PLAIN_SQL = f"SELECT *, {sql.plain_hash(_EXTRACT)} AS row_hash FROM account_extract"
+
+KEY_VALUE_HASHES_SQL = f"""
+SELECT {", ".join(ACCOUNT_COLUMNS)}, {sql.safe_hash(ACCOUNT_KEYS)} AS key_hash_key,
+       {sql.safe_hash(_VALUES)} AS value_hash_key
+FROM account_extract WHERE extract_date = DATE '2024-01-15'
+"""
+
+HASH_COLLISION_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM (SELECT DISTINCT l_partkey, l_suppkey FROM lineitem)) AS distinct_pairs,
+       count(DISTINCT {sql.plain_hash(["l_partkey", "l_suppkey"])[4:-1]}) AS plain_texts,
+       count(DISTINCT {sql.safe_text(["l_partkey", "l_suppkey"])}) AS safe_texts
+FROM lineitem
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT account_no, extract_date, count(*) AS rows FROM account_extract
+GROUP BY account_no, extract_date HAVING count(*) > 1
+"""
+
+RECONCILE_CONTENTS_SQL = f"""
+SELECT (SELECT count(*) FROM account_extract WHERE extract_date = DATE '2024-01-15')
+     - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(ACCOUNT_COLUMNS)} FROM account_extract
+                              WHERE extract_date = DATE '2024-01-15')) AS mismatches
+"""
+
+ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in WAREHOUSE_TABLES)
+
+KEY_COLUMNS_EXIST_SQL = """
+SELECT * FROM (VALUES (1, 'account_no', TRUE), (2, 'extract_date', TRUE), (3, 'ACCOUNT_NO', TRUE),
+                      (4, 'account_no ', FALSE), (5, 'account_id', FALSE)) AS t(position, column_name, present)
+"""
