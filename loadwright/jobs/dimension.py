@@ -328,7 +328,16 @@ SELECT count(*) AS missing FROM b
 WHERE {sql.safe_hash(_BIZ, "b.")} NOT IN (SELECT {sql.safe_hash(_BIZ, "a.")} FROM a)
 """
 
-RECONCILE_ACTIVE_SQL = "SELECT CAST(0 AS BIGINT) AS missing_in_target, CAST(0 AS BIGINT) AS missing_in_source"
+RECONCILE_ACTIVE_SQL = f"""
+WITH {_BATCH},
+loaded AS (SELECT * FROM ({SCD2_FULL_LOAD_SQL.strip()})),
+t AS (SELECT {sql.safe_hash(_BIZ)} AS h, count(*) AS n FROM loaded l WHERE active_ind = 'Y'
+      AND NOT EXISTS (SELECT 1 FROM kc WHERE kc.n > 1 AND kc.account_no IS NOT DISTINCT FROM l.account_no) GROUP BY 1),
+s AS (SELECT {sql.safe_hash(_BIZ)} AS h, count(*) AS n FROM b GROUP BY 1)
+SELECT CAST(coalesce(sum(greatest(coalesce(s.n, 0) - coalesce(t.n, 0), 0)), 0) AS BIGINT) AS missing_in_target,
+       CAST(coalesce(sum(greatest(coalesce(t.n, 0) - coalesce(s.n, 0), 0)), 0) AS BIGINT) AS missing_in_source
+FROM s FULL OUTER JOIN t ON s.h IS NOT DISTINCT FROM t.h
+"""
 
 CURRENT_DIMENSION_SQL = "SELECT * FROM dim_account WHERE active_ind = 'Y'"
 

@@ -121,7 +121,9 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
         if full:
             rejected = plan.batch.rejected
             active_ok = active.join(rejected, null_safe_match(active, rejected, keys), "left_anti")
-            r = checks.reconcile_both_ways(accepted, active_ok, hash_cols).first()
+            # identical active versions that were already there are left alone by the load;
+            # the check compares distinct versions, duplicates are the duplicate-key check's
+            r = checks.reconcile_both_ways(accepted, active_ok.select(*hash_cols).distinct(), hash_cols).first()
             found.append(("post", "reconcile_active", int(r["missing_in_target"]) + int(r["missing_in_source"])))
         else:
             r = checks.reconcile_contained(accepted, active, hash_cols).first()
