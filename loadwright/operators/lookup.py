@@ -57,29 +57,39 @@ def version_lookup(facts: DataFrame, dim: DataFrame, key: str, ts_col: str,
         v = hv.withColumn("_salt", F.explode(
             F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
         )).drop("_hot")
+    dirty = overlapping_keys(versions)
+    n_dirty = dirty.count()
+    if n_dirty and n_dirty <= broadcast_max_rows:
+        # only facts of keys with overlapping versions can match twice; mark them
+        f = f.join(F.broadcast(dirty.select(F.col("_k").alias(key), F.lit(True).alias("_dirty"))), key, "left")
+    elif n_dirty:
+        f = f.withColumn("_dirty", F.lit(True))
     ts = F.col(f"`{ts_col}`")
     v = v.withColumnRenamed("_salt", "_vsalt")
     cond = ((F.col(key) == F.col("_k")) & (F.col("_salt") == F.col("_vsalt"))
             & (F.col("_vf") <= ts) & (F.col("_vt").isNull() | (ts < F.col("_vt"))))
     j = f.join(v, cond, "left")
-    if not has_overlaps(versions):
+    out = [*facts.columns, F.col("_sk").alias(out_col)]
+    if not n_dirty:
         # every fact row matches at most one version
-        return j.select(*facts.columns, F.col("_sk").alias(out_col))
-    # several matching versions: keep the best per fact row
+        return j.select(*out)
+    clean = j.filter(F.col("_dirty").isNull()).select(*out)
+    # several matching versions: keep the best per fact row (only facts of dirty keys shuffle here)
+    messy = j.filter(F.col("_dirty").isNotNull())
     per_row = Window.partitionBy(*[F.col(f"`{c}`") for c in identity])
     matched = F.when(F.col("_sk").isNotNull(), F.struct(F.col("_vf"), F.col("_sk")))
-    j = j.withColumn("_best", F.max(matched).over(per_row))
-    chosen = j.filter(F.col("_best").isNull()
-                      | ((F.col("_vf") == F.col("_best._vf")) & (F.col("_sk") == F.col("_best._sk"))))
-    return chosen.select(*facts.columns, F.col("_sk").alias(out_col))
+    messy = messy.withColumn("_best", F.max(matched).over(per_row))
+    chosen = messy.filter(F.col("_best").isNull()
+                          | ((F.col("_vf") == F.col("_best._vf")) & (F.col("_sk") == F.col("_best._sk"))))
+    return clean.unionByName(chosen.select(*out))
 
 
-def has_overlaps(versions: DataFrame) -> bool:
-    """Whether any key has two versions whose ranges intersect (columns _k, _vf, _vt, _sk)."""
+def overlapping_keys(versions: DataFrame) -> DataFrame:
+    """Keys with two versions whose ranges intersect (columns _k, _vf, _vt, _sk)."""
     live = versions.filter(F.col("_vt").isNull() | (F.col("_vt") > F.col("_vf")))
     w = Window.partitionBy("_k").orderBy("_vf", "_sk")
-    # sorted by start, a range overlaps a later one exactly when it ends after the next start
+    # sorted by start, a range overlaps an earlier one exactly when an earlier one ends after its start
     latest_end = F.max(F.coalesce(F.col("_vt"), F.lit("9999-12-31").cast("timestamp_ntz"))).over(
         w.rowsBetween(Window.unboundedPreceding, -1))
     hit = live.withColumn("_prev_end", latest_end).filter(F.col("_prev_end") > F.col("_vf"))
-    return not hit.isEmpty()
+    return hit.select("_k").distinct()

@@ -43,7 +43,13 @@ INSERTED = "inserted"
 
 
 def is_active(controls: ControlColumns = ControlColumns()) -> Column:
-    return F.coalesce(F.col(controls.active) == F.lit("Y"), F.lit(False))
+    """Active versions (a plain comparison, so the filter reaches the Parquet scan)."""
+    return F.col(controls.active) == F.lit("Y")
+
+
+def is_closed(controls: ControlColumns = ControlColumns()) -> Column:
+    """Every version that is not active, a NULL flag included."""
+    return (F.col(controls.active) != F.lit("Y")) | F.col(controls.active).isNull()
 
 
 def business_columns(target: DataFrame, controls: ControlColumns = ControlColumns()) -> list[str]:
@@ -129,7 +135,7 @@ def scd2_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     start_after = max_key(target, controls.surrogate_key)
 
     active = target.filter(is_active(controls)).withColumn("_side", F.lit(0))
-    history = target.filter(~is_active(controls)).withColumn(ACTION, F.lit(HISTORY))
+    history = target.filter(is_closed(controls)).withColumn(ACTION, F.lit(HISTORY))
     incoming = prepared.grouped.withColumn("_side", F.lit(1))
     both = active.unionByName(incoming, allowMissingColumns=True)
 
