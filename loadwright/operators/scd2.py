@@ -118,7 +118,8 @@ class Scd2Plan:
 def scd2_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                     tracked: Sequence[str], as_of, full: bool = False,
                     controls: ControlColumns = ControlColumns(),
-                    prepared: PreparedBatch | None = None, cache: bool = True) -> Scd2Plan:
+                    prepared: PreparedBatch | None = None, cache: bool = True,
+                    start_after: int | None = None) -> Scd2Plan:
     """Next state of a Type 2 table after loading ``batch``, rows tagged with ``_action``.
 
     ``full`` also closes active versions whose key the batch lacks. New
@@ -126,13 +127,16 @@ def scd2_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     (NULL first), the whole-row hash over the business columns, ``Y``
     and a validity range opening at ``as_of``. With ``cache`` the grouped
     rows are persisted, as a load reads them twice (new keys, then the
-    write); call :meth:`Scd2Plan.release` afterwards.
+    write); call :meth:`Scd2Plan.release` afterwards. ``start_after`` is
+    the table's largest surrogate key when the caller knows it (for
+    instance when ``target`` holds only the active versions).
     """
     keys, tracked = list(keys), list(tracked)
     cols = target.columns
     batch = conform_batch(batch, target)
     prepared = prepared or prepare_batch(batch, keys)
-    start_after = max_key(target, controls.surrogate_key)
+    if start_after is None:
+        start_after = max_key(target, controls.surrogate_key)
 
     active = target.filter(is_active(controls)).withColumn("_side", F.lit(0))
     history = target.filter(is_closed(controls)).withColumn(ACTION, F.lit(HISTORY))

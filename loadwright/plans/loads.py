@@ -29,6 +29,7 @@ from loadwright.functions.hashing import row_hash, stamp_rows
 from loadwright.operators import checks, scd1, scd2, scd3, scd6
 from loadwright.operators.audit import ABORTED, PASSED_DESC, SUCCESS, audit_row
 from loadwright.operators.batch import null_safe_match, select_tracked
+from loadwright.operators.keys import max_key
 from loadwright.sources.tables import HadoopFiles, ParquetTable
 
 
@@ -68,10 +69,12 @@ class AuditLog:
 
 
 def _abort(audit: AuditLog | None, check: str, detail: str = "",
-           staged: tuple[ParquetTable, str] | None = None) -> None:
+           staged: tuple[ParquetTable, str | list[str]] | None = None) -> None:
     if staged is not None:
-        table, path = staged
-        HadoopFiles(table.spark, path).delete(path, True)
+        # staged folders were written by this load and are not part of any version
+        table, paths = staged
+        for path in [paths] if isinstance(paths, str) else paths:
+            HadoopFiles(table.spark, path).delete(path, True)
     if audit is not None:
         audit.aborted(check if not detail else f"{check}: {detail}")
     raise LoadAborted(check, detail)
@@ -99,8 +102,18 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
               value_cols: Sequence[str] | None = None, full: bool = False, force: bool = False,
               quarantine: ParquetTable | None = None, duplicate_check: bool = False,
               controls: ControlColumns = ControlColumns()) -> LoadOutcome:
-    """Type 2 load (DELTA by default, FULL with ``full=True``)."""
-    current = target.read()
+    """Type 2 load (DELTA by default, FULL with ``full=True``).
+
+    The table is kept split by the active flag: a load reads and rewrites
+    only the active versions, and the folders of closed versions are
+    reused as they are (closed versions never change again). The largest
+    surrogate key is recorded with each version, so numbering new
+    versions needs no scan of the history.
+    """
+    split = target.split()
+    split_ok = split is not None and split[0] == controls.active
+    full_table = target.read()
+    current = target.read_values(["Y"]) if split_ok else full_table
     tracked = select_tracked(current.columns, keys, strategy, value_cols, controls)
     _require_columns(keys, current.columns, "target", audit)
     _require_columns(keys, batch.columns, "batch", audit)
@@ -110,11 +123,17 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
     if full and not force and batch.isEmpty():
         _abort(audit, "source_not_empty", "empty batch for a full load")
 
-    plan = scd2.scd2_next_state(current, batch, keys, tracked, ctx.as_of, full, controls)
+    known_max = target.version().meta.get("max_key")
+    start_after = int(known_max) if known_max is not None else max_key(full_table, controls.surrogate_key)
+    plan = scd2.scd2_next_state(current, batch, keys, tracked, ctx.as_of, full, controls,
+                                start_after=start_after)
     try:
-        path, counts = _stage_counted(target, plan.next_state, scd2.action_metrics())
-        staged = target.read_staged(path)
-        active = staged.filter(scd2.is_active(controls))
+        obs = Observation("load_counts")
+        written = target.stage_split(plan.next_state.observe(obs, *scd2.action_metrics()), controls.active)
+        counts = {k: int(v or 0) for k, v in obs.get.items()}
+        new_paths = [p for ps in written.values() for p in ps]
+        staged = target.read_staged(written.get("Y", []))
+        active = staged
         accepted = plan.batch.accepted
         hash_cols = list(keys) + tracked
         found: list[tuple[str, str, int]] = []
@@ -133,10 +152,16 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
             found.append(("post", "duplicate_active_keys", dups.count()))
         for phase, name, v in found:
             if v:
-                _abort(audit, name, f"{v} violations", (target, path))
-        version = target.publish([path], "overwrite", {"operation": "scd2", "full": full,
-                                                       "invocation_id": ctx.invocation_id,
-                                                       "odate": ctx.odate.isoformat(), "counts": counts})
+                _abort(audit, name, f"{v} violations", (target, new_paths))
+        folders = {val: list(ps) for val, ps in written.items()}
+        if split_ok:
+            for val, ps in split[1].items():
+                if val != "Y":
+                    folders[val] = ps + folders.get(val, [])
+        meta = {"operation": "scd2", "full": full, "invocation_id": ctx.invocation_id,
+                "odate": ctx.odate.isoformat(), "counts": counts,
+                "max_key": start_after + counts["inserted"]}
+        version = target.publish_split(controls.active, folders, meta)
         if quarantine is not None:
             _quarantine(quarantine, batch, plan.batch.rejected, keys, ctx)
     finally:
@@ -242,14 +267,19 @@ def scd1_load(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: Au
         mode = "full"
         nxt, _ = scd1.full_refresh(current, model)
     elif snapshot:
-        mode = "snapshot"
         if not date_col:
             raise ValueError("a snapshot load needs date_col")
         if not allow_other_dates:
             off = scd1.off_date_rows(model, date_col, ctx.odate)
             if not off.isEmpty():
                 _abort(audit, "off_date_rows", f"batch rows dated other than {ctx.odate}")
+        split = target.split()
+        if split is not None and split[0] == date_col:
+            return _snapshot_by_folders(target, model, ctx, audit, date_col, split[1])
+        mode = "snapshot"
         nxt, _ = scd1.snapshot_refresh(current, model, date_col, ctx.odate)
+        # the first snapshot load rewrites the table split by date; later ones touch one date
+        return _publish_type1_split(target, nxt, before, ctx, audit, date_col, mode)
     else:
         mode = "keyed"
         if not keys:
@@ -268,6 +298,44 @@ def scd1_load(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: Au
     return LoadOutcome(SUCCESS, counts, version.number)
 
 
+def _type1_metrics() -> list:
+    return [F.count_if(F.col(scd2.ACTION) == scd2.INSERTED).alias("inserted"),
+            F.count_if(F.col(scd2.ACTION) == scd2.KEPT).alias("kept")]
+
+
+def _publish_type1_split(target: ParquetTable, nxt: DataFrame, before: int, ctx: RunContext,
+                         audit: AuditLog | None, date_col: str, mode: str) -> LoadOutcome:
+    obs = Observation("load_counts")
+    folders = target.stage_split(nxt.observe(obs, *_type1_metrics()), date_col)
+    got = obs.get
+    counts = {"inserted": int(got["inserted"] or 0), "updated": 0, "deleted": before - int(got["kept"] or 0)}
+    version = target.publish_split(date_col, folders, {"operation": f"scd1_{mode}", "counts": counts,
+                                                       "invocation_id": ctx.invocation_id,
+                                                       "odate": ctx.odate.isoformat()})
+    if audit is not None:
+        audit.success(counts)
+    return LoadOutcome(SUCCESS, counts, version.number)
+
+
+def _snapshot_by_folders(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: AuditLog | None,
+                         date_col: str, folders: dict[str, list[str]]) -> LoadOutcome:
+    """Replace the run date's folders only; every other date's folders are reused."""
+    day = ctx.odate.isoformat()
+    deleted = target.read_values([day]).count()
+    obs = Observation("load_counts")
+    written = target.stage_split(model.withColumn(scd2.ACTION, F.lit(scd2.INSERTED))
+                                 .observe(obs, F.count(F.lit(1)).alias("inserted")), date_col)
+    nxt = {val: list(ps) for val, ps in folders.items() if val != day}
+    for val, ps in written.items():
+        nxt[val] = nxt.get(val, []) + ps
+    counts = {"inserted": int(obs.get["inserted"] or 0), "updated": 0, "deleted": deleted}
+    version = target.publish_split(date_col, nxt, {"operation": "scd1_snapshot", "counts": counts,
+                                                   "invocation_id": ctx.invocation_id, "odate": day})
+    if audit is not None:
+        audit.success(counts)
+    return LoadOutcome(SUCCESS, counts, version.number)
+
+
 # ---- staging and integration -------------------------------------------
 
 def stage_to_stage(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: AuditLog | None = None,

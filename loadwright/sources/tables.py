@@ -23,6 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Folder column of tables split by a column's values; the column itself stays in the files.
+SPLIT_COLUMN = "lw_part"
+NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _unescape(text: str) -> str:
+    from urllib.parse import unquote
+
+    return unquote(text)
+
+
 class HadoopFiles:
     """Minimal file operations on the session's Hadoop FileSystem."""
 
@@ -159,9 +170,54 @@ class ParquetTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         v = self.version(number)
-        if not v.paths:
-            return self.spark.createDataFrame([], v.schema)
-        return self.spark.read.schema(v.schema).parquet(*v.paths)
+        return self._read_paths(v.paths, v.schema)
+
+    def _read_paths(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        # folders are read whole; partition folders carry their column in the files as well
+        return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+                .parquet(*paths))
+
+    # ---- tables split into folders by the value of one column -------------
+    def split(self, number: int | None = None) -> tuple[str, dict[str, list[str]]] | None:
+        """(column, {value: folders}) when the version is split by a column's values."""
+        meta = self.version(number).meta.get("split")
+        return (meta["by"], meta["folders"]) if meta else None
+
+    def read_values(self, values: list[str], number: int | None = None) -> DataFrame:
+        """Rows of a split version whose split column has one of ``values`` (text form)."""
+        v = self.version(number)
+        by, folders = v.meta["split"]["by"], v.meta["split"]["folders"]
+        return self._read_paths([p for val in values for p in folders.get(val, [])], v.schema)
+
+    def read_other_values(self, values: list[str], number: int | None = None) -> DataFrame:
+        v = self.version(number)
+        folders = v.meta["split"]["folders"]
+        return self._read_paths([p for val, ps in folders.items() if val not in values for p in ps], v.schema)
+
+    def stage_split(self, df: DataFrame, by: str) -> dict[str, list[str]]:
+        """Write ``df`` as one folder per value of ``by`` (the column stays in the files)."""
+        from pyspark.sql import functions as F
+
+        path = f"{self.root}/data/{uuid.uuid4().hex}"
+        (df.withColumn(SPLIT_COLUMN, F.col(f"`{by}`").cast("string"))
+         .write.mode("errorifexists").partitionBy(SPLIT_COLUMN).parquet(path))
+        out: dict[str, list[str]] = {}
+        prefix = f"{SPLIT_COLUMN}="
+        for name in self._files.list_names(path):
+            if name.startswith(prefix):
+                value = _unescape(name[len(prefix):])
+                out.setdefault(value, []).append(f"{path}/{name}")
+        return out
+
+    def publish_split(self, by: str, folders: dict[str, list[str]], meta: dict | None = None,
+                      schema: StructType | None = None) -> Version:
+        """Publish a version made of per-value folders (old ones reused, new ones added)."""
+        meta = dict(meta or {})
+        meta["split"] = {"by": by, "folders": folders}
+        paths = [p for ps in folders.values() for p in ps]
+        return self.publish(paths, "overwrite", meta, schema)
 
     # ---- writing --------------------------------------------------------
     def stage(self, df: DataFrame) -> str:
@@ -170,8 +226,9 @@ class ParquetTable:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def read_staged(self, path: str, schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.schema(schema or self.schema).parquet(path)
+    def read_staged(self, path: str | list[str], schema: StructType | None = None) -> DataFrame:
+        paths = [path] if isinstance(path, str) else list(path)
+        return self._read_paths(paths, schema or self.schema)
 
     def publish(self, paths: list[str], mode: str, meta: dict | None = None,
                 schema: StructType | None = None) -> Version:

@@ -75,3 +75,19 @@ def test_snapshot_rejects_off_date_rows_unless_allowed(spark, work):
     assert audit.read().first()["model_status"] == "ABORTED"
     scd1_load(target, batch, ctx, None, snapshot=True, date_col="d", allow_other_dates=True)
     assert sorted(r["id"] for r in target.read().collect()) == [5, 6]
+
+
+def test_second_snapshot_load_touches_only_its_date(spark, work):
+    d1, d2 = dt.date(2024, 1, 14), dt.date(2024, 1, 15)
+    target, _ = _setup(spark, work, [(1, d1), (2, d2), (3, None)], SNAP)
+    scd1_load(target, spark.createDataFrame([(4, d2)], SNAP), RunContext.for_date(d2, "r1"), None,
+              snapshot=True, date_col="d")
+    by, first = target.split()
+    out = scd1_load(target, spark.createDataFrame([(5, d1), (6, d1)], SNAP), RunContext.for_date(d1, "r2"), None,
+                    snapshot=True, date_col="d")
+    by, second = target.split()
+    assert by == "d" and second["2024-01-15"] == first["2024-01-15"]
+    assert second["__HIVE_DEFAULT_PARTITION__"] == first["__HIVE_DEFAULT_PARTITION__"]
+    assert second["2024-01-14"] != first["2024-01-14"]
+    assert sorted(r["id"] for r in target.read().collect()) == [3, 4, 5, 6]
+    assert out.counts == {"inserted": 2, "updated": 0, "deleted": 1}

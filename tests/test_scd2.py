@@ -100,3 +100,20 @@ def test_batch_column_missing_from_target_aborts(spark, work):
     target, _ = _target(spark, work)
     with pytest.raises(LoadAborted):
         scd2_load(target, spark.createDataFrame([(1, "x", 3)], "id int, city string, extra int"), ["id"], _ctx())
+
+
+def test_second_load_reuses_closed_folders(spark, work):
+    target, _ = _target(spark, work)
+    scd2_load(target, spark.createDataFrame(BATCH, "id int, city string"), ["id"], _ctx(), full=True)
+    closed_before = set(target.split()[1]["N"])
+    t2 = dt.datetime(2024, 1, 16)
+    ctx2 = RunContext.for_date("2024-01-16", "run-2", as_of=t2)
+    out = scd2_load(target, spark.createDataFrame([(2, "Kyiv"), (5, "Doha"), (6, "Nice")], "id int, city string"),
+                    ["id"], ctx2, full=True)
+    by, folders = target.split()
+    assert by == "active_ind" and closed_before <= set(folders["N"])
+    assert out.counts == {"inserted": 1, "updated": 0, "deleted": 2}
+    assert _state(target) == [
+        (1, 1, "Oslo", "N", T0, t2), (2, 2, "Rome", "N", T0, T1), (3, 3, "Lima", "N", T0, T1),
+        (4, 4, None, "N", T0, T1), (5, 2, "Kyiv", "Y", T1, None), (6, 4, "Baku", "N", T1, t2),
+        (7, 5, "Doha", "Y", T1, None), (8, 6, "Nice", "Y", t2, None)]
