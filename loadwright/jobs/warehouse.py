@@ -83,10 +83,6 @@ def extract_dates(extract: DataFrame) -> list[dt.date]:
     return [r[0] for r in extract.select("extract_date").distinct().orderBy("extract_date").collect()]
 
 
-def stamped_txn_model(landing: DataFrame) -> DataFrame:
-    return landing.select(*TXN_COLUMNS)
-
-
 class Workspace:
     """Load targets for one job run, starting from the warehouse tables."""
 

@@ -286,9 +286,7 @@ def scd1_load(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: Au
             raise ValueError("a keyed load needs key columns")
         _require_columns(keys, current.columns, "target", audit)
         nxt, _ = scd1.keyed_upsert(current, model, keys)
-    metrics = [F.count_if(F.col(scd2.ACTION) == scd2.INSERTED).alias("inserted"),
-               F.count_if(F.col(scd2.ACTION) == scd2.KEPT).alias("kept")]
-    path, got = _stage_counted(target, nxt, metrics)
+    path, got = _stage_counted(target, nxt, _type1_metrics())
     counts = {"inserted": got["inserted"], "updated": 0, "deleted": before - got["kept"]}
     version = target.publish([path], "overwrite", {"operation": f"scd1_{mode}", "counts": counts,
                                                    "invocation_id": ctx.invocation_id,

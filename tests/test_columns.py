@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from loadwright.functions.columns import region_of, to_zone
 

@@ -2,7 +2,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadwright.functions.hashing import hash_text, row_hash, stamp_rows, with_key_value_hashes
 

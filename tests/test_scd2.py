@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from loadwright.context import RunContext
 from loadwright.operators.audit import AUDIT_SCHEMA
