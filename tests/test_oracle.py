@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from loadwright.jobs import audit_reports, dimension, quality, stage_files, transactions, type3
+from loadwright.jobs import audit_reports, dimension, operations, quality, stage_files, transactions, type3
 from tests.helpers import bag, rows_of
 
 CASES = {
@@ -63,6 +63,9 @@ CASES = {
     "latest_load_status": (audit_reports.latest_load_status, audit_reports.LATEST_LOAD_STATUS_SQL),
     "new_files": (stage_files.new_files, stage_files.NEW_FILES_SQL),
     "ledger_reconcile": (stage_files.ledger_reconcile, stage_files.LEDGER_RECONCILE_SQL),
+    "quarantine_report": (operations.quarantine_report, operations.QUARANTINE_REPORT_SQL),
+    "audit_gap_report": (operations.audit_gap_report, operations.AUDIT_GAP_REPORT_SQL),
+    "late_arrival_report": (operations.late_arrival_report, operations.LATE_ARRIVAL_REPORT_SQL),
 }
 
 
