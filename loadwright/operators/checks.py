@@ -67,11 +67,15 @@ def reconcile_contained(source: DataFrame, target: DataFrame, columns: Sequence[
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
-    """One row: child rows whose value equals no parent value (a NULL child is an orphan)."""
-    c = child.select(F.col(f"`{child_col}`").alias("_c"))
-    p = parent.select(F.col(f"`{parent_col}`").alias("_p"))
+    """One row: child rows whose value equals no parent value (a NULL child is an orphan).
+
+    Child rows are counted per value first (combined map-side), so a value
+    holding a large share of the rows never reaches one join task whole.
+    """
+    c = child.groupBy(F.col(f"`{child_col}`").alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
+    p = parent.select(F.col(f"`{parent_col}`").alias("_p")).distinct()
     return c.join(p, F.col("_c") == F.col("_p"), "left_anti").agg(
-        F.count(F.lit(1)).cast("bigint").alias("orphans"))
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphans"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "rows") -> DataFrame:

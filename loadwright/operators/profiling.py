@@ -71,10 +71,11 @@ def file_quality(df: DataFrame, file_col: str = "src_file") -> DataFrame:
 
 def hash_collisions(df: DataFrame, a: str, b: str) -> DataFrame:
     """Distinct pairs, distinct separator-free texts and distinct safe texts of (a, b)."""
-    pair = df.select(a, b)
-    plain = hash_text(pair, [a, b], "plain")
-    safe = hash_text(pair, [a, b], "safe")
-    return pair.agg(
-        F.count_distinct(F.struct(a, b)).alias("distinct_pairs"),
+    # distinct pairs first (one combined aggregation), then the texts of each distinct pair
+    pairs = df.select(a, b).distinct()
+    plain = hash_text(pairs, [a, b], "plain")
+    safe = hash_text(pairs, [a, b], "safe")
+    return pairs.agg(
+        F.count(F.lit(1)).alias("distinct_pairs"),
         F.count_distinct(plain).alias("plain_texts"),
         F.count_distinct(safe).alias("safe_texts"))

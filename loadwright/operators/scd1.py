@@ -26,7 +26,7 @@ def delete_snapshot(target: DataFrame, date_col: str, odate) -> DataFrame:
 
 def delete_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key occurs in no batch row, NULL matching NULL."""
-    b = batch.select(*keys)
+    b = batch.select(*keys).distinct()
     return target.join(b, null_safe_match(target, b, keys), "left_anti")
 
 
@@ -53,7 +53,7 @@ def snapshot_refresh(target: DataFrame, batch: DataFrame, date_col: str, odate)
 
 def keyed_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Next state: rows of keys not in the batch, then every batch row; plus the rows removed."""
-    b = batch.select(*keys)
+    b = batch.select(*keys).distinct()
     keep = target.join(b, null_safe_match(target, b, keys), "left_anti")
-    gone = target.join(b.distinct(), null_safe_match(target, b, keys), "left_semi")
+    gone = target.join(b, null_safe_match(target, b, keys), "left_semi")
     return _tag(keep, KEPT).unionByName(_tag(batch, INSERTED)), _tag(gone, DELETED)
