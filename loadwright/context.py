@@ -67,6 +67,20 @@ class RunContext:
         return self.started_at or utc_now()
 
 
+def timestamp_literal(value: dt.datetime | str | None):
+    """A plain-timestamp literal with exactly this wall-clock time.
+
+    Built from text, so neither the driver's nor the session's time zone
+    can move it.
+    """
+    from pyspark.sql import functions as F
+
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def utc_now() -> dt.datetime:
     """Current UTC time as a naive datetime (plain timestamp)."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -22,24 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadwright.context import timestamp_literal
+
 # Columns a stored row hash never covers: the hash itself and the load stamp.
 HASH_EXCLUDED = ("hash_key", "etl_recorded_ts")
 
-# Text form of timestamps in hashes.
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-
 def text_form(c: Column, dtype: T.DataType) -> Column:
     """The canonical text of a value of type ``dtype`` (NULL stays NULL)."""
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, T.TimestampNTZType):
-        return F.date_format(c, TIMESTAMP_TEXT)
+        return _wall_clock_text(c)
     if isinstance(dtype, T.TimestampType):
         # instants are written as their UTC wall-clock time
-        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), TIMESTAMP_TEXT)
+        return _utc_text(F.unix_micros(c))
     if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
+        return c.cast("string")
     if isinstance(dtype, T.BinaryType):
         return F.lower(F.hex(c))
     if isinstance(dtype, T.MapType):
@@ -52,6 +50,31 @@ def text_form(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _pad(c: Column, width: int) -> Column:
+    return F.lpad(c.cast("string"), width, "0")
+
+
+def _wall_clock_text(c: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` of a plain timestamp, independent of the session time zone.
+
+    (Formatting through the session zone would move wall-clock times that
+    fall in a daylight-saving gap.)
+    """
+    micros = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint") % 1_000_000
+    return F.concat(F.substring(c.cast("string"), 1, 19), F.lit("."), _pad(micros, 6))
+
+
+def _utc_text(micros: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC of an instant given as microseconds since the epoch."""
+    day = F.floor(micros / F.lit(86_400_000_000))
+    rest = micros - day * F.lit(86_400_000_000)
+    return F.concat(F.date_from_unix_date(day.cast("int")).cast("string"), F.lit(" "),
+                    _pad(F.floor(rest / 3_600_000_000), 2), F.lit(":"),
+                    _pad(F.floor(rest / 60_000_000) % 60, 2), F.lit(":"),
+                    _pad(F.floor(rest / 1_000_000) % 60, 2), F.lit("."),
+                    _pad(rest % 1_000_000, 6))
+
+
 def safe_token(c: Column, dtype: T.DataType) -> Column:
     t = text_form(c, dtype)
     return F.when(t.isNull(), F.lit("~")).otherwise(F.concat(F.length(t).cast("string"), F.lit(":"), t))
@@ -113,4 +136,4 @@ def stamp_rows(df: DataFrame, as_of, hash_col: str = "hash_key",
     """
     base = df.drop(*[c for c in (hash_col, recorded_col) if c in df.columns])
     return base.withColumns({hash_col: row_hash(base, columns),
-                             recorded_col: F.lit(as_of).cast("timestamp_ntz")})
+                             recorded_col: timestamp_literal(as_of)})

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.context import ControlColumns
+from loadwright.context import ControlColumns, timestamp_literal
 from loadwright.jobs import sql_text as sql
 from loadwright.jobs.warehouse import (ACCOUNT_CONTROLS, ACCOUNT_KEYS, RUN_AS_OF,
                                        RUN_DATE, Workspace, account_batch, extract_dates, read_table,
@@ -226,7 +226,7 @@ AS_OF_MOMENT = dt.datetime(2024, 1, 1, 0, 0, 0)
 def dimension_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Versions valid at 2024-01-01 00:00:00 (half-open ranges)."""
     dim = read_table(spark, sf_dir, "dim_account")
-    t = F.lit(AS_OF_MOMENT).cast("timestamp_ntz")
+    t = timestamp_literal(AS_OF_MOMENT)
     return dim.filter((F.col("valid_from_ts") <= t)
                       & (F.col("valid_to_ts").isNull() | (t < F.col("valid_to_ts"))))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.context import RunContext
+from loadwright.context import RunContext, timestamp_literal
 
 AUDIT_SCHEMA = ("audit_sk bigint, etl_run_dt date, invocation_id string, model_name string, "
                 "model_status string, model_exec_start_time timestamp_ntz, "
@@ -31,8 +31,8 @@ def audit_row(audit: DataFrame, ctx: RunContext, model_name: str, status: str,
         F.lit(ctx.invocation_id).alias("invocation_id"),
         F.lit(model_name).alias("model_name"),
         F.lit(status).alias("model_status"),
-        F.lit(started).cast("timestamp_ntz").alias("model_exec_start_time"),
-        F.lit(ended).cast("timestamp_ntz").alias("model_exec_end_time"),
+        timestamp_literal(started).alias("model_exec_start_time"),
+        timestamp_literal(ended).alias("model_exec_end_time"),
         F.lit(int(counts.get("inserted", 0))).cast("bigint").alias("ins_rec_cnts"),
         F.lit(int(counts.get("updated", 0))).cast("bigint").alias("upd_rec_cnts"),
         F.lit(int(counts.get("deleted", 0))).cast("bigint").alias("del_rec_cnts"),

@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.context import ControlColumns
+from loadwright.context import ControlColumns, timestamp_literal
 from loadwright.functions.hashing import row_hash
 from loadwright.operators.batch import PreparedBatch, all_equal, null_safe_match, prepare_batch
 from loadwright.operators.keys import assign_dense_keys, max_key
@@ -68,7 +68,7 @@ def conform_batch(batch: DataFrame, target: DataFrame) -> DataFrame:
 
 def close_rows(df: DataFrame, as_of, controls: ControlColumns = ControlColumns()) -> DataFrame:
     return df.withColumns({controls.active: F.lit("N"),
-                           controls.valid_to: F.lit(as_of).cast("timestamp_ntz")})
+                           controls.valid_to: timestamp_literal(as_of)})
 
 
 # ---- single-purpose operators ---------------------------------------------
@@ -160,7 +160,7 @@ def scd2_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     closing = F.col(ACTION) != F.lit(KEPT)
     current = current.withColumns({
         controls.active: F.when(closing, F.lit("N")).otherwise(F.col(controls.active)),
-        controls.valid_to: F.when(closing, F.lit(as_of).cast("timestamp_ntz"))
+        controls.valid_to: F.when(closing, timestamp_literal(as_of))
         .otherwise(F.col(controls.valid_to)),
     })
 
@@ -176,8 +176,8 @@ def scd2_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     inserted = filled.withColumns({
         controls.hash_key: row_hash(filled, biz),
         controls.active: F.lit("Y"),
-        controls.valid_from: F.lit(as_of).cast("timestamp_ntz"),
-        controls.valid_to: F.lit(None).cast("timestamp_ntz"),
+        controls.valid_from: timestamp_literal(as_of),
+        controls.valid_to: timestamp_literal(None),
         ACTION: F.lit(INSERTED),
     })
     out = [F.col(f"`{c}`").cast(types[c]).alias(c) for c in cols] + [F.col(ACTION)]

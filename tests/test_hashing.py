@@ -58,3 +58,14 @@ def test_key_and_value_hashes_equal_for_equal_keys(spark):
     assert out[0]["key_hash_key"] == out[1]["key_hash_key"] != out[2]["key_hash_key"]
     assert out[2]["key_hash_key"] == spark.sql("select md5('~')").first()[0]
     assert len({r["value_hash_key"] for r in out}) == 3
+
+
+def test_timestamp_text_ignores_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 0),)], "ts timestamp_ntz")
+        assert df.select(hash_text(df)).first()[0] == "26:2024-03-10 02:30:00.000000"
+        inst = spark.sql("select timestamp_micros(1710037800000001) as t")   # 2024-03-10 02:30:00.000001 UTC
+        assert inst.select(hash_text(inst)).first()[0] == "26:2024-03-10 02:30:00.000001"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
