@@ -20,11 +20,18 @@ PASSED_DESC = "ALL CONTROLS PASSED"
 
 def audit_row(audit: DataFrame, ctx: RunContext, model_name: str, status: str,
               counts: dict[str, int], description: str, flag: str,
-              ended_at: dt.datetime) -> DataFrame:
-    """The next audit row: key ``max(audit_sk) + 1`` (1 for an empty log), run details, counts."""
+              ended_at: dt.datetime, known_max: int | None = None) -> DataFrame:
+    """The next audit row: key ``max(audit_sk) + 1`` (1 for an empty log), run details, counts.
+
+    ``known_max`` is the log's largest key when it is already known, which
+    saves scanning the log.
+    """
     started = ctx.start_time()
     ended = max(ended_at, started)
-    nxt = audit.agg((F.coalesce(F.max("audit_sk"), F.lit(0)) + 1).cast("bigint").alias("audit_sk"))
+    if known_max is not None:
+        nxt = audit.sparkSession.range(1).select(F.lit(known_max + 1).cast("bigint").alias("audit_sk"))
+    else:
+        nxt = audit.agg((F.coalesce(F.max("audit_sk"), F.lit(0)) + 1).cast("bigint").alias("audit_sk"))
     return nxt.select(
         "audit_sk",
         F.lit(ctx.odate).cast("date").alias("etl_run_dt"),

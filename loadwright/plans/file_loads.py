@@ -49,7 +49,7 @@ def _ack_key(staging: ParquetTable) -> str:
 def roll_forward_ledger(staging: ParquetTable, ledger: ParquetTable) -> int:
     """Append ledger rows for staging commits the ledger has not acknowledged yet."""
     acked = int(ledger.version().meta.get("acknowledged", {}).get(_ack_key(staging), -1))
-    pending = [v for v in staging.history() if v.number > acked and v.meta.get("files")]
+    pending = [v for v in (staging.version(n) for n in staging.versions() if n > acked) if v.meta.get("files")]
     for v in pending:
         _append_ledger(ledger, v.meta["files"], v.meta.get("invocation_id", ""), staging, v.number)
     return len(pending)

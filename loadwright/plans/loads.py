@@ -56,10 +56,15 @@ class AuditLog:
         self.table, self.model_name, self.ctx = table, model_name, ctx
 
     def record(self, status: str, counts: Mapping[str, int], description: str, flag: str) -> None:
+        known = self.table.version().meta.get("max_audit_sk")
         row = audit_row(self.table.read(), self.ctx, self.model_name, status, dict(counts),
-                        description, flag, utc_now())
-        self.table.append(row, {"operation": "audit", "model": self.model_name,
-                                "invocation_id": self.ctx.invocation_id})
+                        description, flag, utc_now(), None if known is None else int(known))
+        obs = Observation("audit_key")
+        path = self.table.stage(self.table.conform(row).observe(obs, F.max("audit_sk").alias("k")))
+        # the log's largest key travels with its version, so the next row needs no scan
+        self.table.publish([path], "append", {"operation": "audit", "model": self.model_name,
+                                              "invocation_id": self.ctx.invocation_id,
+                                              "max_audit_sk": int(obs.get["k"])})
 
     def success(self, counts: Mapping[str, int]) -> None:
         self.record(SUCCESS, counts, PASSED_DESC, "P")
@@ -394,6 +399,23 @@ def stage_to_integration(target: ParquetTable, model: DataFrame, ctx: RunContext
     return LoadOutcome(SUCCESS, counts, version.number)
 
 
+# ---- shared models ----------------------------------------------------------
+
+def stage_query(df: DataFrame, purpose: str = "model") -> DataFrame:
+    """Evaluate a model once and return it read back from Parquet.
+
+    A load reads its model several times (guard, transform, checks). An
+    expensive model is written once to a fresh folder under the session's
+    checkpoint directory, which also cuts its lineage; later steps share
+    the written rows.
+    """
+    from loadwright.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, f"stage-{purpose}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---- plain appends and purges ------------------------------------------
 
 def append_rows(target: ParquetTable, batch: DataFrame, columns: Sequence[str]) -> int:

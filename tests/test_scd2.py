@@ -116,3 +116,20 @@ def test_second_load_reuses_closed_folders(spark, work):
         (1, 1, "Oslo", "N", T0, t2), (2, 2, "Rome", "N", T0, T1), (3, 3, "Lima", "N", T0, T1),
         (4, 4, None, "N", T0, T1), (5, 2, "Kyiv", "Y", T1, None), (6, 4, "Baku", "N", T1, t2),
         (7, 5, "Doha", "Y", T1, None), (8, 6, "Nice", "Y", t2, None)]
+
+
+def test_staged_model_is_evaluated_once(spark, work):
+    from loadwright.plans.loads import stage_query
+
+    acc = spark.sparkContext.accumulator(0)
+
+    def count_rows(rows):
+        for r in rows:
+            acc.add(1)
+            yield r
+
+    model = spark.createDataFrame(BATCH, "id int, city string").rdd.mapPartitions(count_rows).toDF("id int, city string")
+    staged = stage_query(model, "test")
+    target, _ = _target(spark, work)
+    scd2_load(target, staged, ["id"], _ctx(), full=True)
+    assert acc.value == len(BATCH)
