@@ -25,6 +25,7 @@ from loadwright.operators.lookup import version_lookup
 from loadwright.plans import loads
 from loadwright.plans.loads import LoadOutcome, scd2_load
 from loadwright.plans.replay import replay_scd2
+from loadwright.plans.validation import scd2_validation_report
 from loadwright.sources.tables import HadoopFiles, ParquetTable
 
 CONTROLS = ControlColumns()
@@ -178,32 +179,16 @@ def reconcile_active(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every pre- and post-load check of the day's DELTA load, with violations and flag."""
-    dim, batch, prepared, tracked = _inputs(spark, sf_dir)
     files = HadoopFiles(spark, sf_dir)
-    src_missing = 0 if files.exists(table_path(sf_dir, "account_extract")) else 1
-    tgt_missing = 0 if files.exists(table_path(sf_dir, "dim_account")) else 1
-    have = {c.lower() for c in dim.columns} & {c.lower() for c in batch.columns}
-    key_missing = sum(1 for k in ACCOUNT_KEYS if k.lower() not in have)
-    drift = len(checks.drift_findings(batch.schema, dim.schema, "model_in_target"))
-    empty = 1 if batch.isEmpty() else 0
-    _, target, _ = run_scd2(spark, sf_dir, full=False, model="validation_report")
-    loaded = target.read()
-    post_contained = checks.reconcile_contained(prepared.accepted, loaded.filter(scd2.is_active()),
-                                                ACCOUNT_KEYS + tracked).select(
-        F.lit("post").alias("phase"), F.lit("reconcile_contained").alias("check"),
-        F.col("missing").alias("violations"))
-    parts = [
-        checks.one_check(spark, "pre", "source_exists", src_missing),
-        checks.one_check(spark, "pre", "target_exists", tgt_missing),
-        checks.one_check(spark, "pre", "key_columns_exist", key_missing),
-        checks.one_check(spark, "pre", "schema_drift", drift),
-        checks.one_check(spark, "pre", "source_not_empty", empty),
-        checks.one_check(spark, "pre", "batch_duplicate_keys", prepared.rejected),
-        post_contained,
-        checks.one_check(spark, "post", "duplicate_active_keys",
-                         checks.duplicate_active_keys(loaded, ACCOUNT_KEYS)),
-    ]
-    return checks.report(spark, parts)
+    dim = read_table(spark, sf_dir, "dim_account") if files.exists(table_path(sf_dir, "dim_account")) else None
+    extract = (read_table(spark, sf_dir, "account_extract")
+               if files.exists(table_path(sf_dir, "account_extract")) else None)
+    batch = account_batch(extract, RUN_DATE) if extract is not None else None
+    loaded = None
+    if dim is not None and batch is not None:
+        _, target, _ = run_scd2(spark, sf_dir, full=False, model="validation_report")
+        loaded = target.read()
+    return scd2_validation_report(spark, dim, batch, ACCOUNT_KEYS, loaded)
 
 
 def schema_drift_check(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -93,3 +93,32 @@ def test_job_matches_reference_sql(spark, tables, name):
     ref = con.sql(sql)
     assert got.columns == ref.columns
     assert rows_of(got) == bag(ref.fetchall())
+
+
+def test_duration_percentiles_within_rank_bounds(spark, tables):
+    folder, con = tables
+    got = {r["model_name"]: r for r in audit_reports.load_duration_percentiles(spark, folder).collect()}
+    exact = con.sql("""SELECT model_name, list(epoch(model_exec_end_time) - epoch(model_exec_start_time)) AS d
+                       FROM etl_audit WHERE model_exec_end_time IS NOT NULL GROUP BY 1""").fetchall()
+    assert set(got) == {m for m, _ in exact}
+    for model, durations in exact:
+        ds = sorted(durations)
+        n = len(ds)
+        assert got[model]["runs"] == n
+        for q, col in ((0.5, "p50_s"), (0.95, "p95_s")):
+            v = got[model][col]
+            ranks = [i for i, x in enumerate(ds) if abs(x - v) < 1e-6]
+            assert ranks, (model, col, v)
+            target = q * (n - 1)
+            assert min(abs(i - target) for i in ranks) <= max(1.0, 0.01 * n), (model, col)
+
+
+def test_distinct_accounts_within_five_percent(spark, tables):
+    folder, con = tables
+    got = {r["txn_date"]: (r["accounts"], r["rows"]) for r in transactions.approx_distinct_accounts(spark, folder).collect()}
+    exact = {d: (a, n) for d, a, n in con.sql(
+        "SELECT txn_date, count(DISTINCT account_no), count(*) FROM txn_landing GROUP BY 1").fetchall()}
+    assert set(got) == set(exact)
+    assert all(got[d][1] == exact[d][1] for d in exact)
+    close = sum(1 for d in exact if abs(got[d][0] - exact[d][0]) <= 0.05 * exact[d][0])
+    assert close >= 0.95 * len(exact)
