@@ -1,12 +1,14 @@
 """Type 2 slowly changing dimensions: versions with validity ranges.
 
 The next state of a Type 2 table is computed in one plan. Closed
-versions never change, so they pass straight through. Active versions
-and the prepared batch are unioned and grouped by key with a window (one
-shuffle): every active row learns its batch row, and every batch row
-learns whether some active row already equals it. Each output row is
-tagged with ``_action`` so that one write yields both the next state and
-the load's counts.
+versions never change, so they pass straight through. Every active
+version meets its key's batch row in a left join (the batch holds one
+row per key, so the join never multiplies rows, and a hot key's share of
+the active side can be split by adaptive execution). Keys where some
+active version already equals the batch row are found by an aggregation
+combined map-side, and the remaining batch rows become new versions.
+Each output row is tagged with ``_action`` so that one write yields both
+the next state and the load's counts.
 
 =============  ==========  ================  ================  ==========
 Active row     Batch row   Tracked values    DELTA / FULL      Counted as
@@ -26,7 +28,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.context import ControlColumns, timestamp_literal
@@ -125,9 +127,9 @@ def scd2_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     ``full`` also closes active versions whose key the batch lacks. New
     versions get surrogate keys after the table's largest, in key order
     (NULL first), the whole-row hash over the business columns, ``Y``
-    and a validity range opening at ``as_of``. With ``cache`` the grouped
-    rows are persisted, as a load reads them twice (new keys, then the
-    write); call :meth:`Scd2Plan.release` afterwards. ``start_after`` is
+    and a validity range opening at ``as_of``. With ``cache`` the
+    joined rows are persisted, as a load reads them twice (new keys, then
+    the write); call :meth:`Scd2Plan.release` afterwards. ``start_after`` is
     the table's largest surrogate key when the caller knows it (for
     instance when ``target`` holds only the active versions).
     """
@@ -138,25 +140,24 @@ def scd2_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     if start_after is None:
         start_after = max_key(target, controls.surrogate_key)
 
-    active = target.filter(is_active(controls)).withColumn("_side", F.lit(0))
     history = target.filter(is_closed(controls)).withColumn(ACTION, F.lit(HISTORY))
-    incoming = prepared.grouped.withColumn("_side", F.lit(1))
-    both = active.unionByName(incoming, allowMissingColumns=True)
-
-    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys])
-    b_row = F.struct(*[F.col(f"`{c}`") for c in tracked], F.col("_rejected"))
-    both = both.withColumn("_b", F.first(F.when(F.col("_side") == 1, b_row), ignorenulls=True).over(w))
-    usable = F.col("_b").isNotNull() & ~F.col("_b._rejected")
-    same = all_equal([(F.col(f"`{c}`"), F.col("_b")[c]) for c in tracked])
-    both = both.withColumn("_eq", F.when((F.col("_side") == 0) & usable, same).otherwise(F.lit(False)))
-    both = both.withColumn("_any_eq", F.max("_eq").over(w))
+    # each active version meets its key's batch row (at most one per key): a left join on the
+    # key, so adaptive execution can split a hot key's partition of the active side
+    a = target.filter(is_active(controls)).alias("a")
+    b = prepared.grouped.withColumn("_b", F.lit(True)).alias("b")
+    joined = a.join(b, null_safe_match(a, b, keys), "left")
+    usable = F.col("b._b").isNotNull() & ~F.col("b._rejected")
+    same = all_equal([(F.col(f"a.`{c}`"), F.col(f"b.`{c}`")) for c in tracked])
+    joined = joined.select(*[F.col(f"a.`{c}`").alias(c) for c in cols],
+                           F.col("b._b").isNotNull().alias("_matched"), usable.alias("_usable"),
+                           (usable & same).alias("_eq"))
     if cache:
-        both = both.persist(StorageLevel.MEMORY_AND_DISK)
+        joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
 
-    act = (F.when(usable & ~F.col("_eq"), F.lit(CLOSED_CHANGE))
-           .when(F.col("_b").isNull() & F.lit(full), F.lit(CLOSED_ABSENT))
+    act = (F.when(F.col("_usable") & ~F.col("_eq"), F.lit(CLOSED_CHANGE))
+           .when(~F.col("_matched") & F.lit(full), F.lit(CLOSED_ABSENT))
            .otherwise(F.lit(KEPT)))
-    current = both.filter(F.col("_side") == 0).withColumn(ACTION, act)
+    current = joined.withColumn(ACTION, act)
     closing = F.col(ACTION) != F.lit(KEPT)
     current = current.withColumns({
         controls.active: F.when(closing, F.lit("N")).otherwise(F.col(controls.active)),
@@ -164,8 +165,14 @@ def scd2_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
         .otherwise(F.col(controls.valid_to)),
     })
 
-    new_rows = both.filter((F.col("_side") == 1) & ~F.col("_rejected") & ~F.col("_any_eq"))
-    new_rows = new_rows.select(*prepared.columns)
+    # keys where some active version already equals the batch row (combined map-side)
+    settled = joined.filter(F.col("_eq")).groupBy(*[F.col(f"`{k}`").alias(f"_sk_{k}") for k in keys]).count()
+    accepted = prepared.grouped.filter(~F.col("_rejected"))
+    cond = None
+    for k in keys:
+        c = accepted[k].eqNullSafe(settled[f"_sk_{k}"])
+        cond = c if cond is None else cond & c
+    new_rows = accepted.join(settled, cond, "left_anti").select(*prepared.columns)
     numbered = assign_dense_keys(new_rows, keys, start_after, controls.surrogate_key)
     types = {f.name: f.dataType for f in target.schema.fields}
     biz = business_columns(target, controls)
@@ -182,7 +189,7 @@ def scd2_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     })
     out = [F.col(f"`{c}`").cast(types[c]).alias(c) for c in cols] + [F.col(ACTION)]
     next_state = history.select(*out).unionByName(current.select(*out)).unionByName(inserted.select(*out))
-    return Scd2Plan(next_state, prepared, tracked, both)
+    return Scd2Plan(next_state, prepared, tracked, joined)
 
 
 def count_actions(tagged: DataFrame) -> dict[str, int]:

@@ -43,7 +43,7 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "merchant_ref" not in scan and "payload" not in scan
 
 
-def test_type2_plan_shuffles_once_for_the_key_window(spark, data_root):
+def test_type2_plan_joins_on_the_key_without_python_or_cartesian(spark, data_root):
     sf = os.path.join(data_root, "sf0.001")
     dim = read_table(spark, sf, "dim_account")
     batch = account_batch(read_table(spark, sf, "account_extract"), RUN_DATE)
@@ -51,6 +51,6 @@ def test_type2_plan_shuffles_once_for_the_key_window(spark, data_root):
     plan = scd2.scd2_next_state(dim, batch, ACCOUNT_KEYS, tracked, RUN_AS_OF, True,
                                 prepared=prepare_batch(batch, ACCOUNT_KEYS), cache=False)
     text = _plan(plan.next_state)
-    assert "Window" in text
+    assert "LeftOuter" in text  # the only window left numbers the per-partition offsets
     for op in FORBIDDEN:
         assert op not in text
