@@ -134,7 +134,7 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
                                 start_after=start_after)
     try:
         obs = Observation("load_counts")
-        written = target.stage_split(plan.next_state.observe(obs, *scd2.action_metrics()), controls.active)
+        written = target.stage_split(plan.next_state, controls.active, observe=(obs, scd2.action_metrics()))
         counts = {k: int(v or 0) for k, v in obs.get.items()}
         new_paths = [p for ps in written.values() for p in ps]
         staged = target.read_staged(written.get("Y", []))
@@ -309,7 +309,7 @@ def _type1_metrics() -> list:
 def _publish_type1_split(target: ParquetTable, nxt: DataFrame, before: int, ctx: RunContext,
                          audit: AuditLog | None, date_col: str, mode: str) -> LoadOutcome:
     obs = Observation("load_counts")
-    folders = target.stage_split(nxt.observe(obs, *_type1_metrics()), date_col)
+    folders = target.stage_split(nxt, date_col, cluster=True, observe=(obs, _type1_metrics()))
     got = obs.get
     counts = {"inserted": int(got["inserted"] or 0), "updated": 0, "deleted": before - int(got["kept"] or 0)}
     version = target.publish_split(date_col, folders, {"operation": f"scd1_{mode}", "counts": counts,
@@ -326,8 +326,8 @@ def _snapshot_by_folders(target: ParquetTable, model: DataFrame, ctx: RunContext
     day = ctx.odate.isoformat()
     deleted = target.read_values([day]).count()
     obs = Observation("load_counts")
-    written = target.stage_split(model.withColumn(scd2.ACTION, F.lit(scd2.INSERTED))
-                                 .observe(obs, F.count(F.lit(1)).alias("inserted")), date_col)
+    written = target.stage_split(model.withColumn(scd2.ACTION, F.lit(scd2.INSERTED)), date_col,
+                                 observe=(obs, [F.count(F.lit(1)).alias("inserted")]))
     nxt = {val: list(ps) for val, ps in folders.items() if val != day}
     for val, ps in written.items():
         nxt[val] = nxt.get(val, []) + ps

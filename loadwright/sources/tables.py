@@ -196,13 +196,27 @@ class ParquetTable:
         folders = v.meta["split"]["folders"]
         return self._read_paths([p for val, ps in folders.items() if val not in values for p in ps], v.schema)
 
-    def stage_split(self, df: DataFrame, by: str) -> dict[str, list[str]]:
-        """Write ``df`` as one folder per value of ``by`` (the column stays in the files)."""
+    def stage_split(self, df: DataFrame, by: str, cluster: bool = False,
+                    observe: tuple | None = None) -> dict[str, list[str]]:
+        """Write ``df`` as one folder per value of ``by`` (the column stays in the files).
+
+        With ``cluster`` the rows are first range-partitioned on the value
+        and a row hash, so each task writes few folders (not one file per
+        task and value) while a value holding many rows still spreads over
+        several tasks. Use it when ``by`` has many values. ``observe`` is an
+        ``(Observation, metrics)`` pair measured on the rows as they are
+        written (after the clustering, whose sampling pass would otherwise
+        report first).
+        """
         from pyspark.sql import functions as F
 
         path = f"{self.root}/data/{uuid.uuid4().hex}"
-        (df.withColumn(SPLIT_COLUMN, F.col(f"`{by}`").cast("string"))
-         .write.mode("errorifexists").partitionBy(SPLIT_COLUMN).parquet(path))
+        out = df.withColumn(SPLIT_COLUMN, F.col(f"`{by}`").cast("string"))
+        if cluster:
+            out = out.repartitionByRange(F.col(SPLIT_COLUMN), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+        if observe is not None:
+            out = out.observe(observe[0], *observe[1])
+        out.write.mode("errorifexists").partitionBy(SPLIT_COLUMN).parquet(path)
         out: dict[str, list[str]] = {}
         prefix = f"{SPLIT_COLUMN}="
         for name in self._files.list_names(path):
