@@ -102,6 +102,8 @@ class ParquetTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = HadoopFiles(spark, self.root)
+        # latest version seen or written through this handle (one writer per table)
+        self._latest: Version | None = None
 
     # ---- creation -------------------------------------------------------
     @classmethod
@@ -142,13 +144,24 @@ class ParquetTable:
         return sorted(int(n.split(".")[0]) for n in names if n.endswith(".json"))
 
     def version(self, number: int | None = None) -> Version:
+        if number is None and self._latest is not None:
+            return self._latest
+        if number is not None and self._latest is not None and number == self._latest.number:
+            return self._latest
         numbers = self.versions()
         if not numbers:
             raise FileNotFoundError(f"no table at {self.root}")
         number = numbers[-1] if number is None else number
         doc = json.loads(self._files.read_text(self._version_path(number)))
-        return Version(doc["number"], StructType.fromJson(doc["schema"]), doc["paths"],
-                       doc.get("meta", {}))
+        v = Version(doc["number"], StructType.fromJson(doc["schema"]), doc["paths"], doc.get("meta", {}))
+        if number == numbers[-1]:
+            self._latest = v
+        return v
+
+    def refresh(self) -> Version:
+        """Forget the remembered latest version and read it again."""
+        self._latest = None
+        return self.version()
 
     def stream_progress(self, stream: str) -> int:
         """Last micro-batch id of ``stream`` published to this table (-1 if none)."""
@@ -289,3 +302,4 @@ class ParquetTable:
                "meta": v.meta}
         # create-if-absent: a second writer racing for the same number fails here
         self._files.write_text(self._version_path(v.number), json.dumps(doc), overwrite=False)
+        self._latest = v
