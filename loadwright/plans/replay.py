@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.context import RunContext
+from loadwright.context import ControlColumns, RunContext
 from loadwright.functions.hashing import row_hash
 from loadwright.operators import scd2
 from loadwright.operators.audit import PASSED_DESC, SUCCESS
@@ -35,9 +35,9 @@ def replay_scd2(target: ParquetTable, extract: DataFrame, days: Sequence[dt.date
                 audit_table: ParquetTable, model_name: str, columns: Sequence[str] | None = None,
                 quarantine: ParquetTable | None = None, summarize: bool = False):
     """Apply each day's extract as a DELTA load; optionally return per-day change summaries."""
+    controls = set(ControlColumns().scd2())
     columns = list(columns) if columns is not None else [
-        c for c in target.schema.fieldNames() if c not in ("account_sk", "hash_key", "active_ind",
-                                                          "valid_from_ts", "valid_to_ts")]
+        c for c in target.schema.fieldNames() if c not in controls]
     summaries = []
     for day in days:
         ctx = day_context(day, model_name)
@@ -70,8 +70,8 @@ def replay_snapshots(target: ParquetTable, landing: DataFrame, date_col: str, fi
     dated ``d``, stamped at ``d`` 00:00. The days touch disjoint dates, so
     applying them in order equals keeping the rows dated outside the
     range (or undated) and adding every landed row dated inside it. One
-    write publishes the result; one grouped count yields every day's
-    deleted and inserted rows for its audit row.
+    write publishes the result, split by date; one grouped count yields
+    every day's deleted and inserted rows for its audit row.
     """
     current = target.read()
     d = F.col(f"`{date_col}`")
@@ -83,9 +83,10 @@ def replay_snapshots(target: ParquetTable, landing: DataFrame, date_col: str, fi
     nxt = kept.unionByName(target.conform(stamped))
     deleted = {r[0]: int(r[1]) for r in current.filter(in_range).groupBy(d).count().collect()}
     inserted = {r[0]: int(r[1]) for r in batch.groupBy(d).count().collect()}
-    path = target.stage(target.conform(nxt))
-    target.publish([path], "overwrite", {"operation": "scd1_snapshot_replay",
-                                         "first": first.isoformat(), "last": last.isoformat()})
+    # written split by date, so later daily loads replace one date's folders only
+    folders = target.stage_split(target.conform(nxt), date_col, cluster=True)
+    target.publish_split(date_col, folders, {"operation": "scd1_snapshot_replay",
+                                             "first": first.isoformat(), "last": last.isoformat()})
     day = first
     while day <= last:
         ctx = day_context(day, model_name)
