@@ -20,7 +20,7 @@ def load_duration_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.duration_percentiles(read_table(spark, sf_dir, "etl_audit"))
 
 
-# ---- reference SQL --------------------------------------------------------
+# ---- expected-result SQL --------------------------------------------------------
 
 AUDIT_RUN_SUMMARY_SQL = """
 SELECT model_name, count(*) AS runs, count(*) FILTER (WHERE model_status = 'SUCCESS') AS succeeded,

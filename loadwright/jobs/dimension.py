@@ -232,7 +232,7 @@ def fact_surrogate_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 
-# ---- reference SQL --------------------------------------------------------
+# ---- expected-result SQL --------------------------------------------------------
 
 _BIZ = ["account_no", "account_name", "city", "country_code", "segment", "credit_limit", "email", "opened_on"]
 _VALS = _BIZ[1:]

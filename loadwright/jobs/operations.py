@@ -43,7 +43,7 @@ def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.coalesce(F.max(F.when(late, F.datediff("file_date", "txn_date"))), F.lit(0)).alias("max_delay_days"))
 
 
-# ---- reference SQL --------------------------------------------------------
+# ---- expected-result SQL --------------------------------------------------------
 
 QUARANTINE_REPORT_SQL = f"""
 SELECT extract_date, account_no, count(*) AS distinct_rows

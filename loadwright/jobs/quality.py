@@ -55,7 +55,7 @@ def key_columns_exist(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.key_columns_exist(spark, _extract(spark, sf_dir).schema, CONFIGURED_KEYS)
 
 
-# ---- reference SQL --------------------------------------------------------
+# ---- expected-result SQL --------------------------------------------------------
 
 _EXTRACT = ["account_no", "extract_date", "account_name", "city", "country_code", "segment", "credit_limit",
             "email", "opened_on", "src_file"]

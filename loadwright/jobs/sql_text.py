@@ -1,8 +1,8 @@
-"""Pieces of reference SQL (DuckDB dialect) that state what the jobs return.
+"""Pieces of expected-result SQL (DuckDB dialect): statements of what the jobs return.
 
-The jobs' reference SQL runs over the warehouse tables registered as
+The jobs' expected-result SQL runs over the warehouse tables registered as
 views under their own names. These helpers spell the hash encodings and
-NULL-safe comparisons once, so each reference query reads like the rule
+NULL-safe comparisons once, so each expected-result query reads like the rule
 it states.
 """
 

@@ -17,7 +17,7 @@ def ledger_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
                                read_table(spark, sf_dir, "load_ledger"))
 
 
-# ---- reference SQL --------------------------------------------------------
+# ---- expected-result SQL --------------------------------------------------------
 
 _CURRENT = """
 cur AS (SELECT file_path, md5, size_bytes, last_modified FROM (

@@ -188,7 +188,7 @@ def variant_to_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 
-# ---- reference SQL --------------------------------------------------------
+# ---- expected-result SQL --------------------------------------------------------
 
 _TXN = ", ".join(TXN_COLUMNS)
 _STAGED = ", ".join(TXN_STAGE_COLUMNS)

@@ -83,7 +83,7 @@ def absent_rows_scd3(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scd3.absent_rows_scd3(t3, prepared, ACCOUNT_KEYS)
 
 
-# ---- reference SQL --------------------------------------------------------
+# ---- expected-result SQL --------------------------------------------------------
 
 _T3 = ["account_no", "account_name", "country_code", "segment", "city", "credit_limit"]
 _T3_BATCH = f"""

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL (DuckDB) on the small and the odd tables."""
+"""Jobs against their expected-result SQL (DuckDB) on the small and the odd tables."""
 
 import glob
 import os
@@ -86,7 +86,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     got = job(spark, folder)
