@@ -122,3 +122,18 @@ def test_stream_ingest_resumes_after_a_crash(spark, work):
     _write(root, "s/f9.csv", _csv([(9, "n9", "1.00")]))
     ingest_stream(spark, stage_stream(spark, root, SCHEMA, max_files_per_trigger=2), staging, ckpt)
     assert sorted(r["id"] for r in staging.read().collect()) == [0, 1, 2, 3, 4, 5, 9]
+
+
+@pytest.mark.parametrize("fmt", ["json", "parquet"])
+def test_other_formats_load_with_the_declared_schema(spark, work, fmt):
+    root = f"{work}/stage-{fmt}"
+    rows = spark.createDataFrame([(1, "a", "1.50"), (2, None, "2.25")], "id bigint, name string, amount string")
+    rows = rows.withColumn("amount", rows["amount"].cast("decimal(18,2)"))
+    rows.coalesce(1).write.format(fmt).save(f"{root}/batch1")
+    staging, _ = _tables(spark, work)
+    ctx = RunContext.for_date("2024-01-15", "run-1")
+    res = file_loads.load_stage(spark, root, SCHEMA, staging, ctx, fmt=fmt)
+    got = sorted((r["id"], r["name"], str(r["amount"])) for r in staging.read().collect())
+    assert got == [(1, "a", "1.50"), (2, None, "2.25")]
+    assert res.inserted == 2
+    assert all(r["src_file"].startswith("batch1/") for r in staging.read().collect())
