@@ -178,6 +178,8 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
 
 def _quarantine(table: ParquetTable, batch: DataFrame, rejected_keys: DataFrame, keys: Sequence[str],
                 ctx: RunContext) -> None:
+    if rejected_keys.isEmpty():
+        return
     # key columns renamed: the rejected keys are derived from the same batch
     rk = rejected_keys.select(*[F.col(k).alias(f"_rk_{k}") for k in keys])
     cond = None
