@@ -8,8 +8,10 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; a cluster run needs a shared folder")
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -37,3 +38,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/loadwright/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give this package to the executors' Python workers, once per application.
+
+    Operators with Python functions need it there; an application started with the package in
+    ``--py-files`` or installed on every machine can do without.
+    """
+    sc, name = spark.sparkContext, "loadwright-package.zip"
+    if any(f.endswith(name) for f in sc.listFiles):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), name)
+    with zipfile.ZipFile(path, "w") as out:
+        for folder, _, files in os.walk(package):
+            for file in files:
+                if file.endswith((".py", ".sql")):
+                    full = os.path.join(folder, file)
+                    out.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(path)
