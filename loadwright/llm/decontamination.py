@@ -8,11 +8,10 @@ word by word, and counts as leaked if enough words agree.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.llm.expressions import with_value
 from loadwright.llm.sizes import broadcast_if_small
 
 # 1: the word counts, 0: it is ignored. Windows of documents start at every fourth word (those of
@@ -28,11 +27,6 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use` of a value that is computed once, not again wherever a lambda function refers to it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _seeds(words: Column, stride: int) -> Column:
     """Hashes of the windows at every `stride`-th word, one for each mask in turn."""
     def of(words: Column) -> Column:
@@ -41,7 +35,7 @@ def _seeds(words: Column, stride: int) -> Column:
                              for m, mask in enumerate(MASKS)))
         last = F.size(words) - SPAN
         return F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(stride)), at)))
-    return _with_value(words, of)
+    return with_value(words, of)
 
 
 def _matched(doc_words: Column, item_words: Column, shift: Column, window: int) -> Column:
@@ -50,7 +44,7 @@ def _matched(doc_words: Column, item_words: Column, shift: Column, window: int)
     # running sums, so that a window's count is a difference of two of them
     sums = F.aggregate(equal, F.array(F.lit(0)),
                        lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + x)))
-    return _with_value(sums, lambda sums: F.array_max(F.transform(
+    return with_value(sums, lambda sums: F.array_max(F.transform(
         sums, lambda s, i: s - F.get(sums, F.greatest(i - F.lit(window), F.lit(0))))))
 
 
@@ -86,7 +80,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
     laid = (texts.join(h, F.col("d.doc_id").eqNullSafe(F.col("h.doc_id"))
                        & (F.col("d.text_hash") == F.col("h.text_hash")))
             .select("d.doc_id", "d.text_hash", words_of(F.col("d.text")).alias("words"), "h.hits")
-            .select("doc_id", "text_hash", F.explode(_with_value(F.col("words"), lambda words: F.transform(
+            .select("doc_id", "text_hash", F.explode(with_value(F.col("words"), lambda words: F.transform(
                 "hits", lambda hit: F.struct(
                     hit["item_id"].alias("item_id"),
                     F.least(F.size(hit["item_words"]), F.lit(window)).alias("window_words"),

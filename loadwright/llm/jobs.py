@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import byte_bpe, chat, decontamination, token_files
+from loadwright.llm import byte_bpe, chat, decontamination, line_dedup, token_files, warc
 from loadwright.session import checkpoint_root, new_work_dir, ship_package
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -54,3 +54,23 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each maximal logged conversation once, rendered for chat training."""
     return chat.render_conversations(_table(spark, sf_dir, "conversations"))
+
+
+def line_dedup_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the lines that many documents share."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.LineIndex.build(docs).clean(docs)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive the pages as WARC records, equal payloads once, and report what the archives hold."""
+    folder = new_work_dir(spark, "warc")
+    pages = _table(spark, sf_dir, "pages")
+    warc.register(spark)
+    warc.page_records(pages).write.format("warc").mode("append").save(folder)
+    return spark.read.format("warc").load(folder).select(
+        warc.page_of("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type", warc.page_of("refers_to").alias("refers_to"))

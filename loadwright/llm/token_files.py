@@ -12,6 +12,7 @@ import functools
 import hashlib
 import struct
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -23,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from loadwright.llm.arrow_text import bounded, split_words
 
@@ -32,46 +34,61 @@ TAIL_BYTES = struct.calcsize(TAIL)
 INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("offset", "<u8"), ("n_tokens", "<u8")])
 DICTIONARY_BYTES = 64 * 1024
 DICTIONARY_DOCS = 1000  # documents that the dictionary is trained on
-KEPT_WORDS = 200_000  # words whose ids a Python worker remembers
-_PLAIN = r"^[a-z]+[.,]?$"
+KEPT_WORDS = 600_000  # words whose ids a Python worker remembers
+ENCODED_BYTES = 16 * 1024 * 1024  # text encoded at once; the more, the more words repeat
+_PLAIN = "^[a-zß-öø-ÿ]+[.,]?$"
 
 
 class WordEncoder:
     """A tokenizer that never joins anything across white space, applied to each distinct word once.
 
-    Words of ASCII letters, with one full stop or comma at most, go straight to the BPE model, since
-    the tokenizer would split off the sign; all others pass the whole tokenizer.
+    Lower-case Latin words, with one full stop or comma at most, go straight to the BPE model, since
+    the tokenizer would only split off the sign; all others pass the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
         self.signs = {sign: self.tokenizer.encode(sign, add_special_tokens=False).ids for sign in ".,"}
-
-    def _ids(self, word: str, plain: bool) -> list[int]:
-        if not plain:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        letters = word.rstrip(".,")
-        ids = self.known.get(letters)
-        if ids is None:
-            ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
-            if len(self.known) < KEPT_WORDS:
-                self.known[letters] = ids
-        return ids if len(letters) == len(word) else ids + self.signs[word[-1]]
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def _learn(self, word: str, plain: bool) -> int:
+        if plain:
+            letters = word.rstrip(".,")
+            as_bytes = letters if letters.isascii() else letters.translate(self.letters)
+            self.ids.extend([t.id for t in self.tokenizer.model.tokenize(as_bytes)])
+            if len(letters) < len(word):
+                self.ids.extend(self.signs[word[-1]])
+        else:
+            self.ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self.ends.append(len(self.ids))
+        self.known[word] = at = len(self.known)
+        return at
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start (one more entry than texts)."""
         words, starts = split_words(texts)
         coded = pc.ascii_lower(words).dictionary_encode()
-        plain = pc.match_substring_regex(coded.dictionary, _PLAIN).to_pylist()
-        ids = [self._ids(word, p) for word, p in zip(coded.dictionary.to_pylist(), plain)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        places = coded.indices.to_numpy()
-        by_word = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
-                                           pa.array([x for word in ids for x in word], pa.uint32()))
-        before = np.concatenate([[0], np.cumsum(sizes[places])])
-        return by_word.take(coded.indices).flatten().to_numpy(), before[starts]
+        distinct = coded.dictionary.to_pylist()
+        places = np.fromiter((self.known.get(word, -1) for word in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(coded.dictionary.take(pa.array(new)), _PLAIN).to_pylist()
+        for i, p in zip(new.tolist(), plain):
+            places[i] = self._learn(distinct[i], p)
+        ends = np.array(self.ends, np.int32)
+        at = places[coded.indices.to_numpy()]
+        sizes = ends[at + 1] - ends[at]
+        before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int32)]).astype(np.int32)
+        ids = np.array(self.ids)[np.repeat(ends[at] - before[:-1], sizes) + np.arange(before[-1], dtype=np.int32)]
+        if len(self.known) > KEPT_WORDS:  # what this batch added goes again
+            for i in new.tolist():
+                del self.known[distinct[i]]
+            del self.ends[len(self.known) + 1:]
+            del self.ids[self.ends[-1]:]
+        return ids, before[starts]
 
 
 @functools.lru_cache(maxsize=1)
@@ -119,7 +136,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                                           level=1, write_content_size=True)
         fs, path = _open(folder)
         name, out, at, index = f"{uuid.uuid4().hex}.tokens", None, 0, []
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", ENCODED_BYTES):
             if out is None:
                 out = fs.open_output_stream(f"{path}/{name}")
                 at = out.write(MAGIC + hashlib.sha256(dictionary).digest())
