@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import byte_bpe, chat, decontamination, line_dedup, near_duplicates, token_files, toxicity, warc
+from loadwright.llm import byte_bpe, chat, decontamination, line_dedup, near_duplicates, neighbours, passages, token_files, toxicity, warc
 from loadwright.session import checkpoint_root, new_work_dir, ship_package
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -92,3 +92,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = toxicity.train(docs, labels.filter(~held_out))
     return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def passage_dedup_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one holds."""
+    kept = passages.drop_repeated_passages(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest vectors of every twentieth vector."""
+    return neighbours.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
