@@ -19,7 +19,8 @@ from loadwright.session import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model fitted on the labelled ones among them doesn't take for toxic."""
     model = toxicity.train(docs, jobs.read_table(spark, sf_dir, "labels"))
-    return toxicity.score_documents(docs, model).filter("predicted = 0").select(*docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc"))
+    return toxicity.score_documents(whole, model).filter("predicted = 0").select("doc.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +43,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     leaks = decontamination.benchmark_leaks(docs, jobs.read_table(spark, sf_dir, "benchmark"))
-    leaks = leaks.select(F.col("doc_id").alias("leak_id"), "text_hash").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64("text") == F.col("text_hash"))
-    return docs.join(leaks, same, "left_anti").select(*docs.columns)
+    leaks = leaks.select("doc_id", "text_hash").distinct()
+    same = F.col("d.doc_id").eqNullSafe(F.col("leak.doc_id")) & (F.xxhash64("d.text") == F.col("leak.text_hash"))
+    return docs.alias("d").join(leaks.alias("leak"), same, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

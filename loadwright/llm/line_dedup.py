@@ -200,10 +200,13 @@ class LineIndex:
 
         def stays(line: Column) -> Column:
             return ~with_value(line_key(line), lambda key: F.array_contains("drops", F.struct(*_hashes(key))))
-        joined = docs.join(by_doc, F.col("doc_id") == F.col("in_doc"), "left")
+        # the document travels as one column, so its own columns can have any names
+        new = ["n_lines", "n_dropped", "kept_text"]
+        joined = (docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
+                  .join(by_doc, F.col("doc_id") == F.col("in_doc"), "left"))
         kept = F.when(F.col("drops").isNotNull(), F.filter(_lines(F.col("text")), stays))
         return (joined.withColumn("n_lines", F.size(_lines(F.col("text"))).cast("long"))
                 .withColumn("kept_lines", kept)
                 .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("kept_lines"), F.lit(0)))
                 .withColumn("kept_text", F.coalesce(F.array_join("kept_lines", "\n"), "text", F.lit("")))
-                .drop("in_doc", "drops", "kept_lines"))
+                .select(*(F.col(f"doc.`{c}`") for c in docs.columns if c not in new), *new))

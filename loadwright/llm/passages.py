@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.arrow_text import bounded, mixed, split_words, window_hashes, word_hashes
 from loadwright.llm.sizes import BROADCAST_BYTES
+from loadwright.plans.loads import stage_query
 
 WINDOW, ANCHOR = 50, 20
 _RUN = "doc_id long, text_hash long, anchor long, run long, start int, n int"
@@ -61,10 +62,9 @@ def _runs(docs: DataFrame) -> DataFrame:
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    """spans (doc_id, text_hash, start, n) as a list per document, for broadcasting if they are few."""
-    spans = spans.select("doc_id", "text_hash", F.struct("start", "n").alias("span")).checkpoint()
-    lists = spans.groupBy("doc_id", "text_hash").agg(F.collect_list("span").alias("spans"))
-    return F.broadcast(lists) if spans.count() * 48 <= BROADCAST_BYTES else lists
+    """spans (doc_id, text_hash, start, n) as a list per document."""
+    return (spans.select("doc_id", "text_hash", F.struct("start", "n").alias("span"))
+            .groupBy("doc_id", "text_hash").agg(F.collect_list("span").alias("spans")))
 
 
 def _covered(spans: pa.Array, sizes: np.ndarray, extra: int) -> np.ndarray:
@@ -90,8 +90,10 @@ def _repeated_windows(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
                  pa.array(window[held].view(np.int64)), pa.array(place[held].astype(np.int32))],
                 names=["doc_id", "text_hash", "window", "start"])
-    windows = (docs.join(_by_document(spans), ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "spans")
-               .mapInArrow(hashed, "doc_id long, text_hash long, window long, start int").checkpoint())
+    edges = _by_document(spans)
+    edges = F.broadcast(edges) if spans.count() * 24 <= BROADCAST_BYTES else edges
+    windows = stage_query(docs.join(edges, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "spans")
+                          .mapInArrow(hashed, "doc_id long, text_hash long, window long, start int"), "windows")
     first = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .filter("first < last").select("window", "first"))
     return windows.join(first, "window").filter("first < doc_id").select("doc_id", "text_hash", "start", F.lit(1).alias("n"))
@@ -107,12 +109,13 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     known = docs.filter("doc_id is not null")
-    runs = _runs(known).checkpoint()
+    runs = stage_query(_runs(known), "runs")
     firsts = runs.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = (firsts.groupBy("anchor").agg(F.min("first").alias("anchor_first"), F.max("last").alias("anchor_last"),
                                            F.count("*").alias("n_runs"))
               .filter("anchor_first < anchor_last").drop("anchor_last"))
-    judged = runs.join(firsts.join(shared, "anchor").drop("last"), ["anchor", "run"]).checkpoint()
+    judged = stage_query(runs.join(firsts.join(shared, "anchor").drop("last"), ["anchor", "run"])
+                         .select("doc_id", "text_hash", "start", "n", "first", "n_runs"), "judged-runs")
     whole = judged.filter("first < doc_id").select("doc_id", "text_hash", "start", "n")
     # the first document with a run stands for all that hold it
     edges = judged.filter("first = doc_id and n_runs > 1").select("doc_id", "text_hash", "start", "n")

@@ -46,7 +46,7 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found, counts = np.zeros((len(LENGTHS), len(chars)), np.int32), np.zeros(len(chars), np.int64)
     for row, n in enumerate(LENGTHS):
         gram = np.zeros(len(chars), np.uint64)
-        for i in range(n):
+        for i in range(min(n, len(chars))):
             gram[:len(chars) - i] = gram[:len(chars) - i] * np.uint64(0x100000001B3) + chars[i:]
         found[row] = np.where(left >= n, (mixed(gram, n) % np.uint64(BUCKETS)).astype(np.int32), -1)
         counts += left >= n
