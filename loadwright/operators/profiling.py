@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.columns import region_of
 from loadwright.functions.hashing import hash_text
+from loadwright.sources.variant import strict_json
 
 
 def total_rows(df: DataFrame) -> int:
@@ -58,7 +59,7 @@ def file_quality(df: DataFrame, file_col: str = "src_file") -> DataFrame:
     cols = [f"`{c}`" for c in df.columns]
     per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
-    bad_payload = F.json_object_keys(F.col("payload")).isNull()
+    bad_payload = ~F.coalesce(F.schema_of_variant(strict_json(F.col("payload"))).startswith("OBJECT"), F.lit(False))
     bad_nation = F.col("nation_key").isNull() | ~F.col("nation_key").between(0, 24)
     return per_row.groupBy(file_col).agg(
         F.sum(n).cast("bigint").alias("rows"),

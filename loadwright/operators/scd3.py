@@ -4,9 +4,9 @@ History lists run oldest first: on a change ``h1`` takes ``h2`` and so
 on, the newest history column takes the old current value and the
 current column takes the batch value. Each tracked column shifts on its
 own; the effective date and the row hash are refreshed when any column
-shifted. The target and the batch meet in one NULL-safe full outer join,
-with a presence marker on each side so that a NULL key still shows which
-side it came from.
+shifted. Target rows meet their key's batch row in a NULL-safe left join,
+with a presence marker so that a NULL key still shows a match; new keys
+come from an anti-join. Spark can broadcast or skew-split both.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def add_history_columns(target: DataFrame, history: Mapping[str, Sequence[str]])
 def _joined(target: DataFrame, batch: PreparedBatch, keys: Sequence[str]) -> DataFrame:
     t = target.withColumn("_t", F.lit(True)).alias("t")
     b = batch.accepted.withColumn("_b", F.lit(True)).alias("b")
-    return t.join(b, null_safe_match(t, b, keys), "full_outer")
+    return t.join(b, null_safe_match(t, b, keys), "left")
 
 
 def _changed(current: str) -> Column:
@@ -105,7 +105,6 @@ def scd3_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     prepared = prepared or prepare_batch(batch, keys)
     j = _joined(target, prepared, keys)
 
-    t_present = F.coalesce(F.col("t._t"), F.lit(False))
     b_present = F.coalesce(F.col("b._b"), F.lit(False))
     shifted: dict[str, Column] = {}
     any_change = F.lit(False)
@@ -117,9 +116,7 @@ def scd3_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
             shifted[name] = F.when(ch, F.col(f"t.`{chain[i + 1]}`")).otherwise(F.col(f"t.`{name}`"))
         shifted[current] = F.when(ch, F.col(f"b.`{current}`")).otherwise(F.col(f"t.`{current}`"))
 
-    existing = j.filter(t_present)
-    if matched_only:
-        existing = existing.filter(b_present)
+    existing = j.filter(b_present) if matched_only else j
     existing = existing.withColumn("_any", any_change)
     kept = existing.select(
         *[shifted[c].alias(c) if c in shifted else F.col(f"t.`{c}`").alias(c) for c in cols],
@@ -135,7 +132,7 @@ def scd3_next_state(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     if matched_only:
         return Scd3Plan(kept, prepared)
 
-    new_rows = j.filter(~t_present).select(*[F.col(f"b.`{c}`").alias(c) for c in prepared.columns])
+    new_rows = absent_rows_scd3(target, prepared, keys).select(*prepared.columns)
     numbered = assign_dense_keys(new_rows, keys, max_key(target, surrogate_key), surrogate_key)
     filled = numbered.select(*[F.col(f"`{c}`") if c in numbered.columns
                                else F.lit(None).cast(types[c]).alias(c) for c in cols])

@@ -106,9 +106,13 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
               audit: AuditLog | None = None, strategy: str = "ALL",
               value_cols: Sequence[str] | None = None, full: bool = False, force: bool = False,
               quarantine: ParquetTable | None = None, duplicate_check: bool = False,
-              controls: ControlColumns = ControlColumns()) -> LoadOutcome:
+              controls: ControlColumns = ControlColumns(),
+              stream_date: tuple[str, int, str] | None = None) -> LoadOutcome:
     """Type 2 load (DELTA by default, FULL with ``full=True``).
 
+    ``stream_date`` is the stream, micro-batch and date that the load
+    applies, recorded with the version it publishes.
+
     The table is kept split by the active flag: a load reads and rewrites
     only the active versions, and the folders of closed versions are
     reused as they are (closed versions never change again). The largest
@@ -166,6 +170,10 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
         meta = {"operation": "scd2", "full": full, "invocation_id": ctx.invocation_id,
                 "odate": ctx.odate.isoformat(), "counts": counts,
                 "max_key": start_after + counts["inserted"]}
+        if stream_date is not None:
+            stream, batch_id, day = stream_date
+            meta["stream_dates"] = {**target.version().meta.get("stream_dates", {}),
+                                    stream: {"batch": batch_id, "date": day}}
         version = target.publish_split(controls.active, folders, meta)
         if quarantine is not None:
             _quarantine(quarantine, batch, plan.batch.rejected, keys, ctx)

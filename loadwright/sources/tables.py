@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -188,9 +189,14 @@ class ParquetTable:
     def _read_paths(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
-        # folders are read whole; partition folders carry their column in the files as well
-        return (self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-                .parquet(*paths))
+        # an adopted dataset keeps its own partition columns, which are in its folder names only; this
+        # table's folders carry all columns in the files
+        adopted = [p for p in paths if not p.startswith(f"{self.root}/data/")]
+        own = [p for p in paths if p.startswith(f"{self.root}/data/")]
+        parts = [self.spark.read.schema(schema).parquet(p).select(*schema.fieldNames()) for p in adopted]
+        if own:
+            parts.append(self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*own))
+        return reduce(DataFrame.unionByName, parts)
 
     # ---- tables split into folders by the value of one column -------------
     def split(self, number: int | None = None) -> tuple[str, dict[str, list[str]]] | None:
@@ -268,9 +274,10 @@ class ParquetTable:
         else:
             raise ValueError(f"unknown publish mode {mode!r}")
         meta = dict(meta or {})
-        # stream progress is carried forward so that any later version still records it
-        if "streams" in current.meta and "streams" not in meta:
-            meta["streams"] = current.meta["streams"]
+        # progress is carried forward so that any later version still records it
+        for name in ("streams", "stream_dates", "acknowledged"):
+            if name in current.meta and name not in meta:
+                meta[name] = current.meta[name]
         v = Version(current.number + 1, schema or current.schema, new_paths, meta)
         self._write_version(v)
         return v

@@ -43,10 +43,21 @@ def typed_path(v: Column, path: str, kind: str) -> Column:
     return F.when(ok, F.try_variant_get(v, path, kind))
 
 
+def strict_json(text: Column) -> Column:
+    """``text`` as VARIANT if the whole of it is one JSON value, else NULL.
+
+    The parser stops after the first value; text after it shows once the
+    text stands inside an array and inside an object.
+    """
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(text))
+
+
 def variant_columns(df: DataFrame, source: str, fields: Mapping[str, tuple[str, str]],
                     keep: list[str]) -> DataFrame:
     """Parse ``source`` and add one typed column per ``name: (path, kind)``."""
-    v = F.try_parse_json(F.col(source))
+    v = strict_json(F.col(source))
     parsed = df.select(*keep, v.alias("_v"))
     return parsed.select(*keep, *[typed_path(F.col("_v"), path, kind).alias(name)
                                   for name, (path, kind) in fields.items()])
