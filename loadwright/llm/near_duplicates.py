@@ -130,23 +130,34 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
     return both.select("doc", "centre", "text", "centre_text").mapInArrow(compare, "doc long, centre long").distinct()
 
 
+def _with_rarity(texts: DataFrame) -> DataFrame:
+    """texts with `rarity`: the smaller, the more texts share their bands."""
+    bands = texts.select("doc_id", F.posexplode("bands").alias("band", "value"))
+    shared = bands.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
+    rarity = (bands.join(broadcast_if_small(shared, 48), ["band", "value"])
+              .groupBy("doc_id").agg((-F.sum("n")).alias("rarity")))
+    return texts.join(rarity, "doc_id", "left").withColumn("rarity", F.coalesce("rarity", F.lit(0)))
+
+
 def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (doc, centre) among distinct texts: doc_id, text_a, bands.
 
-    In each bucket every text is compared with the smallest doc_id only, not with all others. Those
-    that are not similar to it meet again in smaller buckets, of the texts that agree on a later band,
-    too. So a bucket of texts with little in common falls apart in a few passes, and there are no more
-    passes than bands. A bucket whose texts other links connect already is done.
+    In each bucket every text is compared with one centre only, not with all others: the text whose
+    bands are the most common. Edits change bands, so among edited copies that is the original, or what
+    comes closest to it. Texts that are not similar to it meet again in smaller buckets, of those that
+    agree on a later band, too. So a bucket of texts with little in common falls apart in a few passes,
+    and there are no more passes than bands. A bucket whose texts other links connect already is done.
     """
     def later(band: str) -> Column:
         return F.transform(F.slice("bands", F.col(band) + 2, BANDS),
                            lambda value, i: F.struct((F.col(band) + 1 + i).alias("band"), value.alias("value")))
+    texts = _with_rarity(texts).checkpoint()
     left = texts.withColumn("last", F.lit(-1)).withColumn("key", F.lit(0).cast("long"))
     links = None
     while True:
-        left = (left.select("doc_id", "text_a", "key", F.explode(later("last")).alias("next"))
-                .select("doc_id", "text_a", F.xxhash64("key", "next").alias("key"), F.col("next.band").alias("last")))
-        buckets = (left.groupBy("key").agg(F.min(F.struct("doc_id", "text_a")).alias("centre"), F.count("*").alias("n"))
+        left = (left.select("doc_id", "text_a", "rarity", "key", F.explode(later("last")).alias("next"))
+                .select("doc_id", "text_a", "rarity", F.xxhash64("key", "next").alias("key"), F.col("next.band").alias("last")))
+        buckets = (left.groupBy("key").agg(F.min(F.struct("rarity", "doc_id", "text_a")).alias("centre"), F.count("*").alias("n"))
                    .filter("n > 1").drop("n"))
         left = (left.join(buckets, "key").filter(F.col("doc_id") != F.col("centre.doc_id"))
                 .select("doc_id", "text_a", "key", "last", F.col("centre.doc_id").alias("centre"),
