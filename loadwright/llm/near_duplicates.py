@@ -146,7 +146,7 @@ def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataF
     bands are the most common. Edits change bands, so among edited copies that is the original, or what
     comes closest to it. Texts that are not similar to it meet again in smaller buckets, of those that
     agree on a later band, too. So a bucket of texts with little in common falls apart in a few passes,
-    and there are no more passes than bands. A bucket whose texts other links connect already is done.
+    and there are no more passes than bands.
     """
     def later(band: str) -> Column:
         return F.transform(F.slice("bands", F.col(band) + 2, BANDS),
@@ -168,15 +168,7 @@ def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataF
         new = _verified(pairs.checkpoint(), docs, similarity).checkpoint()
         links = new if links is None else links.unionByName(new)
         alone = left.join(new.withColumnRenamed("doc", "doc_id"), ["doc_id", "centre"], "left_anti").select("doc_id", "key", "last")
-        left = _still_apart(alone, links).join(texts, "doc_id")
-
-
-def _still_apart(left: DataFrame, links: DataFrame) -> DataFrame:
-    """left (doc_id, key, last) without the buckets whose texts are all connected by other links already."""
-    classes = connected_components(links.select(F.col("doc").alias("a"), F.col("centre").alias("b")))
-    placed = left.join(classes, F.col("doc_id") == F.col("id"), "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("key")
-    return left.join(apart, "key", "left_semi")
+        left = alone.join(texts, "doc_id")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
