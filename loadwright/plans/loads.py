@@ -13,12 +13,15 @@ Every load follows the same outline:
    the counts, or ``ABORTED``/``F``/reason with zero counts.
 
 A failed check raises :class:`LoadAborted` after step 5, and the target
-keeps its previous version: checks run before anything becomes visible.
+keeps its previous version: checks run before anything becomes visible. A load that
+fails in any other way leaves an ``ABORTED`` row, too, and raises the error it met.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import functools
+import inspect
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -54,8 +57,10 @@ class AuditLog:
 
     def __init__(self, table: ParquetTable, model_name: str, ctx: RunContext):
         self.table, self.model_name, self.ctx = table, model_name, ctx
+        self.recorded = False
 
     def record(self, status: str, counts: Mapping[str, int], description: str, flag: str) -> None:
+        self.recorded = True
         known = self.table.version().meta.get("max_audit_sk")
         row = audit_row(self.table.read(), self.ctx, self.model_name, status, dict(counts),
                         description, flag, utc_now(), None if known is None else int(known))
@@ -73,6 +78,25 @@ class AuditLog:
         self.record(ABORTED, {}, reason, "F")
 
 
+def _audited(load: Callable[..., LoadOutcome]) -> Callable[..., LoadOutcome]:
+    """`load`, which also leaves an ABORTED audit row when it fails outside its checks."""
+    parameters = inspect.signature(load)
+
+    @functools.wraps(load)
+    def run(*args, **kwargs) -> LoadOutcome:
+        audit = parameters.bind(*args, **kwargs).arguments.get("audit")
+        if audit is None:
+            return load(*args, **kwargs)
+        audit.recorded = False
+        try:
+            return load(*args, **kwargs)
+        except Exception as error:
+            if not audit.recorded:
+                audit.aborted(f"{type(error).__name__}: {str(error).splitlines()[0] if str(error) else ''}")
+            raise
+    return run
+
+
 def _abort(audit: AuditLog | None, check: str, detail: str = "",
            staged: tuple[ParquetTable, str | list[str]] | None = None) -> None:
     if staged is not None:
@@ -102,6 +126,7 @@ def _require_columns(names: Sequence[str], available: Sequence[str], what: str,
 
 # ---- Type 2 -------------------------------------------------------------
 
+@_audited
 def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx: RunContext,
               audit: AuditLog | None = None, strategy: str = "ALL",
               value_cols: Sequence[str] | None = None, full: bool = False, force: bool = False,
@@ -202,6 +227,7 @@ def _quarantine(table: ParquetTable, batch: DataFrame, rejected_keys: DataFrame,
 
 # ---- Type 3 -------------------------------------------------------------
 
+@_audited
 def scd3_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str],
               history: Mapping[str, Sequence[str]], depth: int, hash_columns: Sequence[str],
               ctx: RunContext, audit: AuditLog | None = None, add_missing_history: bool = False,
@@ -239,6 +265,7 @@ def scd3_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str],
 
 # ---- Type 6 -------------------------------------------------------------
 
+@_audited
 def scd6_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], type6_columns: Sequence[str],
               ctx: RunContext, audit: AuditLog | None = None, strategy: str = "ALL",
               value_cols: Sequence[str] | None = None,
@@ -268,6 +295,7 @@ def scd6_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], type6
 
 # ---- Type 1 -------------------------------------------------------------
 
+@_audited
 def scd1_load(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: AuditLog | None = None,
               full_refresh: bool = False, snapshot: bool = True, keys: Sequence[str] | None = None,
               date_col: str | None = None, allow_other_dates: bool = False) -> LoadOutcome:
@@ -351,6 +379,7 @@ def _snapshot_by_folders(target: ParquetTable, model: DataFrame, ctx: RunContext
 
 # ---- staging and integration -------------------------------------------
 
+@_audited
 def stage_to_stage(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: AuditLog | None = None,
                    duplicate_keys: Sequence[str] | None = None) -> LoadOutcome:
     """Replace a staging table with the model projected to its columns, then reconcile."""
@@ -379,6 +408,7 @@ def stage_to_stage(target: ParquetTable, model: DataFrame, ctx: RunContext, audi
     return LoadOutcome(SUCCESS, counts, version.number)
 
 
+@_audited
 def stage_to_integration(target: ParquetTable, model: DataFrame, ctx: RunContext,
                          audit: AuditLog | None = None, duplicate_keys: Sequence[str] | None = None,
                          hash_col: str = "hash_key", recorded_col: str = "etl_recorded_ts") -> LoadOutcome:

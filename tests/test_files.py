@@ -47,6 +47,15 @@ def test_manifest_lists_every_file(spark, work):
                    "b/c/empty.csv": (0, hashlib.md5(b"").hexdigest())}
 
 
+def test_special_characters_in_file_names(spark, work):
+    root = f"{work}/stage"
+    names = ["x 1.csv", "y[1].csv", "a+b%20c.csv", "d{e}.csv"]
+    sums = {name: hashlib.md5(_write(root, name, _csv(ROWS[:1]))).hexdigest() for name in names}
+    assert {r["file_path"]: r["md5"] for r in stage.stage_manifest(spark, root).collect()} == sums
+    rows = stage.read_stage_files(spark, root, names, SCHEMA).collect()
+    assert sorted(r["src_file"] for r in rows) == sorted(names)
+
+
 def test_empty_stage_fails(spark, work):
     os.makedirs(f"{work}/nothing", exist_ok=True)
     with pytest.raises(stage.EmptyStageError):

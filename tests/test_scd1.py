@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from loadwright.context import RunContext
-from loadwright.plans.loads import AuditLog, LoadAborted, scd1_load
+from loadwright.plans.loads import AuditLog, LoadAborted, scd1_load, stage_to_stage
 from loadwright.sources.tables import ParquetTable
 from loadwright.operators.audit import AUDIT_SCHEMA
 from tests.helpers import rows_of
@@ -31,6 +31,18 @@ def test_full_refresh_gives_the_batch(spark, work):
         ("SUCCESS", "P", 4, 4, 1)
 
 
+def test_failed_cast_leaves_the_target_and_one_aborted_row(spark, work):
+    target, audit = _setup(spark, work, TARGET)
+    ctx = RunContext.for_date("2024-01-15", "run-1")
+    bad = spark.createDataFrame([("one", "Oslo")], "id string, city string")
+    for load in (lambda log: scd1_load(target, bad, ctx, log, full_refresh=True), lambda log: stage_to_stage(target, bad, ctx, log)):
+        before = audit.read().count()
+        with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+            load(AuditLog(audit, "m", ctx))
+        assert target.read().count() == len(TARGET)
+        assert [r["model_status"] for r in audit.read().collect()] == ["ABORTED"] * (before + 1)
+
+
 def test_keyed_upsert_keeps_unmatched_rows(spark, work):
     target, audit = _setup(spark, work, TARGET)
     ctx = RunContext.for_date("2024-01-15", "run-1")
