@@ -19,8 +19,10 @@ from loadwright.session import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model fitted on the labelled ones among them doesn't take for toxic."""
     model = toxicity.train(docs, jobs.read_table(spark, sf_dir, "labels"))
-    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc"))
-    return toxicity.score_documents(whole, model).filter("predicted = 0").select("doc.*")
+    # the other columns travel in a struct, where none can clash with a score's name
+    others = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
+    clean = toxicity.score_documents(others, model).filter("predicted = 0")
+    return clean.select(*[F.col("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

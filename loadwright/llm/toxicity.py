@@ -28,14 +28,16 @@ THRESHOLD = 0.3
 MIN_TEXTS = 8  # labelled texts that a word must be in to be learnt from
 PADDING = 50  # words that say nothing, added to each text so that a word of a short one doesn't weigh too much
 DIMENSIONS, STEPS, RATE, SCALE = 4, 50, 0.05, 200.0
+SCORED_BYTES = 2 * 1024 * 1024  # of text scored at a time, which bounds a task's memory
 DECAY = 5e-5  # pulls n-grams that few texts speak for towards saying nothing
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct lower-case words, the place among them of every word, and where each text starts."""
     words, starts = split_words(texts)
-    coded = pc.utf8_lower(pc.utf8_trim(words, SIGNS)).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), starts
+    written = words.dictionary_encode()
+    coded = pc.utf8_lower(pc.utf8_trim(written.dictionary, SIGNS)).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()[written.indices.to_numpy()], starts
 
 
 def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +72,8 @@ def _word_weights(places: np.ndarray, starts: np.ndarray, n_words: int) -> tuple
 
 def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sums of consecutive groups of rows; an empty group gives 0."""
-    before = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
+    before = np.zeros((len(values) + 1, *values.shape[1:]))
+    np.cumsum(values, axis=0, dtype=np.float64, out=before[1:])
     ends = np.cumsum(counts)
     return before[ends] - before[ends - counts]
 
@@ -171,7 +174,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = TH
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", SCORED_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sent.value.scores(batch.column("text")).astype(np.float64))],
                                              names=[*batch.schema.names, "score"])
 
