@@ -1,25 +1,24 @@
 """Find benchmark passages in training documents, a few changed words notwithstanding.
 
-Spaced seeds: a window of eight words is hashed under fixed masks that ignore some positions, so
-one substituted word leaves at least one mask's hash unchanged. Windows of documents and of
-benchmark items meet in a join on the hash. Around each hit the item is then laid over the document
-word by word, and counts as leaked if enough words agree.
+Spaced seeds: two blocks of words with a gap between them, hashed together. A passage that may differ
+in k words is cut into k + 2 blocks, so two of them are unchanged wherever the changes are, and a seed
+for each distance between two blocks finds them. Seeds start at every word of documents and benchmark
+items, which meet in a join on the hash. Around each hit the item is then laid over the document word
+by word, and counts as leaked if enough words agree.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.expressions import with_value
 from loadwright.llm.sizes import broadcast_if_small
 
-# 1: the word counts, 0: it is ignored. Windows of documents start at every fourth word (those of
-# items at every word). The ignored places have four different remainders by 4, so whichever word was
-# substituted, one of the windows over it ignores it under one of the masks.
-MASKS = ("11011011", "11100111")
-SPAN = 8
-STRIDE = 4
+MIN_WORDS = 8
 
 
 def words_of(text: Column) -> Column:
@@ -27,15 +26,21 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(words: Column, stride: int) -> Column:
-    """Hashes of the windows at every `stride`-th word, one for each mask in turn."""
-    def of(words: Column) -> Column:
-        def at(start: Column) -> Column:
-            return F.array(*(F.xxhash64(F.lit(m), *(F.get(words, start + i) for i, c in enumerate(mask) if c == "1"))
-                             for m, mask in enumerate(MASKS)))
-        last = F.size(words) - SPAN
-        return F.when(last >= 0, F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(stride)), at)))
-    return with_value(words, of)
+def seed_shape(n_words: int, similarity: float, window: int) -> tuple[int, int]:
+    """Words in a block, and the number of distances between two blocks, for items of `n_words`."""
+    length = min(n_words, window)
+    changed = length - math.ceil(similarity * length)
+    return length // (changed + 2), changed + 1
+
+
+def _seeds(texts: DataFrame, block: int, distances: int) -> DataFrame:
+    """`texts` with `at` and `seed` for each seed of their `words`, which are dropped."""
+    last = F.size("words") - 2 * block
+    starts = texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    pairs = starts.withColumn("apart", F.explode(F.array(*(F.lit(block * (i + 1)) for i in range(distances)))))
+    pairs = pairs.filter(F.col("at") + F.col("apart") + block <= F.size("words"))
+    both = [F.get("words", start + i) for start in (F.col("at"), F.col("at") + F.col("apart")) for i in range(block)]
+    return pairs.withColumn("seed", F.xxhash64("apart", *both)).drop("words", "apart")
 
 
 def _matched(doc_words: Column, item_words: Column, shift: Column, window: int) -> Column:
@@ -62,14 +67,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
     of the text, which tells rows with a repeated doc_id apart).
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).distinct()
-    places = items.select("item_id", F.posexplode(_seeds(F.col("item_words"), 1)).alias("n", "seed"))
-    places = places.select("item_id", "seed", F.floor(F.col("n") / len(MASKS)).cast("int").alias("item_at"))
+    n_words = F.least(F.size("item_words"), F.lit(window))
+    items = items.filter(F.size("item_words") >= MIN_WORDS)
+    lengths = [row["n"] for row in items.select(n_words.alias("n")).distinct().collect()] or [MIN_WORDS]
+    shapes = {n: seed_shape(n, similarity, window) for n in lengths}
+    # through an array of one, so that no filter moves below the split and splits the texts again
     key = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    windows = docs.select(*key, F.posexplode(_seeds(words_of(F.col("text")), STRIDE)).alias("n", "seed"))
-    hits = (windows.join(broadcast_if_small(places, 64), "seed")
-            .select("doc_id", "text_hash", "item_id",
-                    (F.floor(F.col("n") / len(MASKS)).cast("int") * STRIDE - F.col("item_at")).alias("shift"))
-            .distinct())
+    doc_words = docs.select(*key, F.explode(F.array(words_of(F.col("text")))).alias("words"))
+    found = []
+    for block in sorted({block for block, _ in shapes.values()}):
+        fitting = {n: distances for n, (size, distances) in shapes.items() if size == block}
+        seeded = items.filter(n_words.isin(*fitting)).select("item_id", F.col("item_words").alias("words"))
+        places = _seeds(seeded, block, max(fitting.values())).withColumnRenamed("at", "item_at")
+        found.append(_seeds(doc_words, block, max(fitting.values())).join(broadcast_if_small(places, 64), "seed")
+                     .select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift")))
+    hits = reduce(DataFrame.unionByName, found).distinct()
     # hits are few next to the documents: kept once, then laid over the texts of their documents only
     hits = (hits.join(items, "item_id")
             .groupBy("doc_id", "text_hash")

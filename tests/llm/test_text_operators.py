@@ -1,6 +1,7 @@
 """Operators on documents against plain Python versions, on small invented texts."""
 
 import collections
+import itertools
 import random
 import re
 
@@ -35,14 +36,31 @@ def test_leaks_are_found_with_substitutions_and_clean_texts_left_alone(spark, ma
     assert [r[:2] for r in rows(found)] == [(None, 10), (1, 10), (2, 10)]
 
 
-@pytest.mark.parametrize("place", range(8, 24))
-def test_seeds_tolerate_one_substitution_anywhere(spark, place):
-    assert {i % 4 for mask in decontamination.MASKS for i, c in enumerate(mask) if c == "0"} == {0, 1, 2, 3}
-    item = words(1, 32)
-    # for any word, some window at a multiple of four ignores it under some mask
-    ignored = [(start, mask) for start in range(0, 25, 4) for mask in decontamination.MASKS
-               if start <= place < start + 8 and mask[place - start] == "0"]
-    assert ignored and len(item) == 32
+@pytest.mark.parametrize("n", range(8, 21))
+def test_seeds_tolerate_all_allowed_substitutions_anywhere(n):
+    block, distances = decontamination.seed_shape(n, 0.8, 20)
+    seeds = [{*range(at, at + block), *range(at + apart, at + apart + block)}
+             for apart in range(block, block * distances + 1, block) for at in range(n - apart - block + 1)]
+    most = next(k for k in range(n, -1, -1) if n - k >= 0.8 * n)
+    assert all(any(seed.isdisjoint(changed) for seed in seeds) for changed in itertools.combinations(range(n), most))
+
+
+def test_leaks_are_found_at_the_limit_wherever_they_start(spark, make_docs):
+    rng, docs, items, leaked = random.Random(9), [], [], set()
+    for n in range(8, 21):
+        item = words(n, n)
+        items.append((n, " ".join(item)))
+        most = next(k for k in range(n, -1, -1) if n - k >= 0.8 * n)
+        for before in range(8):
+            for changes in (0, most, most + 1):
+                text = item.copy()
+                for place in rng.sample(range(n), changes):
+                    text[place] = "other"
+                docs.append((len(docs), " ".join(words(1000 + len(docs), before) + text + words(5000 + len(docs), 9))))
+                if changes <= most:
+                    leaked.add((len(docs) - 1, n))
+    found = decontamination.benchmark_leaks(make_docs(docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == leaked
 
 
 def test_leaks_of_empty_tables(spark, make_docs):
