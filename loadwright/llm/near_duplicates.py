@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.arrow_text import bounded, mixed, split_words, window_hashes, word_hashes
@@ -25,6 +25,7 @@ from loadwright.llm.sizes import broadcast_if_small
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, PER_BAND = 10, 2
+FIRST_CENTRES = 8
 _TEXT = ["text_a", "text_b"]
 
 
@@ -130,45 +131,60 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
     return both.select("doc", "centre", "text", "centre_text").mapInArrow(compare, "doc long, centre long").distinct()
 
 
-def _with_rarity(texts: DataFrame) -> DataFrame:
-    """texts with `rarity`: the smaller, the more texts share their bands."""
-    bands = texts.select("doc_id", F.posexplode("bands").alias("band", "value"))
+def _in_buckets(texts: DataFrame) -> DataFrame:
+    """doc_id, text_a, `key` and `rarity` for each band that texts share: the smaller, the more texts share their bands."""
+    bands = texts.select("doc_id", "text_a", F.posexplode("bands").alias("band", "value"))
     shared = bands.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
-    rarity = (bands.join(broadcast_if_small(shared, 48), ["band", "value"])
-              .groupBy("doc_id").agg((-F.sum("n")).alias("rarity")))
-    return texts.join(rarity, "doc_id", "left").withColumn("rarity", F.coalesce("rarity", F.lit(0)))
+    members = bands.join(broadcast_if_small(shared, 48), ["band", "value"]).checkpoint()
+    rarity = members.groupBy("doc_id").agg((-F.sum("n")).alias("rarity"))
+    return members.join(rarity, "doc_id").select("doc_id", "text_a", F.xxhash64("band", "value").alias("key"), "rarity")
+
+
+def _several_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes, with their `label` and `main`, that of the largest class there."""
+    labels = connected_components(links.select(F.col("doc").alias("a"), F.col("centre").alias("b")))
+    members = members.join(labels, F.col("doc_id") == F.col("id"), "left").select(
+        "doc_id", "text_a", "key", "rarity", F.coalesce("component", "doc_id").alias("label")).checkpoint()
+    main = (members.groupBy("key", "label").agg(F.count("*").alias("n"))
+            .groupBy("key").agg(F.max(F.struct("n", "label")).alias("largest"), F.count("*").alias("n_classes"))
+            .filter("n_classes > 1").select("key", F.col("largest.label").alias("main")))
+    return members.join(main, "key").checkpoint()
 
 
 def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (doc, centre) among distinct texts: doc_id, text_a, bands.
 
-    In each bucket every text is compared with one centre only, not with all others: the text whose
-    bands are the most common. Edits change bands, so among edited copies that is the original, or what
-    comes closest to it. Texts that are not similar to it meet again in smaller buckets, of those that
-    agree on a later band, too. So a bucket of texts with little in common falls apart in a few passes,
-    and there are no more passes than bands.
+    Any two texts that share a band are compared, unless other links join them already. First, each text
+    of a bucket is compared with one centre, the text whose bands are the most common. Edits change
+    bands, so among edited copies that is the original, or what comes closest to it, and most buckets are
+    one class then. In the others, texts outside the largest class are compared with all texts of
+    other classes: a few at first, as their links may spare the rest, and four times as many in each pass.
     """
-    def later(band: str) -> Column:
-        return F.transform(F.slice("bands", F.col(band) + 2, BANDS),
-                           lambda value, i: F.struct((F.col(band) + 1 + i).alias("band"), value.alias("value")))
-    texts = _with_rarity(texts).checkpoint()
-    left = texts.withColumn("last", F.lit(-1)).withColumn("key", F.lit(0).cast("long"))
-    links = None
+    member = F.struct("rarity", "doc_id", "text_a")
+    left = _in_buckets(texts).checkpoint()
+    centres = left.groupBy("key").agg(F.min(member).alias("centre"))
+    pairs = left.join(centres, "key").select(member.alias("text"), "centre").filter("text.doc_id != centre.doc_id")
+    compared = links = None
+    n_centres = FIRST_CENTRES
     while True:
-        left = (left.select("doc_id", "text_a", "rarity", "key", F.explode(later("last")).alias("next"))
-                .select("doc_id", "text_a", "rarity", F.xxhash64("key", "next").alias("key"), F.col("next.band").alias("last")))
-        buckets = (left.groupBy("key").agg(F.min(F.struct("rarity", "doc_id", "text_a")).alias("centre"), F.count("*").alias("n"))
-                   .filter("n > 1").drop("n"))
-        left = (left.join(buckets, "key").filter(F.col("doc_id") != F.col("centre.doc_id"))
-                .select("doc_id", "text_a", "key", "last", F.col("centre.doc_id").alias("centre"),
-                        F.col("centre.text_a").alias("centre_hash")).checkpoint())
-        if links is not None and left.isEmpty():
-            return links
-        pairs = left.select(F.col("doc_id").alias("doc"), F.col("text_a").alias("doc_hash"), "centre", "centre_hash").distinct()
-        new = _verified(pairs.checkpoint(), docs, similarity).checkpoint()
+        pairs = pairs.select(F.col("text.doc_id").alias("doc"), F.col("text.text_a").alias("doc_hash"),
+                             F.col("centre.doc_id").alias("centre"), F.col("centre.text_a").alias("centre_hash")).distinct()
+        pairs = (pairs if compared is None else pairs.join(compared, ["doc", "centre"], "left_anti")).checkpoint()
+        new = _verified(pairs, docs, similarity).checkpoint()
+        compared = pairs.select("doc", "centre") if compared is None else compared.unionByName(pairs.select("doc", "centre"))
         links = new if links is None else links.unionByName(new)
-        alone = left.join(new.withColumnRenamed("doc", "doc_id"), ["doc_id", "centre"], "left_anti").select("doc_id", "key", "last")
-        left = alone.join(texts, "doc_id")
+        left = _several_classes(left, links)
+        if left.isEmpty():
+            return links
+        order = Window.partitionBy("key").orderBy("rarity", "doc_id", "text_a")
+        others = left.filter("label != main").withColumn("place", F.row_number().over(order)).checkpoint()
+        centres = others.filter(F.col("place") <= n_centres).select("key", member.alias("centre"), F.col("label").alias("centre_label"))
+        met = left.join(centres, "key").filter("label != centre_label").select(member.alias("text"), "centre")
+        # the same way round in all buckets, so that no pair is compared twice
+        pairs = met.select(F.greatest("text", "centre").alias("text"), F.least("text", "centre").alias("centre"))
+        left = left.filter("label = main").drop("label", "main").unionByName(
+            others.filter(F.col("place") > n_centres).drop("label", "main", "place"))
+        n_centres *= 4
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -147,6 +147,17 @@ def test_near_copies_in_one_large_group(make_docs):
     assert [tuple(r) for r in got.select("class_id").distinct().collect()] == [(0,)]
 
 
+def test_copies_of_a_linked_text_are_found_in_the_same_bucket(spark, make_docs):
+    """Each text is similar to the one before it only, and all share one band."""
+    text = words(1, 200, 5000)
+    chain = [text[8 * i:8 * i + 104] for i in range(12)]
+    docs = make_docs([(i, " ".join(t)) for i, t in enumerate(chain)] + [(20, " ".join(words(2, 100, 5000)))])
+    texts = docs.selectExpr("doc_id", "xxhash64(1, text) text_a", "array(7L) bands")
+    links = near_duplicates.similar_links(docs, texts, 0.8)
+    classes = near_duplicates.connected_components(links.selectExpr("doc a", "centre b"))
+    assert rows(classes) == [(i, 0) for i in range(12)]
+
+
 def test_near_copies_of_an_empty_table(make_docs):
     assert near_duplicates.near_duplicate_classes(make_docs([])).count() == 0
 
