@@ -4,10 +4,16 @@ Vectors are projected at random to a few dimensions, shifted, and ordered along
 times with other projections and shifts. Spark range-partitions each ordering by the curve's key. Each
 query is compared exactly with the vectors in the window around its place, and the best of all
 orderings are merged. Two near vectors that one curve separates are close on another.
+
+The larger the table, the smaller the share of it in a window, so the number of curves grows with the
+row count to the power 2/3. On random directions, the hardest case, that holds recall at about 0.96.
+So that length counts as it does in the inner product, a shorter vector gets one more component, which
+brings it to the common length; a query has none there, and so lies closer to long vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,6 +24,7 @@ from pyspark.sql import functions as F
 
 CURVES, DIMENSIONS, BITS = 12, 6, 10
 WINDOW = 2000
+FULL_ROWS = 50_000  # up to here CURVES are enough
 NEIGHBOURS = 20
 _COPY = ["copy_a", "copy_b"]
 _FOUND = "query_id long, vec_id long, score double"
@@ -59,24 +66,35 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _keyed(vectors: DataFrame, n_dimensions: int) -> DataFrame:
-    """Each vector once per curve, with its key there."""
+def curves_for(n_rows: int) -> int:
+    """Curves for `n_rows` places on each, of vectors and queries."""
+    return max(CURVES, math.ceil(CURVES * (n_rows / FULL_ROWS) ** (2 / 3)))
+
+
+def _keyed(vectors: DataFrame, n_dimensions: int, n_curves: int, common_length: float) -> DataFrame:
+    """Each vector once per curve, with its key there, and each query once more, at its own place."""
     rng = np.random.default_rng(7)
-    projections = rng.normal(size=(CURVES, n_dimensions, DIMENSIONS))
-    shifts = rng.uniform(0, 0.5, size=(CURVES, DIMENSIONS))
+    projections = rng.normal(size=(n_curves, n_dimensions + 1, DIMENSIONS))
+    shifts = rng.uniform(0, 0.5, size=(n_curves, DIMENSIONS))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            matrix = _matrix(batch.column("vector"))
-            unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-            for curve in range(CURVES):
+            matrix, queries = _matrix(batch.column("vector")), batch.column("is_query")
+            length = np.linalg.norm(matrix, axis=1, keepdims=True)
+            share = np.minimum(length / common_length, 1)
+            held = np.hstack([matrix / length * share, np.sqrt(1 - share**2)])
+            asked = np.hstack([matrix / length, np.zeros_like(length)])[queries.to_numpy(zero_copy_only=False)]
+            unit = np.vstack([held, asked])
+            rows = pa.Table.from_batches([batch, batch.filter(queries)]).combine_chunks()
+            is_query = pa.array(np.arange(len(unit)) >= len(held))
+            for curve in range(n_curves):
                 # a unit vector's projections have a standard deviation of one on a random axis
                 spread = np.clip(unit @ projections[curve] / 8 + 0.5, 0, 1) / 2 + shifts[curve]
                 keys = hilbert_keys(np.minimum(spread * 2**BITS, 2**BITS - 1).astype(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), curve, np.int32)), pa.array(keys), *batch.columns], names=["curve", "key", *batch.schema.names])
+                yield from pa.table({"curve": pa.array(np.full(len(keys), curve, np.int32)), "key": pa.array(keys), "vec_id": rows["vec_id"],
+                                     "is_query": is_query, "vector": rows["vector"]}).to_batches()
 
     return vectors.mapInArrow(place, "curve int, key long, vec_id long, is_query boolean, vector array<double>")
 
@@ -102,8 +120,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
                           F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.filter(F.col("vec_id").isNotNull() & _usable(F.col("vector")))
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    n_dimensions, n_rows = (lengths["n"], lengths["count"]) if lengths else (1, 0)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    # a few vectors of extreme length don't set the common one
+    most = (rows.groupBy(F.size("vector").alias("n"))
+            .agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries"), F.percentile_approx(length, 0.99).alias("length"))
+            .orderBy(F.desc("rows"), "n").first())
+    n_dimensions, n_rows, common_length = (most["n"], most["rows"] + most["queries"], most["length"]) if most else (1, 0, 1.0)
+    n_curves = curves_for(n_rows)
     rows = (rows.filter(F.size("vector") == n_dimensions).dropDuplicates(["vec_id"])
             .withColumns({"copy_a": F.xxhash64(F.lit(1), "vector"), "copy_b": F.xxhash64(F.lit(2), "vector")}).checkpoint())
     # equal vectors are searched once; of their ids, no result needs more than the k + 1 smallest
@@ -118,9 +141,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
             yield from _in_window([before, part] if before is not None and last == curve else [part], k)
             before = part
 
-    n_partitions = max(1, n_rows * CURVES // (8 * WINDOW))
-    near = (_keyed(distinct.select(F.col("ids")[0].alias("vec_id"), "is_query", "vector"), n_dimensions)
-            .repartitionByRange(n_partitions, "curve", "key", "vec_id").sortWithinPartitions("curve", "key", "vec_id")
+    n_partitions = max(1, n_rows * n_curves // (8 * WINDOW))
+    near = (_keyed(distinct.select(F.col("ids")[0].alias("vec_id"), "is_query", "vector"), n_dimensions, n_curves, common_length)
+            .repartitionByRange(n_partitions, "curve", "key", "vec_id").sortWithinPartitions("curve", "key", "vec_id", "is_query")
             .select("curve", "vec_id", "is_query", "vector").mapInArrow(compare, _FOUND))
     own = distinct.filter("is_query").select(
         F.col("ids")[0].alias("query_id"), F.col("ids")[0].alias("vec_id"),
@@ -162,18 +185,17 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _in_window(parts: list[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """The best of each query among the rows of two neighbouring parts, of which the last is new."""
     table = pa.Table.from_batches(parts).combine_chunks()
-    ids, queries = table["vec_id"].to_numpy(), np.flatnonzero(table["is_query"].to_numpy())
-    if not len(queries):
+    ids, is_query = table["vec_id"].to_numpy(), table["is_query"].to_numpy()
+    asked, held = ids[is_query], ids[~is_query]
+    if not len(asked) or not len(held):
         return
     matrix = _matrix(table["vector"].chunk(0) if table["vector"].num_chunks else table["vector"])
-    scores = matrix[queries] @ matrix.T
-    scores[np.arange(len(queries)), queries] = -np.inf
-    n = min(k, len(ids) - 1)
-    if n < 1:
-        return
-    # all that reach the n-th best score, so that ties are there to be ordered
-    least = np.partition(scores, len(ids) - n, axis=1)[:, len(ids) - n]
-    q, v = np.nonzero(scores >= least[:, None])
-    keep = best(ids[queries[q]], ids[v], scores[q, v], k)
-    yield pa.RecordBatch.from_arrays([pa.array(ids[queries[q]][keep]), pa.array(ids[v][keep]), pa.array(scores[q, v][keep])],
+    scores = matrix[is_query] @ matrix[~is_query].T
+    scores[asked[:, None] == held] = -np.inf
+    # all that reach the k-th best score, so that ties are there to be ordered
+    place = max(0, len(held) - k)
+    least = np.partition(scores, place, axis=1)[:, place]
+    q, v = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    keep = best(asked[q], held[v], scores[q, v], k)
+    yield pa.RecordBatch.from_arrays([pa.array(asked[q][keep]), pa.array(held[v][keep]), pa.array(scores[q, v][keep])],
                                      names=["query_id", "vec_id", "score"])

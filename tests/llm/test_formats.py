@@ -6,7 +6,9 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.fs
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -145,3 +147,17 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     kept = done.join(labels, "doc_id")
     assert done.select("doc_id").distinct().count() == done.count() > 0.6 * before.count()
     assert kept.filter("toxic = 1").count() <= 0.1 * labels.filter("toxic = 1").count() + 1
+
+
+def test_neighbours_are_found_in_a_large_table_of_unequal_lengths(spark, work):
+    rng, n = np.random.default_rng(6), 100_000
+    vectors = rng.normal(size=(n, 64))
+    vectors *= rng.uniform(0.5, 1.5, size=(n, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    lists = pa.ListArray.from_arrays(np.arange(0, 64 * n + 1, 64, dtype=np.int32), vectors.ravel())
+    os.makedirs(work, exist_ok=True)
+    pq.write_table(pa.table({"vec_id": np.arange(n), "embedding": lists}), f"{work}/vectors.parquet", row_group_size=10_000)
+    found = neighbours.nearest(spark.read.parquet(f"{work}/vectors.parquet"), F.col("vec_id") % 1000 == 0).collect()
+    scores = vectors[::1000] @ vectors.T
+    scores[np.arange(100), np.arange(0, n, 1000)] = -np.inf
+    nearest = {(1000 * q, v) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist()) for v in row}
+    assert len(nearest & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.9 * len(nearest)
