@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -98,7 +99,7 @@ class WarcReader(DataSourceReader):
             return [WarcFile("")]
         if fs.get_file_info(f"{path}/{FILE_LIST}").is_file:
             with fs.open_input_stream(f"{path}/{FILE_LIST}") as listed:
-                return [WarcFile("/" + name) for name in listed.read().decode().split()]
+                return [WarcFile("/" + name) for name in listed.read().decode().splitlines()]
         found = fs.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
         return [WarcFile(f.path[len(path):]) for f in found if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
 
@@ -112,10 +113,13 @@ class WarcReader(DataSourceReader):
 
 
 class WarcWriter(DataSourceWriter):
-    """Writes rows of SCHEMA, a gzip member each. Readers see only the files of finished tasks."""
+    """Writes rows of SCHEMA, a gzip member each. Readers see only the files of finished tasks.
 
-    def __init__(self, options: dict):
-        self.path = options["path"]
+    Appending keeps what readers saw before, archives from elsewhere too; overwriting hides it.
+    """
+
+    def __init__(self, options: dict, overwrite: bool = False):
+        self.path, self.overwrite = options["path"], overwrite
 
     def write(self, iterator: Iterator) -> Written:
         fs, path = open_folder(self.path)
@@ -132,8 +136,16 @@ class WarcWriter(DataSourceWriter):
     def commit(self, messages: list[Written | None]) -> None:
         fs, path = open_folder(self.path)
         fs.create_dir(path, recursive=True)
+        names = [] if self.overwrite else self._earlier(fs, path)
+        names += [m.name for m in messages if m and m.name]
         with fs.open_output_stream(f"{path}/{FILE_LIST}") as out:
-            out.write("\n".join(m.name for m in messages if m and m.name).encode())
+            out.write("\n".join(names).encode())
+
+    def _earlier(self, fs: pyarrow.fs.FileSystem, path: str) -> list[str]:
+        """Listed archives; without a list, all but those named as by this writer, whose write didn't finish."""
+        found = [file.path.removeprefix("/") for file in WarcReader({"path": self.path}).partitions()]
+        listed = fs.get_file_info(f"{path}/{FILE_LIST}").is_file
+        return [name for name in found if listed or not re.fullmatch(r"[0-9a-f]{32}\.warc\.gz", name)]
 
 
 def record_bytes(record_id: str, record_type: str, target_uri: str | None, payload_digest: str | None,
@@ -160,7 +172,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options)
 
     def writer(self, schema, overwrite: bool) -> DataSourceWriter:
-        return WarcWriter(self.options)
+        return WarcWriter(self.options, overwrite)
 
 
 def register(spark: SparkSession) -> None:

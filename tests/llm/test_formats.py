@@ -95,6 +95,18 @@ def test_warc_round_trip(archive):
     assert stored == {page, "short", ""}
 
 
+def test_warc_appends_keep_earlier_records(spark, work):
+    warc.register(spark)
+    os.makedirs(work, exist_ok=True)
+    with open(f"{work}/from elsewhere.warc", "wb") as out:
+        out.write(warc.record_bytes("<urn:page:0>", "response", None, None, 1, None, b"x"))
+    for i in (1, 2):
+        pages = spark.createDataFrame([(i, "u", f"page {i}")], "page_id long, url string, html string")
+        warc.page_records(pages).write.format("warc").mode("append").save(work)
+    found = spark.read.format("warc").load(work).select(warc.page_of("record_id"))
+    assert sorted(r[0] for r in found.collect()) == [0, 1, 2]
+
+
 def test_warc_filters_reach_the_reader(archive):
     reader = warc.WarcReader({"path": "x"})
     rest = list(reader.pushFilters([warc.EqualTo(("record_type",), "revisit"), warc.EqualTo(("payload_bytes",), 3)]))
