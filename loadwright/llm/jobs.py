@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import byte_bpe, chat, decontamination, line_dedup, near_duplicates, neighbours, passages, token_files, toxicity, warc
+from loadwright.llm import (byte_bpe, chat, decontamination, licenses, line_dedup, near_duplicates, neighbours, passages,
+                            token_files, toxicity, warc)
 from loadwright.session import checkpoint_root, new_work_dir, ship_package
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -103,3 +104,14 @@ def passage_dedup_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nearest vectors of every twentieth vector."""
     return neighbours.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where it names them."""
+    found = licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
+    named = F.array_sort(F.array_distinct("places.label"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
+        F.array_min("places.start").alias("first_word"), F.array_max("places.start").alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, "notices_found")), ",").alias("labels"), "score")
