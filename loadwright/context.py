@@ -24,14 +24,15 @@ class ControlColumns:
     valid_to: str = "valid_to_ts"
     recorded_ts: str = "etl_recorded_ts"
     effective_date: str = "update_date"
+    # columns that a Type 6 table derives from its versions
+    derived: tuple[str, ...] = ()
 
     def scd2(self) -> list[str]:
         return [self.surrogate_key, self.hash_key, self.active, self.valid_from,
-                self.valid_to, self.recorded_ts]
+                self.valid_to, self.recorded_ts, *self.derived]
 
     def all(self) -> set[str]:
-        return {self.surrogate_key, self.hash_key, self.active, self.valid_from,
-                self.valid_to, self.recorded_ts, self.effective_date}
+        return {*self.scd2(), self.effective_date}
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from loadwright.operators.batch import PreparedBatch, null_safe_match, prepare_b
 from loadwright.operators.keys import assign_dense_keys, max_key
 from loadwright.operators.lookup import version_lookup
 from loadwright.plans import loads
-from loadwright.plans.loads import LoadOutcome, scd2_load
+from loadwright.plans.loads import LoadAborted, LoadOutcome, scd2_load
 from loadwright.plans.replay import replay_scd2
 from loadwright.plans.validation import scd2_validation_report
 from loadwright.sources.tables import HadoopFiles, ParquetTable
@@ -39,7 +39,7 @@ def _inputs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, Pre
     return dim, batch, prepare_batch(batch, ACCOUNT_KEYS), tracked
 
 
-def _quarantine(ws: Workspace) -> ParquetTable:
+def rejects_table(ws: Workspace) -> ParquetTable:
     return ws.empty("account_rejects", "account_no string, account_name string, city string, "
                     "country_code string, segment string, credit_limit decimal(18,2), email string, "
                     "opened_on date, odate date, invocation_id string")
@@ -53,7 +53,7 @@ def run_scd2(spark: SparkSession, sf_dir: str, full: bool, model: str = "dim_acc
     if batch is None:
         batch = account_batch(read_table(spark, sf_dir, "account_extract"), RUN_DATE)
     outcome = scd2_load(target, batch, ACCOUNT_KEYS, ctx, ws.audit(model, ctx), full=full, force=force,
-                        quarantine=_quarantine(ws))
+                        quarantine=rejects_table(ws))
     return ws, target, outcome
 
 
@@ -107,7 +107,7 @@ def scd2_daily_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     target = ws.adopt("dim_account")
     extract = read_table(spark, sf_dir, "account_extract")
     replay_scd2(target, extract, extract_dates(extract), ACCOUNT_KEYS, ws.adopt("etl_audit"),
-                "dim_account", quarantine=_quarantine(ws))
+                "dim_account", quarantine=rejects_table(ws))
     return target.read()
 
 
@@ -185,8 +185,11 @@ def validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     batch = account_batch(extract, RUN_DATE) if extract is not None else None
     loaded = None
     if dim is not None and batch is not None:
-        _, target, _ = run_scd2(spark, sf_dir, full=False, model="validation_report")
-        loaded = target.read()
+        try:
+            _, target, _ = run_scd2(spark, sf_dir, full=False, model="validation_report")
+            loaded = target.read()
+        except LoadAborted:  # its failed check is a row of the report
+            loaded = None
     return scd2_validation_report(spark, dim, batch, ACCOUNT_KEYS, loaded)
 
 

@@ -14,8 +14,10 @@ from loadwright.jobs.warehouse import (ACCOUNT_KEYS, RUN_DATE, TYPE3_COLUMNS, TY
                                        Workspace, extract_dates, read_table, run_context, type3_batch)
 from loadwright.operators import scd3
 from loadwright.operators.batch import prepare_batch
+from loadwright.plans.loads import LoadAborted
 from loadwright.plans.loads import scd3_load as load_type3
 from loadwright.plans.replay import replay_scd3
+from loadwright.sources.tables import ParquetTable
 
 TRACKED = list(TYPE3_HISTORY)
 # A newly tracked column whose history the load adds itself.
@@ -56,12 +58,30 @@ def scd3_add_history_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.read()
 
 
+def duplicate_check_report(spark: SparkSession, sf_dir: str, accounts: DataFrame) -> DataFrame:
+    """Keys that ``accounts``, a Type 3 table, would hold more than once after the day's load.
+
+    With any such key the load aborts and the table stays as it is; else it is loaded.
+    """
+    ws = Workspace(spark, sf_dir, "scd3_duplicates")
+    target = ParquetTable.from_frame(spark, f"{ws.root}/accounts", accounts)
+    ctx = run_context()
+    batch = type3_batch(read_table(spark, sf_dir, "account_extract"), RUN_DATE)
+    try:
+        return load_type3(target, batch, ACCOUNT_KEYS, TYPE3_HISTORY, TYPE3_DEPTH, TYPE3_COLUMNS, ctx,
+                          ws.audit("dim_account_t3", ctx), quarantine=_quarantine(ws), duplicate_check=True).report
+    except LoadAborted as failed:
+        if failed.report is None:
+            raise
+        return failed.report
+
+
 def scd3_daily_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     ws = Workspace(spark, sf_dir, "scd3_replay")
     target = ws.adopt("account_type3")
     extract = read_table(spark, sf_dir, "account_extract")
     replay_scd3(target, extract, extract_dates(extract), ACCOUNT_KEYS, TYPE3_HISTORY, TYPE3_DEPTH,
-                TYPE3_COLUMNS, TYPE3_COLUMNS, ws.adopt("etl_audit"), "dim_account_t3")
+                TYPE3_COLUMNS, TYPE3_COLUMNS, ws.adopt("etl_audit"), "dim_account_t3", _quarantine(ws))
     return target.read()
 
 

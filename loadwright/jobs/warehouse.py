@@ -53,6 +53,10 @@ TXN_FILE_SCHEMA = ("txn_id bigint, account_no string, txn_ts timestamp_ntz, txn_
                    "amount decimal(18,2), currency string, channel string, status string, "
                    "nation_key int, merchant_ref string, payload string")
 
+# Columns of an account extract file.
+ACCOUNT_FILE_SCHEMA = ("account_no string, extract_date date, account_name string, city string, country_code string, "
+                       "segment string, credit_limit decimal(18,2), email string, opened_on date")
+
 WAREHOUSE_TABLES = ["stage_listing", "load_ledger", "txn_landing", "account_extract", "dim_account",
                     "account_type3", "txn_history", "etl_audit"]
 

@@ -16,6 +16,7 @@ AUDIT_SCHEMA = ("audit_sk bigint, etl_run_dt date, invocation_id string, model_n
 
 SUCCESS, ABORTED = "SUCCESS", "ABORTED"
 PASSED_DESC = "ALL CONTROLS PASSED"
+DUPLICATES_DESC = "DUPLICATE VALUE EXISTS IN SOURCE"
 
 
 def audit_row(audit: DataFrame, ctx: RunContext, model_name: str, status: str,

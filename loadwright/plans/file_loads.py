@@ -10,8 +10,9 @@ A run that stopped between the two appends is rolled forward at the next
 start, so after a stop and restart every file is in the staging table
 exactly once and the ledger agrees with it.
 
-Deleting loaded files (purge) is left to the caller: the result lists the
-files whose rows were committed, which are then safe to remove.
+A load can end by purging the stage: once everything is written and audited, it hands the
+files whose rows were committed to a function of the caller's, which removes them. The
+library itself never deletes a file of the stage.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.context import RunContext, utc_now
-from loadwright.plans.loads import AuditLog
+from loadwright.plans.loads import AuditLog, audited
 from loadwright.sources import files as stage
 from loadwright.sources.tables import ParquetTable
 
@@ -86,17 +87,20 @@ def select_files(spark: SparkSession, stage_root: str, mode: str, listing: DataF
     return [(r["file_path"], r["md5"]) for r in candidates.orderBy("file_path").collect()]
 
 
+@audited
 def load_stage(spark: SparkSession, stage_root: str, schema: T.StructType | str, staging: ParquetTable,
                ctx: RunContext, audit: AuditLog | None = None, ledger: ParquetTable | None = None,
                listing: DataFrame | None = None, mode: str = ALL, fmt: str = "csv",
                options: dict | None = None, files_per_commit: int | None = None,
-               after_commit: Callable[[int], None] | None = None) -> FileLoadResult:
+               after_commit: Callable[[int], None] | None = None, skip_header: int = 1,
+               purge: Callable[[list[str]], None] | None = None) -> FileLoadResult:
     """Append the stage's selected data files to ``staging``.
 
     ``mode``: ``all`` loads every data file, ``new`` only files not yet
     loaded with their current checksum, ``force`` every file whatever the
     ledger says. With no data file at all (``all``/``force``) the load
-    fails before writing anything.
+    fails before writing anything. ``skip_header`` counts the header lines of each CSV file. ``purge``
+    is called last, with the relative paths of the files whose rows are in the table.
     """
     if ledger is not None:
         roll_forward_ledger(staging, ledger)
@@ -107,7 +111,8 @@ def load_stage(spark: SparkSession, stage_root: str, schema: T.StructType | str,
     step = files_per_commit or max(1, len(chosen))
     for i, start in enumerate(range(0, len(chosen), step)):
         chunk = chosen[start:start + step]
-        df = stage.read_stage_files(spark, stage_root, [p for p, _ in chunk], schema, fmt, options)
+        df = stage.read_stage_files(spark, stage_root, [p for p, _ in chunk], schema, fmt, options,
+                                    skip_header=skip_header)
         path = staging.stage(staging.conform(df))
         per_file = {r[0]: int(r[1]) for r in
                     staging.read_staged(path).groupBy("src_file").count().collect()}
@@ -123,4 +128,6 @@ def load_stage(spark: SparkSession, stage_root: str, schema: T.StructType | str,
             after_commit(i)
     if audit is not None:
         audit.success({"inserted": result.inserted})
+    if purge is not None and result.files:
+        purge(result.purgeable())
     return result

@@ -19,10 +19,11 @@ fails in any other way leaves an ``ABORTED`` row, too, and raises the error it m
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import inspect
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -30,18 +31,22 @@ from pyspark.sql import functions as F
 from loadwright.context import ControlColumns, RunContext, utc_now
 from loadwright.functions.hashing import row_hash, stamp_rows
 from loadwright.operators import checks, scd1, scd2, scd3, scd6
-from loadwright.operators.audit import ABORTED, PASSED_DESC, SUCCESS, audit_row
+from loadwright.operators.audit import ABORTED, DUPLICATES_DESC, PASSED_DESC, SUCCESS, audit_row
 from loadwright.operators.batch import null_safe_match, select_tracked
 from loadwright.operators.keys import max_key
+from loadwright.session import checkpoint_root, new_work_dir
 from loadwright.sources.tables import HadoopFiles, ParquetTable
 
 
 class LoadAborted(RuntimeError):
-    """A check failed; the target is unchanged and an ABORTED audit row was written."""
+    """A check failed; the target is unchanged and an ABORTED audit row was written.
 
-    def __init__(self, check: str, detail: str = ""):
+    ``report`` holds the failing keys, if the check names them.
+    """
+
+    def __init__(self, check: str, detail: str = "", report: DataFrame | None = None):
         super().__init__(f"{check}: {detail}" if detail else check)
-        self.check = check
+        self.check, self.report = check, report
 
 
 @dataclass
@@ -50,6 +55,7 @@ class LoadOutcome:
     counts: dict[str, int]
     version: int | None = None
     checks: list[tuple[str, str, int]] = field(default_factory=list)
+    report: DataFrame | None = None
 
 
 class AuditLog:
@@ -78,7 +84,7 @@ class AuditLog:
         self.record(ABORTED, {}, reason, "F")
 
 
-def _audited(load: Callable[..., LoadOutcome]) -> Callable[..., LoadOutcome]:
+def audited(load: Callable[..., LoadOutcome]) -> Callable[..., LoadOutcome]:
     """`load`, which also leaves an ABORTED audit row when it fails outside its checks."""
     parameters = inspect.signature(load)
 
@@ -97,16 +103,28 @@ def _audited(load: Callable[..., LoadOutcome]) -> Callable[..., LoadOutcome]:
     return run
 
 
-def _abort(audit: AuditLog | None, check: str, detail: str = "",
-           staged: tuple[ParquetTable, str | list[str]] | None = None) -> None:
+def abort(audit: AuditLog | None, check: str, detail: str = "",
+          staged: tuple[ParquetTable, str | list[str]] | None = None, description: str | None = None,
+          report: DataFrame | None = None) -> None:
     if staged is not None:
         # staged folders were written by this load and are not part of any version
         table, paths = staged
         for path in [paths] if isinstance(paths, str) else paths:
             HadoopFiles(table.spark, path).delete(path, True)
     if audit is not None:
-        audit.aborted(check if not detail else f"{check}: {detail}")
-    raise LoadAborted(check, detail)
+        audit.aborted(description or (f"{check}: {detail}" if detail else check))
+    raise LoadAborted(check, detail, report)
+
+
+def _require_unique(found: DataFrame, check: str, audit: AuditLog | None,
+                    staged: tuple[ParquetTable, str | list[str]]) -> DataFrame:
+    """The empty report of repeated keys, or an aborted load that carries them."""
+    checkpoint_root(found.sparkSession)
+    report = found.checkpoint()  # the staged rows that it counts go when the load aborts
+    repeated = report.count()
+    if repeated:
+        abort(audit, check, f"{repeated} repeated keys", staged, DUPLICATES_DESC, report)
+    return report
 
 
 def _stage_counted(table: ParquetTable, tagged: DataFrame, metrics) -> tuple[str, dict[str, int]]:
@@ -121,18 +139,19 @@ def _require_columns(names: Sequence[str], available: Sequence[str], what: str,
     have = {c.lower() for c in available}
     missing = [n for n in names if n.lower() not in have]
     if missing:
-        _abort(audit, "key_columns_exist", f"{what} lacks {missing}")
+        abort(audit, "key_columns_exist", f"{what} lacks {missing}")
 
 
 # ---- Type 2 -------------------------------------------------------------
 
-@_audited
+@audited
 def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx: RunContext,
               audit: AuditLog | None = None, strategy: str = "ALL",
               value_cols: Sequence[str] | None = None, full: bool = False, force: bool = False,
               quarantine: ParquetTable | None = None, duplicate_check: bool = False,
               controls: ControlColumns = ControlColumns(),
-              stream_date: tuple[str, int, str] | None = None) -> LoadOutcome:
+              stream_date: tuple[str, int, str] | None = None,
+              type6_columns: Sequence[str] | None = None) -> LoadOutcome:
     """Type 2 load (DELTA by default, FULL with ``full=True``).
 
     ``stream_date`` is the stream, micro-batch and date that the load
@@ -143,30 +162,46 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
     reused as they are (closed versions never change again). The largest
     surrogate key is recorded with each version, so numbering new
     versions needs no scan of the history.
+
+    Rejected keys are written to ``quarantine`` before the new version becomes visible, so a
+    failed quarantine leaves the target as it was. ``type6_columns`` makes the table one of Type 6;
+    it stays one, and every later load refreshes the derived columns of the keys it touches.
     """
+    type6 = list(type6_columns or target.version().meta.get("type6", []))
+    controls = replace(controls, derived=tuple(scd6.derived_columns(type6)))
     split = target.split()
-    split_ok = split is not None and split[0] == controls.active
+    # closed versions carry derived columns, so a Type 6 load reads and rewrites them, too
+    split_ok = split is not None and split[0] == controls.active and not type6
     full_table = target.read()
+    fresh = any(c not in full_table.columns for c in controls.derived)
+    full_table = scd6.with_derived_columns(full_table, type6)
     current = target.read_values(["Y"]) if split_ok else full_table
     tracked = select_tracked(current.columns, keys, strategy, value_cols, controls)
     _require_columns(keys, current.columns, "target", audit)
     _require_columns(keys, batch.columns, "batch", audit)
     drift = checks.drift_findings(batch.schema, current.schema, "model_in_target")
     if drift:
-        _abort(audit, "schema_drift", f"model columns missing from target: {drift}")
+        abort(audit, "schema_drift", f"model columns missing from target: {drift}")
     if full and not force and batch.isEmpty():
-        _abort(audit, "source_not_empty", "empty batch for a full load")
+        abort(audit, "source_not_empty", "empty batch for a full load")
 
     known_max = target.version().meta.get("max_key")
     start_after = int(known_max) if known_max is not None else max_key(full_table, controls.surrogate_key)
     plan = scd2.scd2_next_state(current, batch, keys, tracked, ctx.as_of, full, controls,
                                 start_after=start_after)
     try:
+        # a Type 6 load reads its next state twice: for the keys it touches, and for their versions
+        next_state = plan.next_state.checkpoint() if type6 else plan.next_state
+        if fresh:
+            next_state = scd6.with_current_and_previous(next_state.drop(*controls.derived), keys, type6, controls)
+        elif type6:
+            next_state = scd6.refresh_touched(next_state, keys, type6, controls)
         obs = Observation("load_counts")
-        written = target.stage_split(plan.next_state, controls.active, observe=(obs, scd2.action_metrics()))
+        written = target.stage_split(next_state.select(*full_table.columns, scd2.ACTION), controls.active,
+                                     observe=(obs, scd2.action_metrics()))
         counts = {k: int(v or 0) for k, v in obs.get.items()}
         new_paths = [p for ps in written.values() for p in ps]
-        staged = target.read_staged(written.get("Y", []))
+        staged = target.read_staged(written.get("Y", []), full_table.schema)
         active = staged
         accepted = plan.batch.accepted
         hash_cols = list(keys) + tracked
@@ -181,12 +216,14 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
         else:
             r = checks.reconcile_contained(accepted, active, hash_cols).first()
             found.append(("post", "reconcile_contained", int(r["missing"])))
-        if duplicate_check:
-            dups = checks.duplicate_active_keys(staged, keys, controls)
-            found.append(("post", "duplicate_active_keys", dups.count()))
         for phase, name, v in found:
             if v:
-                _abort(audit, name, f"{v} violations", (target, new_paths))
+                abort(audit, name, f"{v} violations", (target, new_paths))
+        report = None
+        if duplicate_check:
+            report = _require_unique(checks.duplicate_active_keys(staged, keys, controls), "duplicate_active_keys",
+                                     audit, (target, new_paths))
+            found.append(("post", "duplicate_active_keys", 0))
         folders = {val: list(ps) for val, ps in written.items()}
         if split_ok:
             for val, ps in split[1].items():
@@ -199,18 +236,22 @@ def scd2_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], ctx:
             stream, batch_id, day = stream_date
             meta["stream_dates"] = {**target.version().meta.get("stream_dates", {}),
                                     stream: {"batch": batch_id, "date": day}}
-        version = target.publish_split(controls.active, folders, meta)
+        if type6:
+            meta["type6"] = type6
+        meta["loaded"] = [*target.version().meta.get("loaded", []), ctx.odate.isoformat()]
         if quarantine is not None:
-            _quarantine(quarantine, batch, plan.batch.rejected, keys, ctx)
+            quarantine_keys(quarantine, batch, plan.batch.rejected, keys, ctx)
+        version = target.publish_split(controls.active, folders, meta, full_table.schema)
     finally:
         plan.release()
     if audit is not None:
         audit.success(counts)
-    return LoadOutcome(SUCCESS, counts, version.number, found)
+    return LoadOutcome(SUCCESS, counts, version.number, found, report)
 
 
-def _quarantine(table: ParquetTable, batch: DataFrame, rejected_keys: DataFrame, keys: Sequence[str],
-                ctx: RunContext) -> None:
+def quarantine_keys(table: ParquetTable, batch: DataFrame, rejected_keys: DataFrame, keys: Sequence[str],
+                    ctx: RunContext) -> None:
+    """Append the batch's distinct rows of the rejected keys, with the run's date and id."""
     if rejected_keys.isEmpty():
         return
     # key columns renamed: the rejected keys are derived from the same batch
@@ -227,13 +268,17 @@ def _quarantine(table: ParquetTable, batch: DataFrame, rejected_keys: DataFrame,
 
 # ---- Type 3 -------------------------------------------------------------
 
-@_audited
+@audited
 def scd3_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str],
               history: Mapping[str, Sequence[str]], depth: int, hash_columns: Sequence[str],
               ctx: RunContext, audit: AuditLog | None = None, add_missing_history: bool = False,
               quarantine: ParquetTable | None = None, surrogate_key: str = "account_sk",
-              effective_date: str = "update_date", hash_key: str = "hash_key") -> LoadOutcome:
-    """Type 3 load: shift changed columns into history, add new keys."""
+              effective_date: str = "update_date", hash_key: str = "hash_key",
+              duplicate_check: bool = False) -> LoadOutcome:
+    """Type 3 load: shift changed columns into history, add new keys.
+
+    Rejected keys are written to ``quarantine`` before the new version becomes visible.
+    """
     scd3.validate_history(history, depth)
     current = target.read()
     if add_missing_history:
@@ -243,7 +288,7 @@ def scd3_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str],
     _require_columns(needed, current.columns, "target", audit)
     drift = checks.drift_findings(batch.schema, current.schema, "model_in_target")
     if drift:
-        _abort(audit, "schema_drift", f"model columns missing from target: {drift}")
+        abort(audit, "schema_drift", f"model columns missing from target: {drift}")
     plan = scd3.scd3_next_state(current, batch, keys, history, ctx.odate, hash_columns,
                                 surrogate_key, effective_date, hash_key)
     path, counts = _stage_counted(target, plan.next_state, scd3.scd3_metrics())
@@ -252,50 +297,31 @@ def scd3_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str],
     missing = int(checks.reconcile_contained(plan.batch.accepted.select(*cols), staged.select(*cols), cols)
                   .first()["missing"])
     if missing:
-        _abort(audit, "reconcile_contained", f"{missing} batch rows not in target", (target, path))
+        abort(audit, "reconcile_contained", f"{missing} batch rows not in target", (target, path))
+    report = None
+    if duplicate_check:
+        report = _require_unique(checks.duplicate_keys(staged, keys), "duplicate_keys", audit, (target, path))
+    if quarantine is not None:
+        quarantine_keys(quarantine, batch, plan.batch.rejected, keys, ctx)
     version = target.publish([path], "overwrite", {"operation": "scd3", "invocation_id": ctx.invocation_id,
                                                    "odate": ctx.odate.isoformat(), "counts": counts},
                              schema=current.schema)
-    if quarantine is not None:
-        _quarantine(quarantine, batch, plan.batch.rejected, keys, ctx)
     if audit is not None:
         audit.success(counts)
-    return LoadOutcome(SUCCESS, counts, version.number, [("post", "reconcile_contained", 0)])
+    return LoadOutcome(SUCCESS, counts, version.number, [("post", "reconcile_contained", 0)], report)
 
 
 # ---- Type 6 -------------------------------------------------------------
 
-@_audited
 def scd6_load(target: ParquetTable, batch: DataFrame, keys: Sequence[str], type6_columns: Sequence[str],
-              ctx: RunContext, audit: AuditLog | None = None, strategy: str = "ALL",
-              value_cols: Sequence[str] | None = None,
-              controls: ControlColumns = ControlColumns()) -> LoadOutcome:
-    """Type 2 delta load, then current and previous values of ``type6_columns`` on every version."""
-    current = target.read()
-    derived = [f"{p}_{c}" for c in type6_columns for p in ("current", "previous")]
-    base = current.drop(*[c for c in derived if c in current.columns])
-    tracked = select_tracked(base.columns, keys, strategy, value_cols, controls)
-    drift = checks.drift_findings(batch.schema, base.schema, "model_in_target")
-    if drift:
-        _abort(audit, "schema_drift", f"model columns missing from target: {drift}")
-    plan = scd2.scd2_next_state(base, batch, keys, tracked, ctx.as_of, False, controls)
-    try:
-        versions = plan.next_state
-        wide = scd6.with_current_and_previous(versions, keys, type6_columns, controls)
-        path, counts = _stage_counted(target, wide, scd2.action_metrics())
-        schema = target.spark.createDataFrame([], wide.drop(scd2.ACTION).schema).schema
-        version = target.publish([path], "overwrite", {"operation": "scd6", "counts": counts,
-                                                       "invocation_id": ctx.invocation_id}, schema=schema)
-    finally:
-        plan.release()
-    if audit is not None:
-        audit.success(counts)
-    return LoadOutcome(SUCCESS, counts, version.number)
+              ctx: RunContext, audit: AuditLog | None = None, **options) -> LoadOutcome:
+    """Type 2 load (with its options), then current and previous values of ``type6_columns`` on every version."""
+    return scd2_load(target, batch, keys, ctx, audit, type6_columns=type6_columns, **options)
 
 
 # ---- Type 1 -------------------------------------------------------------
 
-@_audited
+@audited
 def scd1_load(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: AuditLog | None = None,
               full_refresh: bool = False, snapshot: bool = True, keys: Sequence[str] | None = None,
               date_col: str | None = None, allow_other_dates: bool = False) -> LoadOutcome:
@@ -303,7 +329,7 @@ def scd1_load(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: Au
     current = target.read()
     drift = checks.drift_findings(current.schema, model.schema, "target_in_model")
     if drift:
-        _abort(audit, "schema_drift", f"target columns missing from model: {drift}")
+        abort(audit, "schema_drift", f"target columns missing from model: {drift}")
     model = target.conform(model)
     before = current.count()
     if full_refresh:
@@ -315,7 +341,7 @@ def scd1_load(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: Au
         if not allow_other_dates:
             off = scd1.off_date_rows(model, date_col, ctx.odate)
             if not off.isEmpty():
-                _abort(audit, "off_date_rows", f"batch rows dated other than {ctx.odate}")
+                abort(audit, "off_date_rows", f"batch rows dated other than {ctx.odate}")
         split = target.split()
         if split is not None and split[0] == date_col:
             return _snapshot_by_folders(target, model, ctx, audit, date_col, split[1])
@@ -379,27 +405,25 @@ def _snapshot_by_folders(target: ParquetTable, model: DataFrame, ctx: RunContext
 
 # ---- staging and integration -------------------------------------------
 
-@_audited
+@audited
 def stage_to_stage(target: ParquetTable, model: DataFrame, ctx: RunContext, audit: AuditLog | None = None,
                    duplicate_keys: Sequence[str] | None = None) -> LoadOutcome:
     """Replace a staging table with the model projected to its columns, then reconcile."""
     if not target.exists():
-        _abort(audit, "target_exists", target.root)
+        abort(audit, "target_exists", target.root)
     current_schema = target.schema
     drift = checks.drift_findings(model.schema, current_schema, "target_in_model")
     if drift:
-        _abort(audit, "schema_drift", f"target columns missing from model: {drift}")
+        abort(audit, "schema_drift", f"target columns missing from model: {drift}")
     projected = target.conform(model)
     path, counts = _stage_counted(target, projected, [F.count(F.lit(1)).alias("inserted")])
     staged = target.read_staged(path)
     cols = current_schema.fieldNames()
     mism = int(checks.reconcile_contents(projected, staged, cols).first()["mismatches"])
     if mism:
-        _abort(audit, "reconcile_contents", f"{mism} mismatches", (target, path))
+        abort(audit, "reconcile_contents", f"{mism} mismatches", (target, path))
     if duplicate_keys:
-        d = checks.duplicate_keys(staged, duplicate_keys).count()
-        if d:
-            _abort(audit, "duplicate_keys", f"{d} repeated keys", (target, path))
+        _require_unique(checks.duplicate_keys(staged, duplicate_keys), "duplicate_keys", audit, (target, path))
     version = target.publish([path], "overwrite", {"operation": "stage_to_stage",
                                                    "invocation_id": ctx.invocation_id})
     counts = {"inserted": counts["inserted"], "updated": 0, "deleted": 0}
@@ -408,17 +432,17 @@ def stage_to_stage(target: ParquetTable, model: DataFrame, ctx: RunContext, audi
     return LoadOutcome(SUCCESS, counts, version.number)
 
 
-@_audited
+@audited
 def stage_to_integration(target: ParquetTable, model: DataFrame, ctx: RunContext,
                          audit: AuditLog | None = None, duplicate_keys: Sequence[str] | None = None,
                          hash_col: str = "hash_key", recorded_col: str = "etl_recorded_ts") -> LoadOutcome:
     """Replace the integration table with the model, stamped with row hash and load time."""
     if not target.exists():
-        _abort(audit, "target_exists", target.root)
+        abort(audit, "target_exists", target.root)
     business = [c for c in target.schema.fieldNames() if c not in (hash_col, recorded_col)]
     drift = [c for c in business if c not in model.columns]
     if drift:
-        _abort(audit, "schema_drift", f"target columns missing from model: {drift}")
+        abort(audit, "schema_drift", f"target columns missing from model: {drift}")
     stamped = stamp_rows(model.select(*business), ctx.as_of, hash_col, recorded_col)
     path, counts = _stage_counted(target, target.conform(stamped), [F.count(F.lit(1)).alias("inserted")])
     staged = target.read_staged(path)
@@ -426,11 +450,9 @@ def stage_to_integration(target: ParquetTable, model: DataFrame, ctx: RunContext
     expected = expected.select(row_hash(expected, business).alias(hash_col))
     mism = int(checks.reconcile_stored_hashes(expected, staged, hash_col).first()["mismatches"])
     if mism:
-        _abort(audit, "reconcile_stored_hashes", f"{mism} mismatches", (target, path))
+        abort(audit, "reconcile_stored_hashes", f"{mism} mismatches", (target, path))
     if duplicate_keys:
-        d = checks.duplicate_keys(staged, duplicate_keys).count()
-        if d:
-            _abort(audit, "duplicate_keys", f"{d} repeated keys", (target, path))
+        _require_unique(checks.duplicate_keys(staged, duplicate_keys), "duplicate_keys", audit, (target, path))
     version = target.publish([path], "overwrite", {"operation": "stage_to_integration",
                                                    "invocation_id": ctx.invocation_id})
     counts = {"inserted": counts["inserted"], "updated": 0, "deleted": 0}
@@ -441,7 +463,7 @@ def stage_to_integration(target: ParquetTable, model: DataFrame, ctx: RunContext
 
 # ---- shared models ----------------------------------------------------------
 
-def stage_query(df: DataFrame, purpose: str = "model") -> DataFrame:
+def stage_query(df: DataFrame, purpose: str = "model", path: str | None = None) -> DataFrame:
     """Evaluate a model once and return it read back from Parquet.
 
     A load reads its model several times (guard, transform, checks). An
@@ -449,13 +471,25 @@ def stage_query(df: DataFrame, purpose: str = "model") -> DataFrame:
     checkpoint directory, which also cuts its lineage; later steps share
     the written rows.
     """
-    from loadwright.session import new_work_dir
-
-    path = new_work_dir(df.sparkSession, f"stage-{purpose}")
+    path = path or new_work_dir(df.sparkSession, f"stage-{purpose}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def stored_model(df: DataFrame, purpose: str = "model") -> Iterator[DataFrame]:
+    """:func:`stage_query` for one ``with`` block: the stored rows are removed afterwards.
+
+    The load, its checks and its counts inside the block all read the same rows, so a source that
+    changes meanwhile can't make them disagree. The rows go after a failure, too.
+    """
+    path = new_work_dir(df.sparkSession, f"stage-{purpose}")
+    try:
+        yield stage_query(df, purpose, path)
+    finally:
+        HadoopFiles(df.sparkSession, path).delete(path, True)
+
+
 # ---- plain appends and purges ------------------------------------------
 
 def append_rows(target: ParquetTable, batch: DataFrame, columns: Sequence[str]) -> int:

@@ -33,8 +33,11 @@ def _day_batch(extract: DataFrame, day: dt.date, columns: Sequence[str]) -> Data
 
 def replay_scd2(target: ParquetTable, extract: DataFrame, days: Sequence[dt.date], keys: Sequence[str],
                 audit_table: ParquetTable, model_name: str, columns: Sequence[str] | None = None,
-                quarantine: ParquetTable | None = None, summarize: bool = False):
-    """Apply each day's extract as a DELTA load; optionally return per-day change summaries."""
+                quarantine: ParquetTable | None = None, summarize: bool = False, **options):
+    """Apply each day's extract as a Type 2 load (DELTA unless ``options`` say otherwise).
+
+    Optionally returns per-day change summaries.
+    """
     controls = set(ControlColumns().scd2())
     columns = list(columns) if columns is not None else [
         c for c in target.schema.fieldNames() if c not in controls]
@@ -47,17 +50,18 @@ def replay_scd2(target: ParquetTable, extract: DataFrame, days: Sequence[dt.date
             tracked = select_tracked(target.schema.fieldNames(), keys, "ALL")
             summaries.append((day, scd2.change_summary(target.read(before), prepare_batch(batch, keys),
                                                        keys, tracked)))
-        scd2_load(target, batch, keys, ctx, AuditLog(audit_table, model_name, ctx), quarantine=quarantine)
+        scd2_load(target, batch, keys, ctx, AuditLog(audit_table, model_name, ctx), quarantine=quarantine, **options)
     return summaries if summarize else None
 
 
 def replay_scd3(target: ParquetTable, extract: DataFrame, days: Sequence[dt.date], keys: Sequence[str],
                 history: Mapping[str, Sequence[str]], depth: int, columns: Sequence[str],
-                hash_columns: Sequence[str], audit_table: ParquetTable, model_name: str) -> None:
+                hash_columns: Sequence[str], audit_table: ParquetTable, model_name: str,
+                quarantine: ParquetTable | None = None) -> None:
     for day in days:
         ctx = day_context(day, model_name)
         scd3_load(target, _day_batch(extract, day, columns), keys, history, depth, hash_columns, ctx,
-                  AuditLog(audit_table, model_name, ctx))
+                  AuditLog(audit_table, model_name, ctx), quarantine=quarantine)
 
 
 def replay_snapshots(target: ParquetTable, landing: DataFrame, date_col: str, first: dt.date,

@@ -24,7 +24,8 @@ def scd2_validation_report(spark: SparkSession, target: DataFrame | None, batch:
     """Pre-checks on ``target`` and ``batch``; post-checks on ``loaded`` (the table after the load).
 
     A missing source or target (``None``) is reported by its existence
-    check, and the checks that need it count as one violation each.
+    check, and the checks that need it count as one violation each. So do checks that need a
+    missing key column, and post-checks of a load that failed (``loaded`` is ``None``).
     """
     source_missing, target_missing = int(batch is None), int(target is None)
     parts = [checks.one_check(spark, "pre", "source_exists", source_missing),
@@ -41,9 +42,10 @@ def scd2_validation_report(spark: SparkSession, target: DataFrame | None, batch:
     parts.append(checks.one_check(spark, "pre", "schema_drift",
                                   len(checks.drift_findings(batch.schema, target.schema, "model_in_target"))))
     parts.append(checks.one_check(spark, "pre", "source_not_empty", 1 if batch.isEmpty() else 0))
-    prepared = prepare_batch(batch, keys)
-    parts.append(checks.one_check(spark, "pre", "batch_duplicate_keys", prepared.rejected))
-    if loaded is None:
+    keyed = all(k in batch.columns and k in target.columns for k in keys)
+    prepared = prepare_batch(batch, keys) if keyed else None
+    parts.append(checks.one_check(spark, "pre", "batch_duplicate_keys", prepared.rejected if prepared else 1))
+    if loaded is None or prepared is None:
         parts.append(checks.one_check(spark, "post", "reconcile_contained", 1))
         parts.append(checks.one_check(spark, "post", "duplicate_active_keys", 1))
         return checks.report(spark, parts)

@@ -82,6 +82,14 @@ class HadoopFiles:
         finally:
             stream.close()
 
+    def md5(self, path: str) -> str:
+        """MD5 of a file's content, which is streamed, not held."""
+        stream = self._fs.open(self._Path(path))
+        try:
+            return self._jvm.org.apache.commons.codec.digest.DigestUtils.md5Hex(stream)
+        finally:
+            stream.close()
+
     def delete(self, path: str, recursive: bool = False) -> bool:
         return bool(self._fs.delete(self._Path(path), recursive))
 
@@ -274,8 +282,8 @@ class ParquetTable:
         else:
             raise ValueError(f"unknown publish mode {mode!r}")
         meta = dict(meta or {})
-        # progress is carried forward so that any later version still records it
-        for name in ("streams", "stream_dates", "acknowledged"):
+        # progress, derived columns and load dates are carried forward so that any later version still records them
+        for name in ("streams", "stream_dates", "acknowledged", "type6", "loaded"):
             if name in current.meta and name not in meta:
                 meta[name] = current.meta[name]
         v = Version(current.number + 1, schema or current.schema, new_paths, meta)

@@ -61,3 +61,16 @@ def variant_columns(df: DataFrame, source: str, fields: Mapping[str, tuple[str,
     parsed = df.select(*keep, v.alias("_v"))
     return parsed.select(*keep, *[typed_path(F.col("_v"), path, kind).alias(name)
                                   for name, (path, kind) in fields.items()])
+
+
+def text_elements(df: DataFrame, source: str, key: str, keep: list[str], name: str) -> DataFrame:
+    """One row per element of the array at ``key`` of the JSON object in ``source``, in order.
+
+    Each row has ``keep``, the element's ``position`` from 0, and its text as ``name``, NULL for an element that isn't a JSON string.
+    A row without elements (no object, no array, or an empty one) gives one row with a NULL position.
+    """
+    value = F.try_variant_get(strict_json(F.col(source)), f"$['{key}']", "variant")
+    items = F.when(F.schema_of_variant(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+    rows = df.select(*keep, F.posexplode_outer(items).alias("position", "_item"))
+    is_text = F.schema_of_variant("_item") == "STRING"
+    return rows.select(*keep, "position", F.when(is_text, F.try_variant_get("_item", "$", "string")).alias(name))

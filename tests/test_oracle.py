@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from loadwright.jobs import audit_reports, dimension, operations, quality, stage_files, transactions, type3
+from loadwright.jobs import account_history, audit_reports, current_transactions, dimension, operations, quality, stage_files, transactions, type3
 from tests.helpers import bag, rows_of
 
 CASES = {
@@ -63,6 +63,12 @@ CASES = {
     "latest_load_status": (audit_reports.latest_load_status, audit_reports.LATEST_LOAD_STATUS_SQL),
     "new_files": (stage_files.new_files, stage_files.NEW_FILES_SQL),
     "ledger_reconcile": (stage_files.ledger_reconcile, stage_files.LEDGER_RECONCILE_SQL),
+    "scd2_initial_build": (account_history.initial_build, account_history.INITIAL_BUILD_SQL),
+    "scd2_full_duplicate_check": (account_history.duplicate_check_report, account_history.DUPLICATE_CHECK_SQL),
+    "txn_latest_load": (current_transactions.latest_transactions, current_transactions.LATEST_TRANSACTIONS_SQL),
+    "load_preview": (current_transactions.load_preview, current_transactions.LOAD_PREVIEW_SQL),
+    "stage_query": (current_transactions.account_activity, current_transactions.ACCOUNT_ACTIVITY_SQL),
+    "variant_array_load": (current_transactions.transaction_tags, current_transactions.TRANSACTION_TAGS_SQL),
     "quarantine_report": (operations.quarantine_report, operations.QUARANTINE_REPORT_SQL),
     "audit_gap_report": (operations.audit_gap_report, operations.AUDIT_GAP_REPORT_SQL),
     "late_arrival_report": (operations.late_arrival_report, operations.LATE_ARRIVAL_REPORT_SQL),
