@@ -5,10 +5,14 @@ import os
 import pytest
 
 from loadwright.context import RunContext
+from loadwright.operators.audit import AUDIT_SCHEMA
 from loadwright.plans import file_loads
+from loadwright.plans.file_loads import load_stage
+from loadwright.plans.loads import AuditLog
 from loadwright.sources import files as stage
 from loadwright.sources.tables import ParquetTable
 from loadwright.streaming.files import ingest_stream, stage_stream
+from tests.helpers import bag, rows_of
 
 SCHEMA = "id bigint, name string, amount decimal(18,2)"
 # made-up rows for the test: quotes, commas, a line break, spaces and non-Latin letters
@@ -146,3 +150,51 @@ def test_other_formats_load_with_the_declared_schema(spark, work, fmt):
     assert got == [(1, "a", "1.50"), (2, None, "2.25")]
     assert res.inserted == 2
     assert all(r["src_file"].startswith("batch1/") for r in staging.read().collect())
+
+
+def test_several_header_lines_are_skipped_in_every_file(spark, work):
+    base = os.path.join(work.removeprefix("file:"), "stage")
+    os.makedirs(f"{base}/a b")
+    # made-up rows whose quoted values hold line breaks, commas and quotes
+    body = '1,"two\nlines, ""quoted"""\n2,""\n3,\n"4"," x "\nnot a number,é\n'
+    for name, text in (("a b/one+1.csv", "accounts \"\n5\nid,name\n" + body), ("two.csv", "accounts\n\nid,name\n" + body), ("none.csv", "accounts\n0\nid,name\n"),
+                       ("short.csv", "accounts\n")):
+        with open(f"{base}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    got = stage.read_stage_files(spark, base, ["a b/one+1.csv", "two.csv", "none.csv", "short.csv"], "id int, name string", skip_header=3)
+    rows = [(1, 'two\nlines, "quoted"'), (2, ""), (3, None), (4, " x "), (None, "é")]
+    assert rows_of(got) == bag([(f, *r) for f in ("a b/one+1.csv", "two.csv") for r in rows])
+
+
+def test_purge_comes_last_and_not_after_a_failure(spark, work):
+    base = os.path.join(work.removeprefix("file:"), "stage")
+    os.makedirs(base)
+    with open(f"{base}/one.csv", "w") as fh:
+        fh.write("id\n1\n")
+    log = ParquetTable.create(spark, f"{work}/audit", spark.createDataFrame([], AUDIT_SCHEMA).schema)
+    ctx, purged = RunContext.for_date("2024-01-15", "run-1"), []
+
+    def load(schema):
+        staging = ParquetTable.create(spark, f"{work}/staging-{schema[:1]}", spark.createDataFrame([], schema).schema)
+        load_stage(spark, base, "id int", staging, ctx, AuditLog(log, "files", ctx), purge=purged.extend)
+
+    with pytest.raises(ValueError):
+        load("other int, src_file string")  # the table lacks the file's column
+    assert purged == []
+    load("id int, src_file string")
+    assert purged == ["one.csv"] and os.path.exists(f"{base}/one.csv")
+    os.remove(f"{base}/one.csv")
+    with pytest.raises(stage.EmptyStageError):
+        load("x int, src_file string")
+    assert [r["model_status"] for r in log.read().orderBy("audit_sk").collect()] == ["ABORTED", "SUCCESS", "ABORTED"]
+
+
+def test_hidden_files_have_the_checksum_of_their_content(spark, work):
+    base = os.path.join(work.removeprefix("file:"), "stage")
+    os.makedirs(f"{base}/_logs")
+    for name in ("_SUCCESS", ".hidden", "_logs/a.txt", "data.csv"):
+        with open(f"{base}/{name}", "w") as fh:
+            fh.write(name)
+    got = {r["file_path"]: r["md5"] for r in stage.stage_manifest(spark, base).collect()}
+    assert {k: v for k, v in got.items() if not k.endswith(".crc")} == {
+        n: hashlib.md5(n.encode()).hexdigest() for n in ("_SUCCESS", ".hidden", "_logs/a.txt", "data.csv")}
