@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BATCH_BYTES = 2 * 1024 * 1024  # of text worked on at a time, which bounds the memory of a Python task
 
 
+@contextlib.contextmanager
+def small_batches(spark: SparkSession, limit: int = 4 * BATCH_BYTES) -> Iterator[None]:
+    """Within the block, actions hand Python tasks at most about `limit` bytes at a time, where Spark's default is 64 MB."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose `column` holds about `limit` bytes, or one row if longer."""
     for batch in batches:

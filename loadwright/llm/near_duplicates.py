@@ -9,23 +9,25 @@ diagonal decides. Links join into classes.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.llm.arrow_text import bounded, mixed, split_words, window_hashes, word_hashes
+from loadwright.llm.arrow_text import bounded, mixed, small_batches, split_words, window_hashes, word_hashes
 from loadwright.llm.components import connected_components
 from loadwright.llm.sizes import broadcast_if_small
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, PER_BAND = 10, 2
-FIRST_CENTRES = 8
+FIRST_CENTRES, MORE_CENTRES = 32, 16
+SIZE_STEP = 1.02
 _TEXT = ["text_a", "text_b"]
 
 
@@ -128,7 +130,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
                          for i, c in enumerate(centres.indices.to_pylist())]
                 yield batch.select(["doc", "centre"]).filter(pa.array(close, pa.bool_()))
 
-    return both.select("doc", "centre", "text", "centre_text").mapInArrow(compare, "doc long, centre long").distinct()
+    with small_batches(docs.sparkSession):
+        return both.select("doc", "centre", "text", "centre_text").mapInArrow(compare, "doc long, centre long").distinct().checkpoint()
 
 
 def _in_buckets(texts: DataFrame) -> DataFrame:
@@ -144,47 +147,100 @@ def _several_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members of buckets that hold several classes, with their `label` and `main`, that of the largest class there."""
     labels = connected_components(links.select(F.col("doc").alias("a"), F.col("centre").alias("b")))
     members = members.join(labels, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", "text_a", "key", "rarity", F.coalesce("component", "doc_id").alias("label")).checkpoint()
+        *members.columns, F.coalesce("component", "doc_id").alias("label")).checkpoint()
     main = (members.groupBy("key", "label").agg(F.count("*").alias("n"))
             .groupBy("key").agg(F.max(F.struct("n", "label")).alias("largest"), F.count("*").alias("n_classes"))
             .filter("n_classes > 1").select("key", F.col("largest.label").alias("main")))
     return members.join(main, "key").checkpoint()
 
 
+def _rare_shingle_buckets(docs: DataFrame, some: DataFrame, similarity: float) -> DataFrame:
+    """The texts in some: doc_id, text_a, rarity, in a bucket for each of their rarest shingles.
+
+    Similar texts share most of their shingles. So whatever the order of shingles, two texts can only be similar if they
+    share one of the first few of each, about a fifth. With the rarest first, texts that have
+    only a common passage in common don't meet, and a text with many shingles of its own is in no bucket at all.
+    `size` counts a text's shingles, and `before` those rarer than the bucket's.
+    """
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            found, at = shingles(batch.column("text"))
+            lists = pa.ListArray.from_arrays(at.astype(np.int32), pa.array(found.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.lit(1), "text").alias("hash"), "text")
+    held = texts.join(broadcast_if_small(some, 48), (F.col("id") == F.col("doc_id")) & (F.col("hash") == F.col("text_a")))
+    with small_batches(docs.sparkSession):
+        listed = held.select("doc_id", "text").mapInArrow(list_shingles, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).checkpoint()
+    rows = listed.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    common = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    of_doc = Window.partitionBy("doc_id")
+    ranked = rows.join(common, "key").withColumns({
+        "shared": F.count("*").over(of_doc), "place": F.row_number().over(of_doc.orderBy("n", "key"))})
+    # shingles that no other text holds come first, and fill no bucket
+    before = F.col("size") - F.col("shared") + F.col("place") - 1
+    first = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
+    return (ranked.withColumn("before", before).filter(F.col("before") < first)
+            .select("doc_id", "size", "before", "key").join(some, "doc_id").checkpoint())
+
+
 def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (doc, centre) among distinct texts: doc_id, text_a, bands.
 
-    Any two texts that share a band are compared, unless other links join them already. First, each text
-    of a bucket is compared with one centre, the text whose bands are the most common. Edits change
+    Any two texts that share a band are compared, unless other links join them already or their shingles
+    rule it out. First, each text of a bucket is compared with one centre, the text whose bands are the most common. Edits change
     bands, so among edited copies that is the original, or what comes closest to it, and most buckets are
-    one class then. In the others, texts outside the largest class are compared with all texts of
-    other classes: a few at first, as their links may spare the rest, and four times as many in each pass.
+    one class then. The texts of all others are dealt anew by their rarest shingles. There, texts outside the largest class of
+    a bucket are compared with all texts of other classes: a few at first, as their links may spare the rest, and many
+    more in each pass.
     """
     member = F.struct("rarity", "doc_id", "text_a")
     left = _in_buckets(texts).checkpoint()
     centres = left.groupBy("key").agg(F.min(member).alias("centre"))
-    pairs = left.join(centres, "key").select(member.alias("text"), "centre").filter("text.doc_id != centre.doc_id")
-    compared = links = None
+    pairs = _pairs(left.join(centres, "key").select(member.alias("text"), "centre").filter("text.doc_id != centre.doc_id")).checkpoint()
+    links = _verified(pairs, docs, similarity)
+    compared = pairs.select("doc", "centre")
+    left = _several_classes(left, links)
+    if left.isEmpty():
+        return links
+    left = _rare_shingle_buckets(docs, left.select("doc_id", "text_a", "rarity").distinct(), similarity)
+    member = F.struct("rarity", "doc_id", "text_a", "size", "before")
     n_centres = FIRST_CENTRES
     while True:
-        pairs = pairs.select(F.col("text.doc_id").alias("doc"), F.col("text.text_a").alias("doc_hash"),
-                             F.col("centre.doc_id").alias("centre"), F.col("centre.text_a").alias("centre_hash")).distinct()
-        pairs = (pairs if compared is None else pairs.join(compared, ["doc", "centre"], "left_anti")).checkpoint()
-        new = _verified(pairs, docs, similarity).checkpoint()
-        compared = pairs.select("doc", "centre") if compared is None else compared.unionByName(pairs.select("doc", "centre"))
-        links = new if links is None else links.unionByName(new)
         left = _several_classes(left, links)
         if left.isEmpty():
             return links
         order = Window.partitionBy("key").orderBy("rarity", "doc_id", "text_a")
         others = left.filter("label != main").withColumn("place", F.row_number().over(order)).checkpoint()
         centres = others.filter(F.col("place") <= n_centres).select("key", member.alias("centre"), F.col("label").alias("centre_label"))
-        met = left.join(centres, "key").filter("label != centre_label").select(member.alias("text"), "centre")
+        # if this bucket's shingle is the rarest that two texts have in common, they have none of the rarer ones in
+        # common; and if it isn't, they meet in the bucket of the one that is
+        most = F.least(F.col("size") - F.col("before"), F.col("centre.size") - F.col("centre.before"))
+        possible = most >= similarity * (F.col("size") + F.col("centre.size") - most) - 1e-9
+        # so only texts of certain sizes can match a centre
+        n = F.col("centre.size")
+        largest = (1 + 1 / similarity) * (n - F.col("centre.before")) - n + 1e-6
+        reach = F.when(largest >= similarity * n, F.sequence(_size_class(similarity * n - 1e-6), _size_class(largest)))
+        centres = centres.withColumn("size_class", F.explode(reach))
+        met = left.join(centres, (left["key"] == centres["key"]) & (_size_class(F.col("size")) == F.col("size_class"))
+                        & (F.col("label") != F.col("centre_label")) & possible)
         # the same way round in all buckets, so that no pair is compared twice
-        pairs = met.select(F.greatest("text", "centre").alias("text"), F.least("text", "centre").alias("centre"))
+        met = met.select(member.alias("text"), "centre").select(F.greatest("text", "centre").alias("text"), F.least("text", "centre").alias("centre"))
+        pairs = _pairs(met).join(compared, ["doc", "centre"], "left_anti").checkpoint()
+        links = links.unionByName(_verified(pairs, docs, similarity))
+        compared = compared.unionByName(pairs.select("doc", "centre"))
         left = left.filter("label = main").drop("label", "main").unionByName(
             others.filter(F.col("place") > n_centres).drop("label", "main", "place"))
-        n_centres *= 4
+        n_centres *= MORE_CENTRES
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(F.greatest(size, F.lit(0.5))) / math.log(SIZE_STEP)).cast("int")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.col("text.doc_id").alias("doc"), F.col("text.text_a").alias("doc_hash"),
+                      F.col("centre.doc_id").alias("centre"), F.col("centre.text_a").alias("centre_hash")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -193,7 +249,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     Other columns are ignored. Equal texts are in one class. A NULL text, and one without words, is a
     class of its own; a row without a doc_id has no class. Rows that share a doc_id link their classes.
     """
-    known = _sketched(docs).checkpoint()
+    with small_batches(docs.sparkSession):
+        known = _sketched(docs).checkpoint()
     texts = known.groupBy(*_TEXT).agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("bands").alias("bands")).checkpoint()
     links = similar_links(docs, texts.select("doc_id", "text_a", "bands"), similarity)
     classes = connected_components(links.select(F.col("doc").alias("a"), F.col("centre").alias("b")))

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadwright.llm import decontamination, line_dedup, near_duplicates, passages, toxicity
@@ -237,3 +238,26 @@ def test_toxicity_holds_on_texts_not_learnt_from(spark, make_docs):
 def test_toxicity_without_labels(spark, make_docs):
     model = toxicity.train(make_docs([(1, "a")]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r["predicted"] for r in toxicity.score_documents(make_docs([(1, "a")]), model).collect()] == [0]
+
+
+def test_classes_equal_those_of_all_pairs_where_many_texts_share_a_passage(spark, make_docs):
+    rng, passage = random.Random(12), words(70, 60)
+    texts = [words(100 + i, rng.randint(5, 90), 5000) + passage for i in range(120)]  # alike to different degrees
+    original = words(71, 120, 5000)
+    for i in range(150):  # edited copies, many of which miss the same words
+        copy = original.copy()
+        for place in rng.sample(range(0, 120, 6), rng.randint(0, 6)):
+            copy[place] = "" if rng.random() < 0.5 else f"new{i}"
+        texts.append([w for w in copy if w][rng.choice([0, 0, 12]):])
+    docs = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found, at = near_duplicates.shingles(pa.array([t for _, t in docs]))
+    parts = [found[at[i]:at[i + 1]] for i in range(len(docs))]
+    label = list(range(len(docs)))
+    linked = [(i, j) for i, j in itertools.combinations(label, 2) if near_duplicates.aligned_share(parts[i], parts[j]) >= 0.8]
+    for _ in range(len(docs)):
+        for i, j in linked:
+            label[i] = label[j] = min(label[i], label[j])
+    got = dict(rows(near_duplicates.near_duplicate_classes(make_docs(docs))))
+    assert all(label[i] == label[j] for i, j in got.items())  # nothing is joined that isn't alike
+    apart = [(i, j) for i, j in linked if got[i] != got[j]]
+    assert len(apart) <= 0.01 * len(linked)  # bands miss few links, and other links make up for most of them
