@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,23 +12,55 @@ from loadwright.jobs import sql_text as sql
 from loadwright.jobs.dimension import SCD2_FULL_LOAD_SQL, TYPE6_COLUMNS, rejects_table
 from loadwright.jobs.warehouse import (ACCOUNT_COLUMNS, ACCOUNT_KEYS, RUN_DATE, Workspace, account_batch, extract_dates,
                                        read_table, run_context)
-from loadwright.plans.history import scd2_build_load, scd2_undo_load
+from loadwright.operators.scd2_repair import totals_by_day
+from loadwright.plans.history import scd2_build_load, scd2_late_load, scd2_repair_load, scd2_undo_load
 from loadwright.plans.loads import LoadAborted, scd2_load
 from loadwright.plans.replay import replay_scd2
+from loadwright.sources.tables import ParquetTable
 
 
-def initial_build(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension built from scratch out of all archived daily extracts."""
-    ws = Workspace(spark, sf_dir, "scd2_build")
-    extract = read_table(spark, sf_dir, "account_extract")
+LATE_DATE = dt.date(2024, 1, 13)
+
+
+def _built(ws: Workspace, extract: DataFrame) -> ParquetTable:
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in extract.select(*ACCOUNT_COLUMNS).schema)
-    target = ws.empty("dim_account", f"account_sk bigint, {columns}, hash_key string, active_ind string, "
-                                     "valid_from_ts timestamp_ntz, valid_to_ts timestamp_ntz")
+    target = ws.empty("built_account", f"account_sk bigint, {columns}, hash_key string, active_ind string, "
+                                       "valid_from_ts timestamp_ntz, valid_to_ts timestamp_ntz")
     ctx = run_context()
     scd2_build_load(target, extract, "extract_date", ACCOUNT_KEYS, ctx, ws.audit("dim_account", ctx), rejects_table(ws))
+    return target
+
+
+def initial_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The account dimension built from scratch out of all archived daily extracts."""
+    return _built(Workspace(spark, sf_dir, "scd2_build"), read_table(spark, sf_dir, "account_extract")).read()
+
+
+def late_extract_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The account dimension built without the extract of 2024-01-13, which then arrives late."""
+    extract = read_table(spark, sf_dir, "account_extract")
+    on_time, late = extract.filter(F.col("extract_date") != LATE_DATE), extract.filter(F.col("extract_date") == LATE_DATE)
+    target = _built(Workspace(spark, sf_dir, "scd2_on_time"), on_time)
+    ws, ctx = Workspace(spark, sf_dir, "scd2_late"), run_context(LATE_DATE)
+    scd2_late_load(target, on_time, late, "extract_date", ACCOUNT_KEYS, ctx, ws.audit("dim_account", ctx), rejects_table(ws))
+    return target.read()
+
+
+def repaired_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The account dimension without overlapping, empty or wrongly flagged versions."""
+    ws, ctx = Workspace(spark, sf_dir, "scd2_repair"), run_context()
+    target = ws.adopt("dim_account")
+    removed = ws.empty("removed_versions", target.read().withColumns({"odate": F.lit(ctx.odate), "invocation_id": F.lit("")}).schema)
+    scd2_repair_load(target, ACCOUNT_KEYS, ctx, ws.audit("dim_account", ctx), removed)
     return target.read()
 
 
+def segments_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accounts and credit limit of each segment on every day."""
+    found = totals_by_day(read_table(spark, sf_dir, "dim_account"), "account_no", "segment", "credit_limit", RUN_DATE)
+    return found.select("day", "segment", F.col("keys").alias("accounts"), F.col("credit_limit").cast("decimal(28,2)").alias("credit_limit"))
+
+
 def undo_latest_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The account dimension after all daily loads, the last of which has been taken back."""
     ws = Workspace(spark, sf_dir, "scd2_undo")
@@ -94,3 +128,22 @@ DUPLICATE_CHECK_SQL = f"""
 SELECT account_no, count(*) AS active_rows FROM ({SCD2_FULL_LOAD_SQL.strip()})
 WHERE active_ind = 'Y' GROUP BY account_no HAVING count(*) > 1
 """
+
+REPAIRED_HISTORY_SQL = f"""
+WITH a AS (SELECT *, lead(valid_from_ts) OVER (PARTITION BY account_no ORDER BY valid_from_ts, account_sk) AS following
+           FROM dim_account WHERE valid_to_ts IS NULL OR valid_to_ts > valid_from_ts),
+b AS (SELECT *, CASE WHEN valid_to_ts IS NULL OR following < valid_to_ts THEN following ELSE valid_to_ts END AS until FROM a)
+SELECT account_sk, {", ".join(ACCOUNT_COLUMNS)}, {sql.safe_hash(ACCOUNT_COLUMNS)} AS hash_key,
+       CASE WHEN until IS NULL THEN 'Y' ELSE 'N' END AS active_ind, valid_from_ts, until AS valid_to_ts
+FROM b WHERE until IS NULL OR until > valid_from_ts
+"""
+
+SEGMENTS_BY_DAY_SQL = """
+WITH days AS (SELECT unnest(generate_series((SELECT min(valid_from_ts)::DATE FROM dim_account), DATE '2024-01-15', INTERVAL 1 DAY))::DATE AS day),
+v AS (SELECT day, d.* FROM days JOIN dim_account d ON valid_from_ts <= day AND (valid_to_ts IS NULL OR day < valid_to_ts)
+      QUALIFY row_number() OVER (PARTITION BY day, account_no ORDER BY valid_from_ts DESC, account_sk DESC) = 1)
+SELECT day, segment, count(*) AS accounts, CAST(sum(credit_limit) AS DECIMAL(28,2)) AS credit_limit FROM v GROUP BY 1, 2
+"""
+
+# The late load, its surrogate keys left out: the versions that all extracts give.
+LATE_EXTRACT_VERSIONS_SQL = f"SELECT * EXCLUDE (account_sk) FROM ({INITIAL_BUILD_SQL.strip()})"

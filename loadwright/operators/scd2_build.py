@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 
 from loadwright.context import ControlColumns
 from loadwright.functions.hashing import row_hash
-from loadwright.operators.batch import prepare_batch
-from loadwright.operators.keys import assign_dense_keys
+from loadwright.operators.batch import all_equal, prepare_batch
+from loadwright.operators.keys import assign_dense_keys, max_key
 
 
-def versions_from_extracts(extracts: DataFrame, date_col: str, keys: Sequence[str], columns: Sequence[str],
-                           tracked: Sequence[str], controls: ControlColumns = ControlColumns()) -> tuple[DataFrame, DataFrame]:
-    """The versions (``columns`` and control columns), and the rejected (date, keys).
+def version_runs(extracts: DataFrame, date_col: str, keys: Sequence[str], columns: Sequence[str],
+                 tracked: Sequence[str], controls: ControlColumns = ControlColumns()) -> tuple[DataFrame, DataFrame]:
+    """The versions without surrogate keys (``columns`` and control columns), and the rejected (date, keys).
 
     ``columns`` are the business columns, keys included. A version opens on its first date, and closes on the first later date on
-    which the key counts and differs, or is absent. Surrogate keys count from 1 by opening date and key, NULL first. Rows
-    without a date are left out.
+    which the key counts and differs, or is absent. Rows without a date are left out.
     """
     extracts = extracts.filter(F.col(date_col).isNotNull())
     days = [r[0] for r in extracts.select(date_col).distinct().orderBy(date_col).collect()]
@@ -44,10 +43,33 @@ def versions_from_extracts(extracts: DataFrame, date_col: str, keys: Sequence[st
     opened = counted.withColumn("_opens", ~F.lag(values).over(in_stay).eqNullSafe(values)).filter("_opens")
     closed = F.coalesce(F.lead("_day").over(in_stay), F.col("_gone"))
     midnights = F.array(*[F.lit(d.isoformat()).cast("timestamp_ntz") for d in days])
-    versions = opened.select(*columns, closed.alias("_closed"), F.col(date_col).cast("timestamp_ntz").alias(controls.valid_from))
-    numbered = assign_dense_keys(versions, [controls.valid_from, *keys], 0, controls.surrogate_key)
-    ended = F.get(midnights, F.col("_closed"))
-    out = numbered.select(
-        controls.surrogate_key, *columns, row_hash(numbered, list(columns)).alias(controls.hash_key),
-        F.when(ended.isNull(), "Y").otherwise("N").alias(controls.active), controls.valid_from, ended.alias(controls.valid_to))
-    return out, grouped.filter("_rejected").select(date_col, *keys)
+    ended = F.get(midnights, closed)
+    versions = opened.select(
+        *columns, row_hash(opened, list(columns)).alias(controls.hash_key), ended.alias(controls.valid_to),
+        F.col(date_col).cast("timestamp_ntz").alias(controls.valid_from))
+    versions = versions.withColumn(controls.active, F.when(F.col(controls.valid_to).isNull(), "Y").otherwise("N"))
+    return versions, grouped.filter("_rejected").select(date_col, *keys)
+
+
+def number_versions(versions: DataFrame, keys: Sequence[str], start_after: int = 0,
+                    controls: ControlColumns = ControlColumns()) -> DataFrame:
+    """``versions`` with surrogate keys after ``start_after``, by opening time and key, NULL first."""
+    return assign_dense_keys(versions, [controls.valid_from, *keys], start_after, controls.surrogate_key)
+
+
+def keep_surrogate_keys(versions: DataFrame, known: DataFrame, keys: Sequence[str],
+                        controls: ControlColumns = ControlColumns()) -> DataFrame:
+    """Versions computed anew, with the surrogate keys that ``known`` ones have in use.
+
+    A version takes the key of the known version that opened within its validity. The others are numbered after the largest
+    known key.
+    """
+    used = known.select(*[F.col(f"`{k}`").alias(f"_k_{k}") for k in keys], F.col(controls.valid_from).alias("_opened"),
+                        controls.surrogate_key)
+    within = ((F.col(controls.valid_from) <= F.col("_opened"))
+              & (F.col(controls.valid_to).isNull() | (F.col("_opened") < F.col(controls.valid_to))))
+    same = all_equal([(F.col(f"`{k}`"), F.col(f"_k_{k}")) for k in keys])
+    matched = versions.join(used, same & within, "left").select(*versions.columns, controls.surrogate_key).checkpoint()
+    new = matched.filter(F.col(controls.surrogate_key).isNull()).drop(controls.surrogate_key)
+    return (matched.filter(F.col(controls.surrogate_key).isNotNull())
+            .unionByName(number_versions(new, keys, max_key(known, controls.surrogate_key), controls)))

@@ -12,8 +12,10 @@ from loadwright.operators import checks
 from loadwright.operators.audit import SUCCESS
 from loadwright.operators.batch import null_safe_match, prepare_batch, select_tracked
 from loadwright.operators.keys import max_key
-from loadwright.operators.scd2_build import versions_from_extracts
-from loadwright.plans.loads import AuditLog, LoadOutcome, abort, audited
+from loadwright.operators.scd2_build import keep_surrogate_keys, number_versions, version_runs
+from loadwright.operators.scd2_repair import CHANGED, KEPT, REMOVED, repaired_versions
+from loadwright.plans.loads import AuditLog, LoadOutcome, abort, audited, stored_model
+from loadwright.session import checkpoint_root
 from loadwright.sources.tables import ParquetTable
 
 
@@ -29,15 +31,39 @@ def scd2_build_load(target: ParquetTable, extracts: DataFrame, date_col: str, ke
     """
     if not target.read().isEmpty():
         abort(audit, "target_empty", "the table has rows; load it instead of building it")
+    return _build(target, extracts, None, date_col, keys, ctx, audit, quarantine, controls)
+
+
+@audited
+def scd2_late_load(target: ParquetTable, extracts: DataFrame, late: DataFrame, date_col: str, keys: Sequence[str],
+                   ctx: RunContext, audit: AuditLog | None = None, quarantine: ParquetTable | None = None,
+                   controls: ControlColumns = ControlColumns()) -> LoadOutcome:
+    """Fit ``late``, a full extract of one date, into a table built from the ``extracts`` of other dates.
+
+    The versions become those that all extracts in date order give. Surrogate keys in use survive. Loading the late
+    extract again, or one that ``extracts`` already holds, changes nothing.
+    """
+    dates = late.select(date_col).distinct()
+    others = extracts.join(dates, date_col, "left_anti").select(*late.columns)
+    return _build(target, others.unionByName(late), dates, date_col, keys, ctx, audit, quarantine, controls)
+
+
+def _build(target: ParquetTable, extracts: DataFrame, new_dates: DataFrame | None, date_col: str, keys: Sequence[str],
+           ctx: RunContext, audit: AuditLog | None, quarantine: ParquetTable | None, controls: ControlColumns) -> LoadOutcome:
+    checkpoint_root(target.spark)
     columns = [c for c in target.schema.fieldNames() if c not in controls.scd2()]
     missing = [c for c in (date_col, *columns) if c not in extracts.columns]
     if missing:
         abort(audit, "schema_drift", f"target columns missing from the extracts: {missing}")
     tracked = select_tracked(target.schema.fieldNames(), keys, controls=controls)
-    versions, rejected = versions_from_extracts(extracts, date_col, keys, columns, tracked, controls)
+    versions, rejected = version_runs(extracts, date_col, keys, columns, tracked, controls)
+    known = target.read()
+    before = known.count()
+    versions = keep_surrogate_keys(versions, known, keys, controls) if before else number_versions(versions, keys, 0, controls)
     inserted = Observation("versions")
     folders = target.stage_split(target.conform(versions), controls.active, observe=(inserted, [F.count(F.lit(1)).alias("n")]))
-    counts = {"inserted": int(inserted.get["n"] or 0), "updated": 0, "deleted": 0}
+    largest = max_key(target.read_staged([p for ps in folders.values() for p in ps]), controls.surrogate_key)
+    counts = {"inserted": int(inserted.get["n"] or 0) - before, "updated": 0, "deleted": 0}
 
     last = extracts.agg(F.max(date_col)).first()[0]
     latest = prepare_batch(extracts.filter(F.col(date_col) == F.lit(last)).select(*columns), keys)
@@ -48,12 +74,14 @@ def scd2_build_load(target: ParquetTable, extracts: DataFrame, date_col: str, ke
         abort(audit, "reconcile_active", f"{gap.asDict()}", (target, [p for ps in folders.values() for p in ps]))
     if quarantine is not None:
         ids = [date_col, *keys]
+        if new_dates is not None:
+            rejected = rejected.join(new_dates, date_col, "left_semi")
         rows = extracts.select(date_col, *columns)
         rows = rows.join(rejected, null_safe_match(rows, rejected, ids), "left_semi").distinct()
         quarantine.append(rows.withColumns({"odate": F.col(date_col), "invocation_id": F.lit(ctx.invocation_id)}),
                           {"operation": "quarantine", "invocation_id": ctx.invocation_id})
     version = target.publish_split(controls.active, folders, {
-        "operation": "scd2_build", "invocation_id": ctx.invocation_id, "counts": counts, "max_key": counts["inserted"],
+        "operation": "scd2_build", "invocation_id": ctx.invocation_id, "counts": counts, "max_key": largest,
         "loaded": [last.isoformat()] if last else []})
     if audit is not None:
         audit.success(counts)
@@ -104,6 +132,35 @@ def scd2_undo_load(target: ParquetTable, ctx: RunContext, audit: AuditLog | None
     return LoadOutcome(SUCCESS, counts, version.number)
 
 
+@audited
+def scd2_repair_load(target: ParquetTable, keys: Sequence[str], ctx: RunContext, audit: AuditLog | None = None,
+                     quarantine: ParquetTable | None = None, controls: ControlColumns = ControlColumns()) -> LoadOutcome:
+    """Repair the history of a Type 2 table by its dates; removed versions go to ``quarantine``.
+
+    See :func:`repaired_versions`. The load aborts if the repaired history still breaks a rule.
+    """
+    if target.version().meta.get("type6"):
+        raise ValueError("a Type 6 table also holds derived values; replay it instead")
+    with stored_model(repaired_versions(target.read(), keys, controls), "repair") as rows:
+        n = rows.agg(F.count_if(F.col("_repair") == CHANGED).alias("updated"), F.count_if(F.col("_repair") == REMOVED).alias("deleted"),
+                     F.max(controls.surrogate_key).alias("largest")).first()
+        counts = {"inserted": 0, "updated": int(n["updated"]), "deleted": int(n["deleted"])}
+        folders = target.stage_split(rows.filter(F.col("_repair").isin(KEPT, CHANGED)).drop("_repair"), controls.active)
+        paths = [p for ps in folders.values() for p in ps]
+        broken = checks.scd2_history_integrity(target.read_staged(paths), keys).count()
+        if broken:
+            abort(audit, "scd2_history_integrity", f"{broken} findings", (target, paths))
+        if quarantine is not None:
+            removed = rows.filter(F.col("_repair") == REMOVED).drop("_repair")
+            quarantine.append(removed.withColumns({"odate": F.lit(ctx.odate).cast("date"), "invocation_id": F.lit(ctx.invocation_id)}),
+                              {"operation": "quarantine", "invocation_id": ctx.invocation_id})
+        version = target.publish_split(controls.active, folders, {
+            "operation": "scd2_repair", "invocation_id": ctx.invocation_id, "counts": counts, "max_key": int(n["largest"] or 0)})
+    if audit is not None:
+        audit.success(counts)
+    return LoadOutcome(SUCCESS, counts, version.number, [("post", "scd2_history_integrity", 0)])
+
+
 def _folders_with(target: ParquetTable, folders: Sequence[str], wanted) -> list[str]:
     """The folders that hold a row for which ``wanted`` is true."""
     parts = [target.read_staged(p).filter(wanted).select(F.lit(p).alias("folder")).limit(1) for p in folders]

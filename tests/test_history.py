@@ -7,7 +7,7 @@ import pytest
 
 from loadwright.context import RunContext
 from loadwright.operators.audit import AUDIT_SCHEMA
-from loadwright.plans.history import scd2_build_load, scd2_undo_load
+from loadwright.plans.history import scd2_build_load, scd2_late_load, scd2_repair_load, scd2_undo_load
 from loadwright.plans.loads import AuditLog, LoadAborted, scd2_load, scd3_load, scd6_load
 from loadwright.plans.replay import replay_scd2
 from loadwright.sources.tables import ParquetTable
@@ -145,3 +145,38 @@ def test_duplicate_check_reports_keys_and_keeps_the_target(spark, work):
     clean = ParquetTable.from_frame(spark, f"{work}/clean", spark.createDataFrame(rows[1:], DIM))
     out = scd2_load(clean, batch, ["id"], ctx, full=True, duplicate_check=True)
     assert out.report.count() == 0 and clean.read().filter("id = 3").count() == 1
+
+
+def test_late_extract_keeps_the_surrogate_keys_in_use(spark, work):
+    extracts = _extracts(spark, 6)
+    late, on_time = extracts.filter("extract_date = '2024-01-04'"), extracts.filter("extract_date != '2024-01-04'")
+    target, whole = _table(spark, f"{work}/dim", DIM), _table(spark, f"{work}/whole", DIM)
+    ctx = _ctx("2024-01-04")
+    scd2_build_load(whole, extracts, "extract_date", ["id"], ctx)
+    scd2_build_load(target, on_time, "extract_date", ["id"], ctx)
+    before = {(r["id"], r["valid_from_ts"]): r["account_sk"] for r in target.read().collect()}
+    scd2_late_load(target, on_time, late, "extract_date", ["id"], ctx)
+    after = target.read().collect()
+    assert rows_of(target.read().drop("account_sk")) == rows_of(whole.read().drop("account_sk"))
+    for (key, start), sk in before.items():
+        held = [r for r in after if r["id"] == key and r["valid_from_ts"] <= start < (r["valid_to_ts"] or dt.datetime.max)]
+        assert [r["account_sk"] for r in held] == [sk]
+    new = sorted((r for r in after if r["account_sk"] > len(before)), key=lambda r: r["account_sk"])
+    assert [r["account_sk"] for r in new] == list(range(len(before) + 1, len(after) + 1)) and new
+    assert [(r["valid_from_ts"], r["id"] or -1) for r in new] == sorted((r["valid_from_ts"], r["id"] or -1) for r in new)
+    scd2_late_load(target, on_time, late, "extract_date", ["id"], ctx)
+    assert rows_of(target.read()) == rows_of(spark.createDataFrame(after, target.schema))
+
+
+def test_repair_leaves_a_history_that_needs_none(spark, work):
+    day = [dt.datetime(2024, 1, d) for d in range(1, 9)]
+    rows = [(1, 1, "a", "x", "Y", day[0], None), (2, 1, "b", "x", "Y", day[2], day[5]), (3, 1, "c", "x", "Y", day[2], None),
+            (4, 1, "d", "x", "N", day[3], day[3]), (5, 1, "e", "x", "N", day[6], None), (6, 2, None, None, "N", day[1], day[4])]
+    target = ParquetTable.from_frame(spark, f"{work}/dim", spark.createDataFrame(rows, DIM))
+    removed = _table(spark, f"{work}/removed", f"{DIM}, odate date, invocation_id string")
+    out = scd2_repair_load(target, ["id"], _ctx("2024-01-15"), quarantine=removed)
+    got = {r["account_sk"]: (r["active_ind"], r["valid_from_ts"], r["valid_to_ts"]) for r in target.read().collect()}
+    assert got == {1: ("N", day[0], day[2]), 3: ("N", day[2], day[6]), 5: ("Y", day[6], None), 6: ("N", day[1], day[4])}
+    assert sorted(r["account_sk"] for r in removed.read().collect()) == [2, 4]
+    assert out.counts == {"inserted": 0, "updated": 4, "deleted": 2}
+    assert scd2_repair_load(target, ["id"], _ctx("2024-01-15")).counts == {"inserted": 0, "updated": 0, "deleted": 0}

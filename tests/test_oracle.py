@@ -65,6 +65,10 @@ CASES = {
     "ledger_reconcile": (stage_files.ledger_reconcile, stage_files.LEDGER_RECONCILE_SQL),
     "scd2_initial_build": (account_history.initial_build, account_history.INITIAL_BUILD_SQL),
     "scd2_full_duplicate_check": (account_history.duplicate_check_report, account_history.DUPLICATE_CHECK_SQL),
+    "scd2_late_extract_load": (lambda *a: account_history.late_extract_load(*a).drop("account_sk"),
+                               account_history.LATE_EXTRACT_VERSIONS_SQL),
+    "scd2_history_repair": (account_history.repaired_history, account_history.REPAIRED_HISTORY_SQL),
+    "segment_history_by_day": (account_history.segments_by_day, account_history.SEGMENTS_BY_DAY_SQL),
     "txn_latest_load": (current_transactions.latest_transactions, current_transactions.LATEST_TRANSACTIONS_SQL),
     "load_preview": (current_transactions.load_preview, current_transactions.LOAD_PREVIEW_SQL),
     "stage_query": (current_transactions.account_activity, current_transactions.ACCOUNT_ACTIVITY_SQL),
