@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.llm.sizes import settled
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """id and component, the smallest id that it is connected to, for all ids in links: a, b.
@@ -12,14 +14,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass takes the smallest label among a node's neighbours, then that node's own label, which
     at least doubles the reach along a chain of labels. State is written to the checkpoint folder.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("a"), F.min("b")).alias("component")).checkpoint()
+    both = settled(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = settled(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("a"), F.min("b")).alias("component")))
     while True:
         heard = (both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("heard")))
         nearer = (labels.join(heard, F.col("id") == F.col("a"))
                   .select("id", "component", F.least("component", "heard").alias("next")))
         jump = labels.select(F.col("id").alias("next"), F.col("component").alias("further"))
-        moved = nearer.join(jump, "next").select("id", F.least("next", "further").alias("next"), "component").checkpoint()
+        moved = settled(nearer.join(jump, "next").select("id", F.least("next", "further").alias("next"), "component"))
         labels = moved.select("id", F.col("next").alias("component"))
         if moved.filter("next < component").isEmpty():
             return labels

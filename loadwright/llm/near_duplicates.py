@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.arrow_text import bounded, mixed, small_batches, split_words, window_hashes, word_hashes
 from loadwright.llm.components import connected_components
-from loadwright.llm.sizes import broadcast_if_small
+from loadwright.llm.sizes import broadcast_if_small, settled
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -131,14 +131,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
                 yield batch.select(["doc", "centre"]).filter(pa.array(close, pa.bool_()))
 
     with small_batches(docs.sparkSession):
-        return both.select("doc", "centre", "text", "centre_text").mapInArrow(compare, "doc long, centre long").distinct().checkpoint()
+        return settled(both.select("doc", "centre", "text", "centre_text").mapInArrow(compare, "doc long, centre long").distinct())
 
 
 def _in_buckets(texts: DataFrame) -> DataFrame:
     """doc_id, text_a, `key` and `rarity` for each band that texts share: the smaller, the more texts share their bands."""
     bands = texts.select("doc_id", "text_a", F.posexplode("bands").alias("band", "value"))
-    shared = bands.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
-    members = bands.join(broadcast_if_small(shared, 48), ["band", "value"]).checkpoint()
+    shared = settled(bands.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1"))
+    members = settled(bands.join(broadcast_if_small(shared, 48), ["band", "value"]))
     rarity = members.groupBy("doc_id").agg((-F.sum("n")).alias("rarity"))
     return members.join(rarity, "doc_id").select("doc_id", "text_a", F.xxhash64("band", "value").alias("key"), "rarity")
 
@@ -146,12 +146,12 @@ def _in_buckets(texts: DataFrame) -> DataFrame:
 def _several_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members of buckets that hold several classes, with their `label` and `main`, that of the largest class there."""
     labels = connected_components(links.select(F.col("doc").alias("a"), F.col("centre").alias("b")))
-    members = members.join(labels, F.col("doc_id") == F.col("id"), "left").select(
-        *members.columns, F.coalesce("component", "doc_id").alias("label")).checkpoint()
+    members = settled(members.join(labels, F.col("doc_id") == F.col("id"), "left").select(
+        *members.columns, F.coalesce("component", "doc_id").alias("label")))
     main = (members.groupBy("key", "label").agg(F.count("*").alias("n"))
             .groupBy("key").agg(F.max(F.struct("n", "label")).alias("largest"), F.count("*").alias("n_classes"))
             .filter("n_classes > 1").select("key", F.col("largest.label").alias("main")))
-    return members.join(main, "key").checkpoint()
+    return settled(members.join(main, "key"))
 
 
 def _rare_shingle_buckets(docs: DataFrame, some: DataFrame, similarity: float) -> DataFrame:
@@ -180,8 +180,8 @@ def _rare_shingle_buckets(docs: DataFrame, some: DataFrame, similarity: float) -
     # shingles that no other text holds come first, and fill no bucket
     before = F.col("size") - F.col("shared") + F.col("place") - 1
     first = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
-    return (ranked.withColumn("before", before).filter(F.col("before") < first)
-            .select("doc_id", "size", "before", "key").join(some, "doc_id").checkpoint())
+    return settled(ranked.withColumn("before", before).filter(F.col("before") < first)
+                   .select("doc_id", "size", "before", "key").join(some, "doc_id"))
 
 
 def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -195,9 +195,9 @@ def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataF
     more in each pass.
     """
     member = F.struct("rarity", "doc_id", "text_a")
-    left = _in_buckets(texts).checkpoint()
+    left = settled(_in_buckets(texts))
     centres = left.groupBy("key").agg(F.min(member).alias("centre"))
-    pairs = _pairs(left.join(centres, "key").select(member.alias("text"), "centre").filter("text.doc_id != centre.doc_id")).checkpoint()
+    pairs = settled(_pairs(left.join(centres, "key").select(member.alias("text"), "centre").filter("text.doc_id != centre.doc_id")))
     links = _verified(pairs, docs, similarity)
     compared = pairs.select("doc", "centre")
     left = _several_classes(left, links)
@@ -211,7 +211,8 @@ def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataF
         if left.isEmpty():
             return links
         order = Window.partitionBy("key").orderBy("rarity", "doc_id", "text_a")
-        others = left.filter("label != main").withColumn("place", F.row_number().over(order)).checkpoint()
+        others = left.filter("label != main").withColumn("place", F.row_number().over(order))
+        others = settled(others)
         centres = others.filter(F.col("place") <= n_centres).select("key", member.alias("centre"), F.col("label").alias("centre_label"))
         # if this bucket's shingle is the rarest that two texts have in common, they have none of the rarer ones in
         # common; and if it isn't, they meet in the bucket of the one that is
@@ -226,7 +227,7 @@ def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataF
                         & (F.col("label") != F.col("centre_label")) & possible)
         # the same way round in all buckets, so that no pair is compared twice
         met = met.select(member.alias("text"), "centre").select(F.greatest("text", "centre").alias("text"), F.least("text", "centre").alias("centre"))
-        pairs = _pairs(met).join(compared, ["doc", "centre"], "left_anti").checkpoint()
+        pairs = settled(_pairs(met).join(compared, ["doc", "centre"], "left_anti"))
         links = links.unionByName(_verified(pairs, docs, similarity))
         compared = compared.unionByName(pairs.select("doc", "centre"))
         left = left.filter("label = main").drop("label", "main").unionByName(
