@@ -1,15 +1,17 @@
 """Score texts for toxicity by the character n-grams of their words.
 
 A word's vector is the mean of the vectors of its n-grams, and a text's vector that of its words. A
-linear softmax on top is trained jointly with the n-gram vectors, in numpy on the driver. Since all of
-it is linear up to the softmax, a trained model comes down to one number per n-gram, and a misspelt
-word gets its score from the n-grams that it shares with known ones.
+linear softmax on top is trained jointly with the n-gram vectors, in numpy. Since all of it is linear
+up to the softmax, a trained model comes down to one number per n-gram, and a misspelt word gets its
+score from the n-grams that it shares with known ones. A bounded sample of labelled texts is reduced to
+word counts where the texts lie, and one task fits the model to those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +27,10 @@ LENGTHS = (3, 4, 5)
 SIGNS = ".,;:!?\"'()[]#*%&$-"
 TRAINING_DOCS = 3000  # labelled documents of each class that a model is fitted on at most
 THRESHOLD = 0.3
-MIN_TEXTS = 8  # labelled texts that a word must be in to be learnt from
-PADDING = 50  # words that say nothing, added to each text so that a word of a short one doesn't weigh too much
+RARE = 1 / 750  # words in a smaller share of the labelled texts than this aren't learnt from
+PADDING = 30  # words that say nothing, added to each text so that a word of a short one doesn't weigh too much
 DIMENSIONS, STEPS, RATE, SCALE = 4, 50, 0.05, 200.0
-DECAY = 5e-5  # pulls n-grams that few texts speak for towards saying nothing
+DECAY = 2e-4  # pulls n-grams that few texts speak for towards saying nothing
 
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -57,16 +59,20 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[flat >= 0], total[ends] - total[ends - sizes]
 
 
-def _word_weights(places: np.ndarray, starts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text and distinct word in it: the text, the word, and its weight in the text's mean.
-
-    A word's weight grows with the logarithm of its repeats, so one word said over and over isn't all.
-    """
+def _word_counts(places: np.ndarray, starts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text and distinct word in it: the text, the word, and how often it occurs there."""
     doc = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     pairs, times = np.unique(doc * max(n_words, 1) + places, return_counts=True)
-    doc, word, weight = pairs // max(n_words, 1), pairs % max(n_words, 1), 1 + np.log(times)
-    total = np.bincount(doc, weight, len(starts) - 1) + PADDING
-    return doc, word, weight / total[doc]
+    return pairs // max(n_words, 1), pairs % max(n_words, 1), times
+
+
+def _weights(doc: np.ndarray, times: np.ndarray, n_docs: int) -> np.ndarray:
+    """The weight of each text's words in its mean.
+
+    It grows with the logarithm of a word's repeats, so one word said over and over isn't all.
+    """
+    weight = 1 + np.log(times)
+    return weight / (np.bincount(doc, weight, n_docs) + PADDING)[doc]
 
 
 def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -107,25 +113,41 @@ class ToxicityModel:
             return np.full(len(texts), 1 / (1 + np.exp(-self.bias)))
         grams, counts = subwords(words)
         by_word = _sums(self.grams[grams], counts) / np.maximum(counts, 1)
-        doc, word, weight = _word_weights(places, starts, len(words))
-        odds = self.bias + np.bincount(doc, by_word[word] * weight, len(texts))
+        doc, word, times = _word_counts(places, starts, len(words))
+        odds = self.bias + np.bincount(doc, by_word[word] * _weights(doc, times, len(texts)), len(texts))
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def fit(texts: list[str], toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
-    """A model from labelled texts; weights say how many documents each stands for."""
+def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc_id, toxic, and the distinct words of each `text` with their numbers."""
+    for batch in bounded(batches, "text"):
+        words, places, starts = _distinct_words(batch.column("text"))
+        doc, word, times = _word_counts(places, starts, len(words))
+        ends = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=batch.num_rows))]).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(ends, words.take(pa.array(word))), pa.ListArray.from_arrays(ends, pa.array(times))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *lists], names=["doc_id", "toxic", "words", "times"])
+
+
+def fit(counted: pa.Table, class_sizes: dict[int, int]) -> ToxicityModel:
+    """A model from the word counts of labelled texts, which stand for `class_sizes` documents of each label."""
+    counted = counted.take(pc.sort_indices(counted["doc_id"])).combine_chunks()
+    toxic = counted["toxic"].to_numpy().astype(np.float32)
+    found = {label: max(int((toxic == label).sum()), 1) for label in class_sizes}
+    weights = np.array([class_sizes[int(label)] / found[int(label)] for label in toxic], np.float32)
     share = float(np.clip((toxic * weights).sum() / max(weights.sum(), 1e-9), 1e-3, 1 - 1e-3))
     prior = float(np.log(share / (1 - share)))
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), prior)
-    words, places, starts = _distinct_words(pa.array(texts, pa.string()))
-    doc, word, weight = _word_weights(places, starts, len(words))
-    common = np.bincount(word, minlength=len(words)) >= MIN_TEXTS
+    lists = pa.concat_arrays(counted["words"].chunks)
+    coded = lists.flatten().dictionary_encode()
+    words, word, doc = coded.dictionary, coded.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    weight = _weights(doc, pa.concat_arrays(counted["times"].chunks).flatten().to_numpy(), len(toxic))
+    common = np.bincount(word, minlength=len(words)) >= RARE * len(toxic)
     held = common[word]
     doc, word, weight = doc[held], (np.cumsum(common) - 1)[word[held]], weight[held]
     grams, counts = subwords(words.filter(pa.array(common)))
     to_words = _Mean(grams, counts, np.repeat(1 / np.maximum(counts, 1), counts), BUCKETS)
-    to_docs = _Mean(word, np.bincount(doc, minlength=len(texts)), weight * SCALE, int(common.sum()))
+    to_docs = _Mean(word, np.bincount(doc, minlength=len(toxic)), weight * SCALE, int(common.sum()))
     rng = np.random.default_rng(1)
     values = [np.zeros((BUCKETS, DIMENSIONS), np.float32),  # so that an n-gram never met says nothing
               rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.array([0.0, prior], np.float32)]
@@ -155,20 +177,28 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> Tox
     """
     labels = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {row["toxic"]: row["n"] for row in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    texts, toxic, weights = [], [], []
-    for label, n in sizes.items():
-        chosen = labels.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-        rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").collect()
-        texts += [row["text"] or "" for row in rows]
-        toxic += [label] * len(rows)
-        weights += [n / max(len(rows), 1)] * len(rows)
-    return fit(texts, np.array(toxic, np.float32), np.array(weights, np.float32))
+    nothing = ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(1e-3 / (1 - 1e-3))))
+    if not sizes:
+        return nothing
+    chosen = reduce(DataFrame.unionByName, (labels.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+                                            for label in sorted(sizes)))
+    counted = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        F.col("doc_id").cast("long"), F.col("toxic").cast("int"), "text").mapInArrow(
+        count_words, "doc_id long, toxic int, words array<string>, times array<long>")
+
+    def fit_sample(sample: pa.Table) -> pa.Table:
+        model = fit(sample, sizes)
+        return pa.table({"grams": pa.array([model.grams.astype(np.float32).tobytes()], pa.binary()), "bias": [model.bias]})
+
+    row = counted.groupBy().applyInArrow(fit_sample, "grams binary, bias double").first()
+    return nothing if row is None else ToxicityModel(np.frombuffer(row["grams"], np.float32), row["bias"])
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """docs with `score` (0 to 1) and `predicted` (1 from `threshold` on).
 
-    Every whole text is scored; a NULL or empty one gets the score of a text without words.
+    Every whole text is scored; a NULL or empty one gets the score of a text without words. Columns of docs that
+    have these names are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
