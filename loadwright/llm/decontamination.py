@@ -3,8 +3,8 @@
 Spaced seeds: two blocks of words with a gap between them, hashed together. A passage that may differ
 in k words is cut into k + 2 blocks, so two of them are unchanged wherever the changes are, and a seed
 for each distance between two blocks finds them. Seeds start at every word of documents and benchmark
-items, which meet in a join on the hash. Around each hit the item is then laid over the document word
-by word, and counts as leaked if enough words agree.
+items, which meet in a join on the hash. Around each hit, a piece of the item is then laid over the
+document word by word, and the item counts as leaked if enough words agree.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.expressions import with_value
-from loadwright.llm.sizes import broadcast_if_small
+from loadwright.llm.sizes import BROADCAST_BYTES, broadcast_if_small
 
 MIN_WORDS = 8
+PIECE = 32  # item words whose hits are checked together
+PART = 32_768  # document words whose hits are checked together
 
 
 def words_of(text: Column) -> Column:
@@ -43,9 +45,21 @@ def _seeds(texts: DataFrame, block: int, distances: int) -> DataFrame:
     return pairs.withColumn("seed", F.xxhash64("apart", *both)).drop("words", "apart")
 
 
-def _matched(doc_words: Column, item_words: Column, shift: Column, window: int) -> Column:
-    """Most equal words in any `window` consecutive item words laid over the document at `shift`."""
-    equal = F.transform(item_words, lambda w, i: F.when(F.get(doc_words, shift + i) == w, 1).otherwise(0))
+def _pieces(items: DataFrame, window: int) -> DataFrame:
+    """item_id, window_words, piece, piece_words: every PIECE words of each item, and `window` more on both sides.
+
+    Each window of the item that holds a seed starting in the piece is in it as a whole. Places beyond the item's ends are NULL.
+    """
+    def around(piece: Column) -> Column:
+        return F.transform(F.sequence(piece * PIECE - window, piece * PIECE + PIECE + window - 1), lambda i: F.get("item_words", i))
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size("item_words") - 1) / PIECE).cast("int")), around)
+    return items.select("item_id", F.least(F.size("item_words"), F.lit(window)).alias("window_words"),
+                        F.posexplode(pieces).alias("piece", "piece_words"))
+
+
+def _matched(doc_words: Column, piece_words: Column, start: Column, window: int) -> Column:
+    """Most equal words in any `window` consecutive words of a piece laid over the document from `start` on."""
+    equal = F.transform(piece_words, lambda w, i: F.when(F.get(doc_words, start + i) == w, 1).otherwise(0))
     # running sums, so that a window's count is a difference of two of them
     sums = F.aggregate(equal, F.array(F.lit(0)),
                        lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + x)))
@@ -80,23 +94,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
         seeded = items.filter(n_words.isin(*fitting)).select("item_id", F.col("item_words").alias("words"))
         places = _seeds(seeded, block, max(fitting.values())).withColumnRenamed("at", "item_at")
         found.append(_seeds(doc_words, block, max(fitting.values())).join(broadcast_if_small(places, 64), "seed")
-                     .select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift")))
+                     .select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift"),
+                             F.floor(F.col("item_at") / PIECE).cast("int").alias("piece"), F.floor(F.col("at") / PART).alias("part")))
     hits = reduce(DataFrame.unionByName, found).distinct()
     # hits are few next to the documents: kept once, then laid over the texts of their documents only
-    hits = (hits.join(items, "item_id")
-            .groupBy("doc_id", "text_hash")
-            .agg(F.collect_list(F.struct("item_id", "shift", "item_words")).alias("hits"))
+    hits = (hits.join(_pieces(items, window), ["item_id", "piece"])
+            .groupBy("doc_id", "text_hash", "part")
+            .agg(F.collect_list(F.struct("item_id", "window_words", "piece_words",
+                                         (F.col("shift") + F.col("piece") * PIECE - window).alias("start"))).alias("hits"))
             .checkpoint())
+    n_hits = hits.agg(F.sum(F.size("hits"))).first()[0] or 0
     texts = docs.select(*key, "text").alias("d")
-    h = broadcast_if_small(hits, 2048).alias("h")
+    h = (F.broadcast(hits) if n_hits * 2048 <= BROADCAST_BYTES else hits).alias("h")
     laid = (texts.join(h, F.col("d.doc_id").eqNullSafe(F.col("h.doc_id"))
                        & (F.col("d.text_hash") == F.col("h.text_hash")))
             .select("d.doc_id", "d.text_hash", words_of(F.col("d.text")).alias("words"), "h.hits")
             .select("doc_id", "text_hash", F.explode(with_value(F.col("words"), lambda words: F.transform(
                 "hits", lambda hit: F.struct(
                     hit["item_id"].alias("item_id"),
-                    F.least(F.size(hit["item_words"]), F.lit(window)).alias("window_words"),
-                    _matched(words, hit["item_words"], hit["shift"], window).alias("matched_words"))))).alias("hit")))
+                    hit["window_words"].alias("window_words"),
+                    _matched(words, hit["piece_words"], hit["start"], window).alias("matched_words"))))).alias("hit")))
     return (laid.select("doc_id", "text_hash", "hit.*")
             .filter(F.col("matched_words") >= F.lit(similarity) * F.col("window_words"))
             .groupBy("doc_id", "item_id", "text_hash")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.expressions import with_value
+from loadwright.llm.expressions import halving_steps, in_sorted, with_value
 from loadwright.llm.sizes import BROADCAST_BYTES, broadcast_if_small
 
 MIN_CHARS = 40
@@ -193,13 +193,15 @@ class LineIndex:
         """
         drops = (self._perhaps_frequent().join(broadcast_if_small(self.frequent().checkpoint(), 48), _KEY)
                  .filter(F.col("doc_id") < F.col("last_doc"))
-                 .select(F.col("doc_id").alias("in_doc"), F.struct(*_KEY).alias("line")).checkpoint())
-        by_doc = drops.groupBy("in_doc").agg(F.collect_list("line").alias("drops"))
+                 .select(F.col("doc_id").alias("in_doc"), "line_a").checkpoint())
+        # among the lines of one document, half of the hash tells them apart
+        by_doc = (drops.groupBy("in_doc").agg(F.sort_array(F.collect_list("line_a")).alias("drops"))
+                  .withColumn("steps", halving_steps(F.col("drops"))))
         if drops.count() * 64 <= BROADCAST_BYTES:
             by_doc = F.broadcast(by_doc)
 
         def stays(line: Column) -> Column:
-            return ~with_value(line_key(line), lambda key: F.array_contains("drops", F.struct(*_hashes(key))))
+            return ~with_value(_hashes(line_key(line))[0], lambda line_a: in_sorted(F.col("drops"), F.col("steps"), line_a))
         # the document travels as one column, so its own columns can have any names
         new = ["n_lines", "n_dropped", "kept_text"]
         joined = (docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")

@@ -235,6 +235,15 @@ def test_toxicity_holds_on_texts_not_learnt_from(spark, make_docs):
     assert score[1002] > score[1001]
 
 
+def test_toxicity_learns_from_few_labels(spark, make_docs):
+    docs, labels = invented(80, 3)
+    model = toxicity.train(make_docs(docs), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    fresh, truth = invented(200, 4)
+    score = {r["doc_id"]: r["score"] for r in toxicity.score_documents(make_docs(fresh), model).collect()}
+    pairs = [score[i] > score[j] for i, a in truth for j, b in truth if a > b]
+    assert np.mean(pairs) > 0.9
+
+
 def test_toxicity_without_labels(spark, make_docs):
     model = toxicity.train(make_docs([(1, "a")]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r["predicted"] for r in toxicity.score_documents(make_docs([(1, "a")]), model).collect()] == [0]
@@ -261,3 +270,28 @@ def test_classes_equal_those_of_all_pairs_where_many_texts_share_a_passage(spark
     assert all(label[i] == label[j] for i, j in got.items())  # nothing is joined that isn't alike
     apart = [(i, j) for i, j in linked if got[i] != got[j]]
     assert len(apart) <= 0.01 * len(linked)  # bands miss few links, and other links make up for most of them
+
+
+# --- long texts
+
+def test_long_documents_of_shared_lines(make_docs):
+    lines = [f"line number {i} is long enough to be looked at twice" for i in range(20_000)]
+    docs = [(i, "\n".join([*lines[i:], f"own {i}", lines[-1]])) for i in range(6)]
+    kept = {r["doc_id"]: (r["n_dropped"], r["kept_text"]) for r in line_dedup.LineIndex.build(make_docs(docs)).clean(make_docs(docs)).collect()}
+
+    def stays(i, line):
+        if not line.startswith("line"):
+            return True
+        last = min(int(line.split()[2]), 5)  # documents 0 to this one hold the line
+        return last < 4 or i == last
+    for i, text in docs:
+        rest = [x for x in text.split("\n") if stays(i, x)]
+        assert kept[i] == (len(text.split("\n")) - len(rest), "\n".join(rest))
+
+
+def test_leaks_of_a_long_item_are_found_anywhere_in_a_long_document(spark, make_docs):
+    item, own = words(90, 40_000, 10**6), words(91, 50_000, 10**6)
+    docs = [(at, " ".join(own[:45_000 - at] + item[at:at + 20] + own[45_000 - at:])) for at in (0, 31, 20_017, 39_980)]
+    docs += [(50_000, " ".join(own)), (50_001, " ".join(item))]
+    found = decontamination.benchmark_leaks(make_docs(docs), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {(r["doc_id"], r["matched_words"]) for r in found.collect()} == {(i, 20) for i in (0, 31, 20_017, 39_980, 50_001)}
