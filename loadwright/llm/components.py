@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.sizes import settled
 
+LINKS_PER_TASK = 500_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """id and component, the smallest id that it is connected to, for all ids in links: a, b.
 
-    Each pass takes the smallest label among a node's neighbours, then that node's own label, which
+    Up to `links_per_task` links are followed within one task. More are followed in passes over all of them, each of which takes
+    the smallest label among a node's neighbours, then that node's own label, which
     at least doubles the reach along a chain of labels. State is written to the checkpoint folder.
     """
-    both = settled(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).distinct().checkpoint()
+    if links.count() <= links_per_task:
+        return links.coalesce(1).mapInArrow(_followed, "id long, component long").checkpoint()
+    both = settled(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = settled(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("a"), F.min("b")).alias("component")))
     while True:
         heard = (both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("heard")))
@@ -25,3 +35,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = moved.select("id", F.col("next").alias("component"))
         if moved.filter("next < component").isEmpty():
             return labels
+
+
+def _followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [(b.column("a").to_numpy(), b.column("b").to_numpy()) for b in batches if b.num_rows]
+    if not parts:
+        return
+    ends = np.concatenate([np.concatenate(side) for side in zip(*parts)])
+    ids, ends = np.unique(ends, return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    label = np.arange(len(ids))
+    while True:
+        before = label.copy()
+        least = np.minimum(label[a], label[b])
+        for end in (a, b):
+            np.minimum.at(label, before[end], least)
+            np.minimum.at(label, end, least)
+        label = label[label]
+        if (label == before).all():
+            break
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[label])], names=["id", "component"])

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from loadwright.llm import decontamination, line_dedup, near_duplicates, passages, toxicity
+from loadwright.llm.components import connected_components
 from loadwright.llm.line_dedup import CuckooTables, LineIndex
 
 
@@ -295,3 +296,17 @@ def test_leaks_of_a_long_item_are_found_anywhere_in_a_long_document(spark, make_
     docs += [(50_000, " ".join(own)), (50_001, " ".join(item))]
     found = decontamination.benchmark_leaks(make_docs(docs), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
     assert {(r["doc_id"], r["matched_words"]) for r in found.collect()} == {(i, 20) for i in (0, 31, 20_017, 39_980, 50_001)}
+
+
+# --- connected components
+
+def test_components_in_one_task_and_in_passes(spark):
+    rng = random.Random(5)
+    links = [(i, i + 1) for i in range(100, 160)] + [(rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(120)] + [(7, 7), (9, 3), (3, 9)]
+    label = {i: i for link in links for i in link}
+    for _ in label:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    frame = spark.createDataFrame(links, "a long, b long")
+    assert dict(rows(connected_components(frame))) == label
+    assert dict(rows(connected_components(frame, links_per_task=10))) == label
