@@ -112,76 +112,74 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, text_a long, text_b long, bands array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (doc, centre) of doc_ids whose texts are similar enough."""
+def _listed(docs: DataFrame, some: DataFrame) -> DataFrame:
+    """doc_id, text_a, the text's shingles and their `size`, and a `number` of its own for each text in some."""
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            found, at = shingles(batch.column("text"))
+            lists = pa.ListArray.from_arrays(at.astype(np.int32), pa.array(found.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_a"), pa.array(np.diff(at).astype(np.int32)), lists],
+                                             names=["doc_id", "text_a", "size", "shingles"])
+
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.lit(1), "text").alias("hash"), "text")
-    centres = pairs.select("centre", "centre_hash").distinct()
-    centre_texts = (texts.join(broadcast_if_small(centres, 48), (F.col("id") == F.col("centre")) & (F.col("hash") == F.col("centre_hash")))
-                    .select("centre", F.col("text").alias("centre_text")).dropDuplicates(["centre"]))
-    both = (texts.join(broadcast_if_small(pairs, 64), (F.col("id") == F.col("doc")) & (F.col("hash") == F.col("doc_hash")))
-            .select("doc", "centre", "text").join(centre_texts, "centre"))
+    held = texts.join(broadcast_if_small(some, 48), (F.col("id") == F.col("doc_id")) & (F.col("hash") == F.col("text_a")))
+    with small_batches(docs.sparkSession):
+        return (held.select("doc_id", "text_a", "text").mapInArrow(list_shingles, "doc_id long, text_a long, size int, shingles array<long>")
+                .dropDuplicates(["doc_id", "text_a"]).withColumn("number", F.monotonically_increasing_id()).checkpoint())
+
+
+def _verified(pairs: DataFrame, listed: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (doc, centre) of doc_ids whose texts are similar enough."""
+    texts = listed.select(F.col("doc_id").alias("doc"), F.col("text_a").alias("doc_hash"), F.col("shingles").alias("a"))
+    centres = listed.select(F.col("doc_id").alias("centre"), F.col("text_a").alias("centre_hash"), F.col("shingles").alias("b"))
+    both = pairs.join(texts, ["doc", "doc_hash"]).join(centres, ["centre", "centre_hash"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in bounded([whole], "text"):
-                centres = batch.column("centre_text").dictionary_encode()
-                (a, a_at), (b, b_at) = shingles(batch.column("text")), shingles(centres.dictionary)
-                close = [aligned_share(a[a_at[i]:a_at[i + 1]], b[b_at[c]:b_at[c + 1]], similarity) >= similarity
-                         for i, c in enumerate(centres.indices.to_pylist())]
-                yield batch.select(["doc", "centre"]).filter(pa.array(close, pa.bool_()))
+        for batch in batches:
+            close = [aligned_share(a.values.to_numpy(), b.values.to_numpy(), similarity) >= similarity
+                     for a, b in zip(batch.column("a"), batch.column("b"))]
+            yield batch.select(["doc", "centre"]).filter(pa.array(close, pa.bool_()))
 
-    with small_batches(docs.sparkSession):
-        return settled(both.select("doc", "centre", "text", "centre_text").mapInArrow(compare, "doc long, centre long").distinct())
+    with small_batches(listed.sparkSession):
+        return settled(both.select("doc", "centre", "a", "b").mapInArrow(compare, "doc long, centre long"))
 
 
 def _in_buckets(texts: DataFrame) -> DataFrame:
     """doc_id, text_a, `key` and `rarity` for each band that texts share: the smaller, the more texts share their bands."""
     bands = texts.select("doc_id", "text_a", F.posexplode("bands").alias("band", "value"))
-    shared = settled(bands.groupBy("band", "value").agg(F.count("*").alias("n")).filter("n > 1"))
-    members = settled(bands.join(broadcast_if_small(shared, 48), ["band", "value"]))
-    rarity = members.groupBy("doc_id").agg((-F.sum("n")).alias("rarity"))
-    return members.join(rarity, "doc_id").select("doc_id", "text_a", F.xxhash64("band", "value").alias("key"), "rarity")
+    members = bands.select("doc_id", "text_a", F.xxhash64("band", "value").alias("key"))
+    shared = members.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
+    return shared.withColumn("rarity", -F.sum("n").over(Window.partitionBy("doc_id"))).drop("n")
 
 
-def _several_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+def _several_classes(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of buckets that hold several classes, with their `label` and `main`, that of the largest class there."""
-    labels = connected_components(links.select(F.col("doc").alias("a"), F.col("centre").alias("b")))
-    members = settled(members.join(labels, F.col("doc_id") == F.col("id"), "left").select(
-        *members.columns, F.coalesce("component", "doc_id").alias("label")))
-    main = (members.groupBy("key", "label").agg(F.count("*").alias("n"))
-            .groupBy("key").agg(F.max(F.struct("n", "label")).alias("largest"), F.count("*").alias("n_classes"))
-            .filter("n_classes > 1").select("key", F.col("largest.label").alias("main")))
-    return settled(members.join(main, "key"))
+    bucket = Window.partitionBy("key")
+    labelled = members.join(labels, F.col("doc_id") == F.col("id"), "left").select(
+        *members.columns, F.coalesce("component", "doc_id").alias("label"))
+    mixed_up = labelled.withColumns({"least": F.min("label").over(bucket), "most": F.max("label").over(bucket)}).filter("least < most")
+    counted = mixed_up.withColumn("n", F.count("*").over(Window.partitionBy("key", "label")))
+    return settled(counted.withColumn("main", F.max(F.struct("n", "label")).over(bucket)["label"]).drop("least", "most", "n"))
 
 
-def _rare_shingle_buckets(docs: DataFrame, some: DataFrame, similarity: float) -> DataFrame:
-    """The texts in some: doc_id, text_a, rarity, in a bucket for each of their rarest shingles.
+def _rare_shingle_buckets(listed: DataFrame, some: DataFrame, similarity: float) -> DataFrame:
+    """The texts in some, which has their rarity, in a bucket for each of their rarest shingles.
 
     Similar texts share most of their shingles. So whatever the order of shingles, two texts can only be similar if they
     share one of the first few of each, about a fifth. With the rarest first, texts that have
     only a common passage in common don't meet, and a text with many shingles of its own is in no bucket at all.
     `size` counts a text's shingles, and `before` those rarer than the bucket's.
     """
-    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            found, at = shingles(batch.column("text"))
-            lists = pa.ListArray.from_arrays(at.astype(np.int32), pa.array(found.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "shingles"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.lit(1), "text").alias("hash"), "text")
-    held = texts.join(broadcast_if_small(some, 48), (F.col("id") == F.col("doc_id")) & (F.col("hash") == F.col("text_a")))
-    with small_batches(docs.sparkSession):
-        listed = held.select("doc_id", "text").mapInArrow(list_shingles, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).checkpoint()
-    rows = listed.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
-    common = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    of_doc = Window.partitionBy("doc_id")
-    ranked = rows.join(common, "key").withColumns({
-        "shared": F.count("*").over(of_doc), "place": F.row_number().over(of_doc.orderBy("n", "key"))})
+    held = listed.join(some, ["doc_id", "text_a"])
+    rows = held.select("number", "size", F.explode("shingles").alias("key"))
+    of_text = Window.partitionBy("number")
+    ranked = rows.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1").withColumns({
+        "shared": F.count("*").over(of_text), "place": F.row_number().over(of_text.orderBy("n", "key"))})
     # shingles that no other text holds come first, and fill no bucket
     before = F.col("size") - F.col("shared") + F.col("place") - 1
     first = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1
-    return settled(ranked.withColumn("before", before).filter(F.col("before") < first)
-                   .select("doc_id", "size", "before", "key").join(some, "doc_id"))
+    dealt = ranked.withColumn("before", before).filter(F.col("before") < first).select("number", "before", "key")
+    return dealt.join(held.drop("shingles"), "number").select("doc_id", "text_a", "rarity", "size", "before", "key")
 
 
 def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -195,24 +193,21 @@ def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataF
     more in each pass.
     """
     member = F.struct("rarity", "doc_id", "text_a")
-    left = settled(_in_buckets(texts))
-    centres = left.groupBy("key").agg(F.min(member).alias("centre"))
-    pairs = settled(_pairs(left.join(centres, "key").select(member.alias("text"), "centre").filter("text.doc_id != centre.doc_id")))
-    links = _verified(pairs, docs, similarity)
-    compared = pairs.select("doc", "centre")
-    left = _several_classes(left, links)
+    buckets = settled(_in_buckets(texts))
+    listed = _listed(docs, buckets.select("doc_id", "text_a").distinct())
+    met = buckets.select(member.alias("text"), F.min(member).over(Window.partitionBy("key")).alias("centre"))
+    compared = settled(_pairs(met.filter("text.doc_id != centre.doc_id")))
+    links = _verified(compared, listed, similarity)
+    labels = _labels(links)
+    left = _several_classes(buckets, labels)
     if left.isEmpty():
         return links
-    left = _rare_shingle_buckets(docs, left.select("doc_id", "text_a", "rarity").distinct(), similarity)
+    left = _several_classes(_rare_shingle_buckets(listed, left.select("doc_id", "text_a", "rarity").distinct(), similarity), labels)
     member = F.struct("rarity", "doc_id", "text_a", "size", "before")
     n_centres = FIRST_CENTRES
-    while True:
-        left = _several_classes(left, links)
-        if left.isEmpty():
-            return links
+    while not left.isEmpty():
         order = Window.partitionBy("key").orderBy("rarity", "doc_id", "text_a")
-        others = left.filter("label != main").withColumn("place", F.row_number().over(order))
-        others = settled(others)
+        others = settled(left.filter("label != main").withColumn("place", F.row_number().over(order)))
         centres = others.filter(F.col("place") <= n_centres).select("key", member.alias("centre"), F.col("label").alias("centre_label"))
         # if this bucket's shingle is the rarest that two texts have in common, they have none of the rarer ones in
         # common; and if it isn't, they meet in the bucket of the one that is
@@ -227,12 +222,19 @@ def similar_links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataF
                         & (F.col("label") != F.col("centre_label")) & possible)
         # the same way round in all buckets, so that no pair is compared twice
         met = met.select(member.alias("text"), "centre").select(F.greatest("text", "centre").alias("text"), F.least("text", "centre").alias("centre"))
-        pairs = settled(_pairs(met).join(compared, ["doc", "centre"], "left_anti"))
-        links = links.unionByName(_verified(pairs, docs, similarity))
-        compared = compared.unionByName(pairs.select("doc", "centre"))
-        left = left.filter("label = main").drop("label", "main").unionByName(
-            others.filter(F.col("place") > n_centres).drop("label", "main", "place"))
+        pairs = settled(_pairs(met).join(compared, ["doc", "doc_hash", "centre", "centre_hash"], "left_anti"))
+        links = links.unionByName(_verified(pairs, listed, similarity))
+        more = others.filter(F.col("place") > n_centres).drop("label", "main", "place")
+        if more.isEmpty():
+            break
+        compared = compared.unionByName(pairs)
+        left = _several_classes(left.filter("label = main").drop("label", "main").unionByName(more), _labels(links))
         n_centres *= MORE_CENTRES
+    return links
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    return connected_components(links.select(F.col("doc").alias("a"), F.col("centre").alias("b")))
 
 
 def _size_class(size: Column) -> Column:
@@ -254,7 +256,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         known = _sketched(docs).checkpoint()
     texts = known.groupBy(*_TEXT).agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("bands").alias("bands")).checkpoint()
     links = similar_links(docs, texts.select("doc_id", "text_a", "bands"), similarity)
-    classes = connected_components(links.select(F.col("doc").alias("a"), F.col("centre").alias("b")))
+    classes = _labels(links)
     moved = (texts.select(*_TEXT, F.col("doc_id").alias("first"), "last").join(classes, F.col("first") == F.col("id"), "left")
              .filter("component is not null or last > first").select(*_TEXT, F.coalesce("component", "first").alias("component")).checkpoint())
     found = (known.select("doc_id", *_TEXT).join(broadcast_if_small(moved, 64), _TEXT)

@@ -298,7 +298,21 @@ def test_leaks_of_a_long_item_are_found_anywhere_in_a_long_document(spark, make_
     assert {(r["doc_id"], r["matched_words"]) for r in found.collect()} == {(i, 20) for i in (0, 31, 20_017, 39_980, 50_001)}
 
 
-# --- connected components
+# --- number of jobs
+
+def test_near_copies_take_few_jobs_however_long_their_chains_are(spark, make_docs):
+    """Each text is similar to the next one only; Spark's driver keeps a record of every job."""
+    text = words(1, 600, 5000)
+    docs = make_docs([(i, " ".join(text[8 * i:8 * i + 104])) for i in range(60)])
+    spark.sparkContext.setJobGroup("near-copies", "near copies")
+    try:
+        got = near_duplicates.near_duplicate_classes(docs).collect()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("near-copies")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r["class_id"] for r in got} == {0}
+    assert len(jobs) < 150
+
 
 def test_components_in_one_task_and_in_passes(spark):
     rng = random.Random(5)
