@@ -198,3 +198,18 @@ def test_hidden_files_have_the_checksum_of_their_content(spark, work):
     got = {r["file_path"]: r["md5"] for r in stage.stage_manifest(spark, base).collect()}
     assert {k: v for k, v in got.items() if not k.endswith(".crc")} == {
         n: hashlib.md5(n.encode()).hexdigest() for n in ("_SUCCESS", ".hidden", "_logs/a.txt", "data.csv")}
+
+
+def test_manifest_does_not_hand_over_each_path_to_a_reader(spark, work):
+    """The number of files must not decide how many tasks list them."""
+    base = f"{work}/many"
+    sums = {name: hashlib.md5(_write(base, name, _csv(ROWS[:1]))).hexdigest() for name in [f"d{i % 3}/_k={i}/f{i}.csv" for i in range(60)]}
+    spark.sparkContext.setJobGroup("manifest", "manifest")
+    try:
+        manifest = stage.stage_manifest(spark, base)
+        tracker = spark.sparkContext.statusTracker()
+        listing = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup("manifest") for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {r["file_path"]: r["md5"] for r in manifest.collect()} == sums
+    assert sum(listing) < 60
