@@ -3,7 +3,9 @@
 Selection is a join of the stage manifest with the load ledger: a file
 is skipped when the ledger records its path with its current checksum as
 ``LOADED`` (unless forced). Files are read with a declared schema and
-appended in commits of ``files_per_commit`` files. Each staging commit
+appended in commits, of which the first holds ``files_per_commit`` files and each
+later one as many as all before it together: a stop costs at most about half of the
+run's work, and many files don't take many commits. Each staging commit
 records the files it holds; the matching ledger rows are appended right
 after, and the ledger remembers the last staging commit it acknowledged.
 A run that stopped between the two appends is rolled forward at the next
@@ -17,7 +19,7 @@ library itself never deletes a file of the stage.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +89,15 @@ def select_files(spark: SparkSession, stage_root: str, mode: str, listing: DataF
     return [(r["file_path"], r["md5"]) for r in candidates.orderBy("file_path").collect()]
 
 
+def _growing_chunks(items: list, first: int) -> Iterator[list]:
+    """All items in order: ``first`` of them, then each time as many as came before."""
+    start = 0
+    while start < len(items):
+        end = start + max(first, start)
+        yield items[start:end]
+        start = end
+
+
 @audited
 def load_stage(spark: SparkSession, stage_root: str, schema: T.StructType | str, staging: ParquetTable,
                ctx: RunContext, audit: AuditLog | None = None, ledger: ParquetTable | None = None,
@@ -99,7 +110,8 @@ def load_stage(spark: SparkSession, stage_root: str, schema: T.StructType | str,
     ``mode``: ``all`` loads every data file, ``new`` only files not yet
     loaded with their current checksum, ``force`` every file whatever the
     ledger says. With no data file at all (``all``/``force``) the load
-    fails before writing anything. ``skip_header`` counts the header lines of each CSV file. ``purge``
+    fails before writing anything. ``files_per_commit`` is the size of the first commit, from
+    which the later ones grow; without it there is one. ``skip_header`` counts the header lines of each CSV file. ``purge``
     is called last, with the relative paths of the files whose rows are in the table.
     """
     if ledger is not None:
@@ -109,8 +121,7 @@ def load_stage(spark: SparkSession, stage_root: str, schema: T.StructType | str,
         raise stage.EmptyStageError(f"stage {stage_root} holds no data file")
     result = FileLoadResult()
     step = files_per_commit or max(1, len(chosen))
-    for i, start in enumerate(range(0, len(chosen), step)):
-        chunk = chosen[start:start + step]
+    for i, chunk in enumerate(_growing_chunks(chosen, step)):
         df = stage.read_stage_files(spark, stage_root, [p for p, _ in chunk], schema, fmt, options,
                                     skip_header=skip_header)
         path = staging.stage(staging.conform(df))

@@ -117,6 +117,18 @@ def test_restart_after_stop_loads_each_file_once(spark, work):
     assert ledger.read().count() == 5
 
 
+def test_many_files_take_few_commits(spark, work):
+    root = f"{work}/stage"
+    for i in range(20):
+        _write(root, f"p/f{i}.csv", _csv([(i, f"n{i}", "1.00")]))
+    staging, ledger = _tables(spark, work)
+    ctx = RunContext.for_date("2024-01-15", "run-1")
+    result = file_loads.load_stage(spark, root, SCHEMA, staging, ctx, ledger=ledger, mode=file_loads.NEW, files_per_commit=1)
+    assert sorted(r["id"] for r in staging.read().collect()) == list(range(20))
+    assert ledger.read().count() == 20
+    assert len(result.staged_paths) == 6  # 1, 1, 2, 4, 8 and the last 4 files
+
+
 def test_stream_ingest_resumes_after_a_crash(spark, work):
     root = f"{work}/stage"
     for i in range(6):
