@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from loadwright.context import RunContext, utc_now
 from loadwright.plans.loads import AuditLog, audited
 from loadwright.sources import files as stage
-from loadwright.sources.tables import ParquetTable
+from loadwright.sources.tables import HadoopFiles, ParquetTable
 
 ALL, NEW, FORCE = "all", "new", "force"
 
@@ -120,6 +120,7 @@ def load_stage(spark: SparkSession, stage_root: str, schema: T.StructType | str,
     if not chosen and mode in (ALL, FORCE):
         raise stage.EmptyStageError(f"stage {stage_root} holds no data file")
     result = FileLoadResult()
+    files, uri = HadoopFiles(spark, stage_root), stage.stage_uri(spark, stage_root)
     step = files_per_commit or max(1, len(chosen))
     for i, chunk in enumerate(_growing_chunks(chosen, step)):
         df = stage.read_stage_files(spark, stage_root, [p for p, _ in chunk], schema, fmt, options,
@@ -127,6 +128,10 @@ def load_stage(spark: SparkSession, stage_root: str, schema: T.StructType | str,
         path = staging.stage(staging.conform(df))
         per_file = {r[0]: int(r[1]) for r in
                     staging.read_staged(path).groupBy("src_file").count().collect()}
+        # a file that went before it was read has no rows, like one that holds only a header
+        gone = [p for p, _ in chunk if p not in per_file and not files.exists(f"{uri}/{p}")]
+        if gone:
+            raise FileNotFoundError(f"{len(gone)} chosen files are no longer on the stage, such as {gone[0]}")
         entries = [{"file_path": p, "md5": m, "rows": per_file.get(p, 0)} for p, m in chunk]
         v = staging.publish([path], "append", {"operation": "file_load", "files": entries,
                                                "invocation_id": ctx.invocation_id})

@@ -225,3 +225,32 @@ def test_manifest_does_not_hand_over_each_path_to_a_reader(spark, work):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert {r["file_path"]: r["md5"] for r in manifest.collect()} == sums
     assert sum(listing) < 60
+
+
+def test_many_files_are_read_by_folder(spark, work):
+    """Exactly the chosen files, without a look-up of each."""
+    base = f"{work}/many"
+    names = [f"d{i % 3}/f{i}.csv" for i in range(stage.MAX_LISTED_PATHS + 50)] + ["d0/it's a+b%20c.csv", "_hidden/x.csv"]
+    for i, name in enumerate([*names, "d1/later.csv"]):
+        _write(base, name, _csv([(i, "n", "1.00")]))
+    spark.sparkContext.setJobGroup("read", "read")
+    try:
+        chosen = stage.read_stage_files(spark, base, names, SCHEMA)
+        tracker = spark.sparkContext.statusTracker()
+        listing = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup("read") for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted((r["id"], r["src_file"]) for r in chosen.collect()) == list(enumerate(names))
+    assert sum(listing) < 60
+
+
+def test_a_file_that_went_before_it_was_read_fails_the_load(spark, work, monkeypatch):
+    root = f"{work}/stage"
+    for i in range(3):
+        _write(root, f"f{i}.csv", _csv([(i, "n", "1.00")]))
+    staging, _ = _tables(spark, work)
+    monkeypatch.setattr(stage, "MAX_LISTED_PATHS", 1)
+    monkeypatch.setattr(file_loads, "select_files", lambda *args: [(f"f{i}.csv", "") for i in range(4)])
+    with pytest.raises(FileNotFoundError, match="f3.csv"):
+        file_loads.load_stage(spark, root, SCHEMA, staging, RunContext.for_date("2024-01-15", "run-1"))
+    assert staging.read().count() == 0
