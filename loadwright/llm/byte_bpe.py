@@ -29,17 +29,27 @@ _BREAK = re.compile(r"\S(?=[ \n])")
 
 
 class ByteBpe:
-    """Encoder and decoder for the ranks in the text of a `.tiktoken` file."""
+    """Encoder and decoder for the ranks in the text of a `.tiktoken` file.
+
+    The encoder takes tens of MB and is built when first used, so a task that only decodes does without.
+    """
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+        self._ranks, self._pattern = ranks, pattern
+        table = self._table()
         tokens: list[bytes | None] = [None] * (max(table.values()) + 1)
         for token, rank in table.items():
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.binary())
         self.lengths = pc.fill_null(pc.binary_length(self.tokens), 0).to_numpy()
 
+    def _table(self) -> dict[bytes, int]:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._ranks.splitlines()) if token}
+
+    @functools.cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=self._pattern, mergeable_ranks=self._table(), special_tokens={})
+
     def encode(self, text: str, leaf: int = LEAF_CHARS) -> np.ndarray:
         if len(text) <= leaf:
             return self.encoding.encode_to_numpy(text)
