@@ -14,6 +14,8 @@ from loadwright.functions.columns import region_of
 from loadwright.functions.hashing import hash_text
 from loadwright.sources.variant import strict_json
 
+ROWS_PER_TASK = 500_000  # of a table whose values are counted by hashing, which bounds the memory of a task
+
 
 def total_rows(df: DataFrame) -> int:
     return int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])
@@ -71,12 +73,18 @@ def file_quality(df: DataFrame, file_col: str = "src_file") -> DataFrame:
 
 
 def hash_collisions(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Distinct pairs, distinct separator-free texts and distinct safe texts of (a, b)."""
-    # distinct pairs first (one combined aggregation), then the texts of each distinct pair
-    pairs = df.select(a, b).distinct()
-    plain = hash_text(pairs, [a, b], "plain")
-    safe = hash_text(pairs, [a, b], "safe")
-    return pairs.agg(
-        F.count(F.lit(1)).alias("distinct_pairs"),
-        F.count_distinct(plain).alias("plain_texts"),
-        F.count_distinct(safe).alias("safe_texts"))
+    """Distinct pairs, distinct separator-free texts and distinct safe texts of (a, b).
+
+    Tasks are as many as the rows need, so that what one of them holds doesn't grow with the table.
+    """
+    tasks = total_rows(df) // ROWS_PER_TASK + 1
+    pairs = df.select(a, b).repartition(tasks, a, b).distinct()
+    # each pair gives one text of either encoding, so the pairs are counted along with their plain texts
+    texts = pairs.select(F.explode(F.array(
+        F.struct(F.lit(True).alias("plain"), hash_text(pairs, [a, b], "plain").alias("text")),
+        F.struct(F.lit(False).alias("plain"), hash_text(pairs, [a, b], "safe").alias("text")))).alias("_t")).select("_t.*")
+    counted = texts.repartition(2 * tasks, "plain", "text").groupBy("plain", "text").agg(F.count(F.lit(1)).alias("pairs"))
+    return counted.agg(
+        F.coalesce(F.sum(F.when(F.col("plain"), F.col("pairs"))), F.lit(0)).alias("distinct_pairs"),
+        F.count_if(F.col("plain") & F.col("text").isNotNull()).alias("plain_texts"),
+        F.count_if(~F.col("plain")).alias("safe_texts"))

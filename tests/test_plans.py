@@ -3,9 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadwright.jobs import dimension, quality, stage_files, transactions, type3
-from loadwright.operators import scd2
+from loadwright.operators import profiling, scd2
 from loadwright.operators.batch import prepare_batch, select_tracked
 from loadwright.jobs.warehouse import ACCOUNT_KEYS, RUN_AS_OF, RUN_DATE, account_batch, read_table
 
@@ -54,3 +55,14 @@ def test_type2_plan_joins_on_the_key_without_python_or_cartesian(spark, data_roo
     assert "LeftOuter" in text  # the only window left numbers the per-partition offsets
     for op in FORBIDDEN:
         assert op not in text
+
+
+def test_counting_collisions_takes_more_tasks_for_more_rows(spark):
+    def counted(rows):
+        pairs = spark.range(rows).select((F.col("id") % 100).alias("a"), (F.col("id") % 7).alias("b"))
+        return profiling.hash_collisions(pairs.unionByName(spark.createDataFrame([(None, 1)], pairs.schema)), "a", "b")
+
+    small, large = counted(1000), counted(1_200_000)
+    assert small.collect() == large.collect() == [(701, 700, 701)]
+    plan = large._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [a" in plan and ", 3" in plan.split("RepartitionByExpression [a")[1].splitlines()[0]
