@@ -85,8 +85,9 @@ def select_files(spark: SparkSession, stage_root: str, mode: str, listing: DataF
         candidates = stage.files_to_load(candidates, ledger)
     elif mode not in (ALL, FORCE):
         raise ValueError(f"unknown file selection mode {mode!r}")
-    # the file list is metadata (one row per file), as in any Spark file listing
-    return [(r["file_path"], r["md5"]) for r in candidates.orderBy("file_path").collect()]
+    # the file list is metadata (one row per file), as in any Spark file listing; it is sorted here because
+    # Spark samples what it sorts first, which would read and hash the content of every file twice
+    return sorted(((r["file_path"], r["md5"]) for r in candidates.collect()), key=lambda f: f[0])
 
 
 def _growing_chunks(items: list, first: int) -> Iterator[list]:

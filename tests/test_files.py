@@ -254,3 +254,16 @@ def test_a_file_that_went_before_it_was_read_fails_the_load(spark, work, monkeyp
     with pytest.raises(FileNotFoundError, match="f3.csv"):
         file_loads.load_stage(spark, root, SCHEMA, staging, RunContext.for_date("2024-01-15", "run-1"))
     assert staging.read().count() == 0
+
+
+def test_choosing_files_reads_their_content_once(spark, work):
+    for i in (2, 0, 1):
+        _write(f"{work}/stage", f"f{i}.csv", _csv([(i, "a", "1.00")]))
+    spark.sparkContext.setJobGroup(work, "choose files")
+    try:
+        chosen = file_loads.select_files(spark, f"{work}/stage", file_loads.ALL, None, None)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(work)
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert [path for path, _ in chosen] == ["f0.csv", "f1.csv", "f2.csv"]
+    assert len(jobs) == 1  # sorting in Spark takes another one, which reads every file for a sample
