@@ -267,3 +267,14 @@ def test_choosing_files_reads_their_content_once(spark, work):
         spark.sparkContext.setJobGroup("", "")
     assert [path for path, _ in chosen] == ["f0.csv", "f1.csv", "f2.csv"]
     assert len(jobs) == 1  # sorting in Spark takes another one, which reads every file for a sample
+
+
+def test_rows_fit_a_table_after_one_look_at_their_columns(spark, work, monkeypatch):
+    table = ParquetTable.create(spark, f"{work}/t", spark.createDataFrame([], "a bigint, b string, c date").schema)
+    rows = spark.createDataFrame([("x", 1, "2024-01-15")], "b string, a int, c string")
+    looks, columns = [], type(rows).columns
+    monkeypatch.setattr(type(rows), "columns", property(lambda df: looks.append(1) or columns.fget(df)))
+    fitted = table.conform(rows)
+    assert len(looks) <= 1
+    assert fitted.schema.simpleString() == "struct<a:bigint,b:string,c:date>"
+    assert [str(v) for v in fitted.first()] == ["1", "x", "2024-01-15"]
