@@ -1,14 +1,17 @@
 """Type 2 maintenance from a stream of files, and reading adopted datasets."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadwright.context import RunContext
+from loadwright.operators.audit import AUDIT_SCHEMA
 from loadwright.plans.loads import scd1_load, scd2_load
+from loadwright.sources import tables
 from loadwright.sources.tables import ParquetTable
-from loadwright.streaming.loads import scd2_from_stream
+from loadwright.streaming.loads import scd2_from_stream, upsert_from_stream
 
 DIMENSION = ("account_sk long, account_no string, city string, hash_key string, active_ind string, "
              "valid_from_ts timestamp_ntz, valid_to_ts timestamp_ntz")
@@ -59,3 +62,68 @@ def test_an_adopted_dataset_keeps_its_partition_column(spark, work):
     scd1_load(table, model, RunContext.for_date("2024-01-15", "run"), date_col="day")
     assert sorted(map(tuple, table.read().select("id", "day").collect())) == sorted(
         [r for r in rows if r[1] != dt.date(2024, 1, 15)] + [(100, dt.date(2024, 1, 15))])
+
+
+UPSERTS = "id long, city string, landed timestamp_ntz"
+
+
+@pytest.fixture()
+def upsert(spark, work):
+    """Land one file per list of rows and apply each in a micro-batch of its own."""
+    schema = spark.createDataFrame([], "id long, city string, hash_key string, etl_recorded_ts timestamp_ntz").schema
+    rows = [(i, "Bonn", None, dt.datetime(2024, 1, 1)) for i in range(1000)] + [(None, "Bonn", None, None)]
+    target = ParquetTable.from_frame(spark, f"{work}/target", spark.createDataFrame(rows, schema))
+    audit = ParquetTable.create(spark, f"{work}/audit", spark.createDataFrame([], AUDIT_SCHEMA).schema)
+
+    def run(*files, on_batch=None):
+        for rows in files:
+            run.landed += 1
+            rows = [(key, city, dt.datetime(2024, 1, 1 + run.landed)) for key, city in rows]
+            path = f"{work}/stage/{run.landed}"
+            spark.createDataFrame(rows, UPSERTS).coalesce(1).write.parquet(path)
+            for name in os.listdir(path.removeprefix("file:")):
+                os.utime(f"{path.removeprefix('file:')}/{name}", (1_700_000_000 + run.landed,) * 2)
+        stream = spark.readStream.schema(UPSERTS).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{work}/stage")
+        upsert_from_stream(spark, stream, target, ["id"], ["id", "city"], f"{work}/checkpoint", ["landed"], "landed", audit, "upsert",
+                           on_batch=on_batch)
+    run.landed, run.target, run.audit = 0, target, audit
+    return run
+
+
+def _changed(table):
+    return sorted(((r["id"], r["city"]) for r in table.read().filter("city != 'Bonn'").collect()), key=str)
+
+
+def _counts(audit):
+    return [tuple(r) for r in audit.read().orderBy("audit_sk").select("audit_sk", "invocation_id", "ins_rec_cnts", "del_rec_cnts").collect()]
+
+
+def test_a_micro_batch_of_upserts_writes_only_its_own_rows(spark, work, upsert, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERT_FOLDERS", 2)
+    seen = []
+    upsert([(1, "Rome"), (1, "Rome"), (None, "Oslo")], [(1, "Lima"), (2, "Lima")], [(5000, "Kyiv")],
+           on_batch=lambda _: seen.append(_changed(upsert.target)))
+    assert seen == [[], [(1, "Rome"), (1, "Rome"), (None, "Oslo")], [(1, "Lima"), (2, "Lima"), (None, "Oslo")]]
+    assert _changed(upsert.target) == [(1, "Lima"), (2, "Lima"), (5000, "Kyiv"), (None, "Oslo")]
+    assert upsert.target.read().count() == 1002
+    assert _counts(upsert.audit) == [(1, "upsert-stream-0", 3, 2), (2, "upsert-stream-1", 2, 3), (3, "upsert-stream-2", 1, 0)]
+    # the table as it was, the table at the end, and the upserts, of which two files were copied once
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/target/data").count()
+    assert written == 1001 + 1002 + 6 + 5
+
+
+def test_upserts_of_a_killed_run_are_kept(upsert, monkeypatch):
+    with monkeypatch.context() as killed:
+        killed.setattr("loadwright.streaming.loads._finish_upserts", lambda *_: None)
+        upsert([(1, "Rome")], [(1, "Lima"), (2, "Lima")])
+    assert _changed(upsert.target) == [(1, "Lima"), (2, "Lima")]
+    upsert([(2, "Oslo")])
+    assert _changed(upsert.target) == [(1, "Lima"), (2, "Oslo")]
+    assert [c[2:] for c in _counts(upsert.audit)] == [(1, 1), (2, 2), (1, 1)]
+
+
+def test_rows_appended_after_upserts_stay(spark, upsert, monkeypatch):
+    monkeypatch.setattr("loadwright.streaming.loads._finish_upserts", lambda *_: None)
+    upsert([(1, "Rome")])
+    upsert.target.append(spark.createDataFrame([(1, "Lima", None, None)], upsert.target.schema))
+    assert _changed(upsert.target) == [(1, "Lima"), (1, "Rome")]
