@@ -83,21 +83,29 @@ def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return before[ends] - before[ends - counts]
 
 
+def _weighted_sums(matrix: np.ndarray, rows: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of consecutive groups of weighted rows, one column after the other, which bounds the memory taken."""
+    out = np.empty((len(counts), matrix.shape[1]), np.float32)
+    for i, column in enumerate(np.ascontiguousarray(matrix.T)):
+        out[:, i] = _sums(column[rows] * weights, counts)
+    return out
+
+
 class _Mean:
     """Means of rows of a matrix over groups of indices, and the way back for gradients."""
 
     def __init__(self, indices: np.ndarray, counts: np.ndarray, weights: np.ndarray, n_rows: int):
         group = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         order = np.argsort(indices, kind="stable")
-        self.indices, self.counts, self.weights = indices, counts, weights[:, None].astype(np.float32)
+        self.indices, self.counts, self.weights = indices, counts, weights.astype(np.float32)
         self.back, self.back_weights = group[order], self.weights[order]
         self.back_counts = np.bincount(indices, minlength=n_rows)
 
     def forward(self, matrix: np.ndarray) -> np.ndarray:
-        return _sums(matrix[self.indices] * self.weights, self.counts).astype(np.float32)
+        return _weighted_sums(matrix, self.indices, self.weights, self.counts)
 
     def backward(self, gradient: np.ndarray) -> np.ndarray:
-        return _sums(gradient[self.back] * self.back_weights, self.back_counts).astype(np.float32)
+        return _weighted_sums(gradient, self.back, self.back_weights, self.back_counts)
 
 
 @dataclass(frozen=True)
@@ -128,26 +136,31 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *lists], names=["doc_id", "toxic", "words", "times"])
 
 
+def _common_words(counted: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The words that enough texts hold; and for each text and such word in it: the text, the word, and its weight there."""
+    lists = counted["words"].combine_chunks()
+    coded = lists.flatten().dictionary_encode()
+    words, word, doc = coded.dictionary, coded.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    weight = _weights(doc, counted["times"].combine_chunks().flatten().to_numpy(), len(counted))
+    common = np.bincount(word, minlength=len(words)) >= RARE * len(counted)
+    held = common[word]
+    return words.filter(pa.array(common)), doc[held], (np.cumsum(common) - 1)[word[held]], weight[held]
+
+
 def fit(counted: pa.Table, class_sizes: dict[int, int]) -> ToxicityModel:
     """A model from the word counts of labelled texts, which stand for `class_sizes` documents of each label."""
-    counted = counted.take(pc.sort_indices(counted["doc_id"])).combine_chunks()
-    toxic = counted["toxic"].to_numpy().astype(np.float32)
+    order = pc.sort_indices(counted["doc_id"])
+    toxic = counted["toxic"].take(order).to_numpy().astype(np.float32)
     found = {label: max(int((toxic == label).sum()), 1) for label in class_sizes}
     weights = np.array([class_sizes[int(label)] / found[int(label)] for label in toxic], np.float32)
     share = float(np.clip((toxic * weights).sum() / max(weights.sum(), 1e-9), 1e-3, 1 - 1e-3))
     prior = float(np.log(share / (1 - share)))
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), prior)
-    lists = pa.concat_arrays(counted["words"].chunks)
-    coded = lists.flatten().dictionary_encode()
-    words, word, doc = coded.dictionary, coded.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    weight = _weights(doc, pa.concat_arrays(counted["times"].chunks).flatten().to_numpy(), len(toxic))
-    common = np.bincount(word, minlength=len(words)) >= RARE * len(toxic)
-    held = common[word]
-    doc, word, weight = doc[held], (np.cumsum(common) - 1)[word[held]], weight[held]
-    grams, counts = subwords(words.filter(pa.array(common)))
+    words, doc, word, weight = _common_words(counted.select(["words", "times"]).take(order))
+    grams, counts = subwords(words)
     to_words = _Mean(grams, counts, np.repeat(1 / np.maximum(counts, 1), counts), BUCKETS)
-    to_docs = _Mean(word, np.bincount(doc, minlength=len(toxic)), weight * SCALE, int(common.sum()))
+    to_docs = _Mean(word, np.bincount(doc, minlength=len(toxic)), weight * SCALE, len(words))
     rng = np.random.default_rng(1)
     values = [np.zeros((BUCKETS, DIMENSIONS), np.float32),  # so that an n-gram never met says nothing
               rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.array([0.0, prior], np.float32)]

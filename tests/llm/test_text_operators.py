@@ -4,6 +4,7 @@ import collections
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -324,3 +325,18 @@ def test_components_in_one_task_and_in_passes(spark):
     frame = spark.createDataFrame(links, "a long, b long")
     assert dict(rows(connected_components(frame))) == label
     assert dict(rows(connected_components(frame, links_per_task=10))) == label
+
+
+def test_fitting_weighs_one_column_at_a_time():
+    n, dimensions = 200_000, 16
+    rows = np.arange(n) % 1000
+    mean = toxicity._Mean(rows, np.full(1000, n // 1000), np.full(n, 0.5), 1000)
+    matrix = np.ones((1000, dimensions), np.float32)
+    tracemalloc.start()
+    try:
+        forth, back = mean.forward(matrix), mean.backward(matrix)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (forth == n // 2000).all() and (back == n // 2000).all()
+    assert peak < n * dimensions * 4  # all weighted rows at once take as much, and their sums twice that
